@@ -1,10 +1,10 @@
 """Scoring rows with a decision tree, entirely in Spark expressions.
 
 The tree's arrays (children, split feature, threshold, categories, leaf
-statistics) become one constant that Catalyst folds into array literals. Each
-tree level is one projection that moves every row from its node to a child, so
-a depth-d tree costs d cheap array lookups per row inside whole-stage code
-generation, with no join, no shuffle and no Python on the executors.
+statistics) become one constant that Catalyst folds into array literals. A row
+walks the tree with one ``aggregate`` over the levels, each step a few array
+lookups, so a depth-d tree costs O(d) work per row on the executors with no
+join, no shuffle and no Python.
 
 A row whose value for a needed feature is null stops at that node: it gets no
 leaf, and its path ends there.
@@ -51,37 +51,50 @@ def _compile(tree: Tree) -> tuple[Column, list[str]]:
     return literal, used
 
 
+def _step(t: Column, x: Column, node: Column) -> Column:
+    """The node a row moves to from ``node``: a child, or ``node`` itself at a leaf or a missing value."""
+    i = node + 1
+    left = F.element_at(t["left"], i)
+    value = F.element_at(x, F.element_at(t["feat"], i) + 1)
+    goes_left = F.when(
+        F.element_at(t["iscat"], i), F.array_contains(F.element_at(t["cats"], i), value)
+    ).otherwise(value <= F.element_at(t["thr"], i))
+    return (
+        F.when(left < 0, node)
+        .when(value.isNull(), node)
+        .when(goes_left, left)
+        .otherwise(F.element_at(t["right"], i))
+    )
+
+
 def route(df: DataFrame, tree: Tree, *, keep_path: bool = False, prefix: str = "_t") -> DataFrame:
     """Add ``{prefix}_node`` (last node reached), ``{prefix}_leaf`` (null when a
-    needed value is missing) and, optionally, ``{prefix}_path`` (nodes visited)."""
+    needed value is missing) and, optionally, ``{prefix}_path`` (nodes visited).
+
+    The walk is one ``aggregate`` over the tree's levels, so the expression has
+    the same size whatever the depth and the optimizer can push filters
+    through it without duplicating work.
+    """
     t, used = _compile(tree)
     cols = df.columns
     x = f"{prefix}_x"
     out = df.withColumn(x, F.array(*[feature_value(cols, name) for name in used]) if used else F.array().cast("array<double>"))
-    out = out.withColumn(f"{prefix}_n0", F.lit(0))
     depth = tree.max_depth
-    for level in range(depth):
-        node = F.col(f"{prefix}_n{level}")
-        i = node + 1
-        left = F.element_at(t["left"], i)
-        value = F.element_at(F.col(x), F.element_at(t["feat"], i) + 1)
-        goes_left = F.when(
-            F.element_at(t["iscat"], i), F.array_contains(F.element_at(t["cats"], i), value)
-        ).otherwise(value <= F.element_at(t["thr"], i))
-        nxt = (
-            F.when(left < 0, node)
-            .when(value.isNull(), node)
-            .when(goes_left, left)
-            .otherwise(F.element_at(t["right"], i))
-        )
-        out = out.withColumn(f"{prefix}_n{level + 1}", nxt)
-    final = F.col(f"{prefix}_n{depth}")
-    out = out.withColumn(f"{prefix}_node", final).withColumn(
-        f"{prefix}_leaf", F.when(F.element_at(t["left"], final + 1) < 0, final)
-    )
+    levels = F.sequence(F.lit(1), F.lit(max(depth, 1)))
+    xs = F.col(x)
     if keep_path:
-        out = out.withColumn(f"{prefix}_path", F.array_distinct(F.array(*[F.col(f"{prefix}_n{d}") for d in range(depth + 1)])))
-    return out.drop(x, *[f"{prefix}_n{d}" for d in range(depth + 1)])
+        walk = F.aggregate(
+            levels,
+            F.array(F.lit(0)),
+            lambda acc, _: F.concat(acc, F.array(_step(t, xs, F.element_at(acc, -1)))),
+        )
+        out = out.withColumn(f"{prefix}_path", F.array_distinct(walk))
+        final = F.element_at(F.col(f"{prefix}_path"), -1)
+    else:
+        final = F.aggregate(levels, F.lit(0), lambda node, _: _step(t, xs, node))
+    out = out.withColumn(f"{prefix}_node", final)
+    out = out.withColumn(f"{prefix}_leaf", F.when(F.element_at(t["left"], F.col(f"{prefix}_node") + 1) < 0, F.col(f"{prefix}_node")))
+    return out.drop(x)
 
 
 def predict(df: DataFrame, tree: Tree, *, prefix: str = "_t") -> DataFrame:

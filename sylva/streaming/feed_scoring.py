@@ -53,7 +53,10 @@ def start_feed_scoring(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    feed = reader.parquet(feed_path)
+    folder, pattern = _stream_source(spark, feed_path)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    feed = reader.parquet(folder)
     scored = predict(feed, tree).select("feed_id", "received_at", "observed_at", "prediction")
     writer = scored.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
     if available_now:
@@ -63,6 +66,16 @@ def start_feed_scoring(
     return writer.start(output_dir)
 
 
+def _stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A file stream watches a folder; a single file is watched through its folder and name."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return path, None
+    return os.path.dirname(path), os.path.basename(path)
+
+
 def stream_score_feed(
     spark: SparkSession, tables_dir: str, model_name: str = "cover_tree_onehot", output_dir: str | None = None
 ) -> DataFrame:
