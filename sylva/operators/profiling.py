@@ -18,34 +18,21 @@ def table_shape(df: DataFrame) -> DataFrame:
 def column_summary(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Count, mean, sample stddev, min and max of each column, one row per column.
 
-    All statistics come from a single aggregation pass and are then unpivoted,
-    instead of one scan per column batch.
+    Each row is unpivoted into (column, value) pairs inside the scan and the
+    pairs are aggregated by column name: one pass, partial aggregation on the
+    map side, and at most one small row per column and partition is shuffled.
     """
     columns = columns or [c for c in MEASUREMENTS + WILDERNESS_FLAGS + SOIL_FLAGS + [LABEL] if c in df.columns]
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs += [
-            F.count(c).alias(f"n{i}"),
-            F.avg(c).alias(f"m{i}"),
-            F.stddev_samp(c).alias(f"s{i}"),
-            F.min(c).alias(f"lo{i}"),
-            F.max(c).alias(f"hi{i}"),
-        ]
-    wide = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"n{i}").alias("n"),
-                F.col(f"m{i}").cast("double").alias("mean"),
-                F.col(f"s{i}").cast("double").alias("stddev"),
-                F.col(f"lo{i}").cast("int").alias("min_value"),
-                F.col(f"hi{i}").cast("int").alias("max_value"),
-            )
-            for i, c in enumerate(columns)
-        ]
+    pairs = df.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("int").alias("v")) for c in columns]))
+    )
+    return pairs.groupBy("column_name").agg(
+        F.count("v").alias("n"),
+        F.avg("v").alias("mean"),
+        F.stddev_samp("v").alias("stddev"),
+        F.min("v").alias("min_value"),
+        F.max("v").alias("max_value"),
     )
-    return wide.select(F.inline(rows))
 
 
 def class_labels(clean: DataFrame, label: str = LABEL) -> DataFrame:
