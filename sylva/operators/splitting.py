@@ -90,14 +90,16 @@ def ranked_cut(
     )
 
 
-def stratified_holdout(clean: DataFrame, seed: int = 42, label: str = LABEL) -> DataFrame:
+def stratified_holdout(clean: DataFrame, seed: int = 42, label: str = LABEL, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """90/10 train/test split within each class: exactly floor(9n/10) train rows per class."""
-    return ranked_cut(clean, [(9, 10)], ["train", "test"], strata=[label], seed=seed, purpose="holdout")
+    return ranked_cut(clean, [(9, 10)], ["train", "test"], strata=[label], seed=seed, purpose="holdout", buckets=buckets)
 
 
-def three_way(clean: DataFrame, seed: int = 42, label: str = LABEL) -> DataFrame:
+def three_way(clean: DataFrame, seed: int = 42, label: str = LABEL, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """80/16/4 train/dev/test split within each class, with exact sizes."""
-    return ranked_cut(clean, [(8, 10), (96, 100)], ["train", "dev", "test"], strata=[label], seed=seed, purpose="three_way")
+    return ranked_cut(
+        clean, [(8, 10), (96, 100)], ["train", "dev", "test"], strata=[label], seed=seed, purpose="three_way", buckets=buckets
+    )
 
 
 def kfold(df: DataFrame, k: int = 3, seed: int = 42, key: str = KEY) -> DataFrame:

@@ -260,24 +260,33 @@ def propose_order(scores: dict[tuple, float], budget: int, seed: int = 42, n_sta
         untried.remove(x)
     dims = [SPACE_DEPTHS, SPACE_SPLITTERS, SPACE_DECREASES, SPACE_CRITERIA]
     numeric = [True, False, True, False]
+    index = [{v: i for i, v in enumerate(values)} for values in dims]
 
-    def density(points: list[tuple], x: tuple) -> float:
+    def histograms(points: list[tuple]) -> list[list[float]]:
+        hist = [[0.0] * len(values) for values in dims]
+        for p in points:
+            for d in range(len(dims)):
+                hist[d][index[d][p[d]]] += 1.0
+        return hist
+
+    def density(hist: list[list[float]], n_points: int, x: tuple) -> float:
         out = 1.0
         for d, values in enumerate(dims):
-            weight = 1.0
-            for p in points:
-                if p[d] == x[d]:
-                    weight += 1.0
-                elif numeric[d] and abs(values.index(p[d]) - values.index(x[d])) == 1:
-                    weight += 0.5
-            out *= weight / (len(points) + len(values))
+            i = index[d][x[d]]
+            weight = 1.0 + hist[d][i]
+            if numeric[d]:
+                weight += 0.5 * ((hist[d][i - 1] if i > 0 else 0.0) + (hist[d][i + 1] if i + 1 < len(values) else 0.0))
+            out *= weight / (n_points + len(values))
         return out
 
+    position = {x: i for i, x in enumerate(space)}
     while len(order) < budget:
-        ranked = sorted(order, key=lambda x: (-scores[x], order.index(x)))
+        ranked = sorted(range(len(order)), key=lambda i: (-scores[order[i]], i))
         n_good = max(1, int(math.ceil(gamma * len(ranked))))
-        good, bad = ranked[:n_good], ranked[n_good:]
-        best = max(untried, key=lambda x: (density(good, x) / density(bad, x), -space.index(x)))
+        good = [order[i] for i in ranked[:n_good]]
+        bad = [order[i] for i in ranked[n_good:]]
+        hg, hb = histograms(good), histograms(bad)
+        best = max(untried, key=lambda x: (density(hg, len(good), x) / density(hb, len(bad), x), -position[x]))
         order.append(best)
         untried.remove(best)
     return order
