@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sylva.functions.onehot import exactly_one_hot, first_one
@@ -59,22 +59,27 @@ def clean_samples(samples: DataFrame) -> DataFrame:
     are not all identical the sample is dropped. The remaining row is kept only
     when every measurement is present and in range, each flag group is exactly
     one-hot and the label is a class 1-7.
+
+    Every step is skew-safe: copies are folded by a map-side-combined
+    de-duplication; the number of distinct rows per (sample, time) and then
+    the count at each sample's latest time are narrow aggregations that also
+    combine on the map side; the chosen rows are found with an equi-join that
+    adaptive execution splits when one sample is hot. No step gathers all rows
+    of a sample in one task.
     """
     distinct = samples.dropDuplicates()
-    by_sample = Window.partitionBy(KEY)
-    latest = (
-        distinct.withColumn("_latest", F.max("surveyed_at").over(by_sample))
-        .where(F.col("surveyed_at") == F.col("_latest"))
-        .withColumn("_n_latest", F.count(F.lit(1)).over(by_sample))
-        .where(F.col("_n_latest") == 1)
-    )
+    per_time = distinct.groupBy(KEY, "surveyed_at").agg(F.count(F.lit(1)).alias("_n"))
+    latest = per_time.groupBy(KEY).agg(
+        F.max("surveyed_at").alias("surveyed_at"), F.max_by("_n", "surveyed_at").alias("_n")
+    ).where(F.col("_n") == 1)
+    current = distinct.join(latest.select(KEY, "surveyed_at"), [KEY, "surveyed_at"])
     valid = (
         measurements_valid()
         & exactly_one_hot(WILDERNESS_FLAGS)
         & exactly_one_hot(SOIL_FLAGS)
         & label_valid()
     )
-    return latest.where(valid).select(
+    return current.where(valid).select(
         KEY,
         "site_code",
         "surveyed_at",
@@ -106,13 +111,17 @@ def _rules_to_rows(totals: DataFrame, rules: list[str]) -> DataFrame:
 
 
 def sample_validation_report(samples: DataFrame) -> DataFrame:
-    """Number of sample rows breaking each data rule (every row, repeats included)."""
+    """Number of sample rows breaking each data rule (every row, repeats included).
+
+    Rows are first folded to distinct rows with their number of copies (a
+    map-side-combined aggregation, so heavy repetition costs nothing extra).
+    Row rules are sums over that table; 'conflicting_sample_id' sums, per
+    sample, distinct rows and copies with another combining aggregation.
+    """
     cols = samples.columns
     distinct = samples.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    per_sample = Window.partitionBy(KEY)
-    flagged = distinct.select(
+    flags = distinct.select(
         "_copies",
-        F.count(F.lit(1)).over(per_sample).alias("_n_distinct"),
         any_measurement_null().alias("null_measurement"),
         any_measurement_out_of_range().alias("out_of_range"),
         (~exactly_one_hot(WILDERNESS_FLAGS)).alias("wilderness_not_one_hot"),
@@ -120,13 +129,14 @@ def sample_validation_report(samples: DataFrame) -> DataFrame:
         F.col(LABEL).isNull().alias("label_null"),
         (F.col(LABEL).isNotNull() & ~F.col(LABEL).isin(1, 2, 3, 4, 5, 6, 7)).alias("label_out_of_set"),
     )
-    row_rules = SAMPLE_RULES[:6]
-    totals = flagged.agg(
-        *[F.sum(F.when(F.col(r), F.col("_copies")).otherwise(0)).alias(r) for r in row_rules],
+    row_rules = SAMPLE_RULES[:7]
+    totals = flags.agg(
+        *[F.sum(F.when(F.col(r), F.col("_copies")).otherwise(0)).alias(r) for r in SAMPLE_RULES[:6]],
         F.sum(F.col("_copies") - 1).alias("repeated_row"),
-        F.sum(F.when(F.col("_n_distinct") > 1, F.col("_copies")).otherwise(0)).alias("conflicting_sample_id"),
     )
-    return _rules_to_rows(totals, SAMPLE_RULES)
+    per_sample = distinct.groupBy(KEY).agg(F.count(F.lit(1)).alias("_nd"), F.sum("_copies").alias("_rows"))
+    conflicts = per_sample.agg(F.sum(F.when(F.col("_nd") > 1, F.col("_rows")).otherwise(0)).alias("conflicting_sample_id"))
+    return _rules_to_rows(totals, row_rules).unionByName(_rules_to_rows(conflicts, SAMPLE_RULES[7:]))
 
 
 FEED_RULES = [

@@ -35,10 +35,8 @@ def confusion_counts(scored: DataFrame, label: str = "label", prediction: str =
     counts = scored.groupBy(
         F.col(label).cast("double").alias("label"), F.col(prediction).cast("double").alias("prediction")
     ).agg(F.count(F.lit(1)).alias("n_rows"))
-    grid = class_grid(spark, classes)
-    return grid.join(counts, ["label", "prediction"], "full_outer").select(
-        "label", "prediction", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")
-    )
+    zeros = class_grid(spark, classes).withColumn("n_rows", F.lit(0).cast("bigint"))
+    return counts.unionByName(zeros).groupBy("label", "prediction").agg(F.sum("n_rows").cast("bigint").alias("n_rows"))
 
 
 def confusion_pivot(confusion: DataFrame, classes: list[float] = CLASSES) -> DataFrame:
@@ -93,27 +91,26 @@ def summary(confusion: DataFrame, classes: list[float] = CLASSES) -> DataFrame:
 
     n_rows, n_correct, accuracy, hamming_loss, f1_weighted (support-weighted),
     f1_macro, avg_precision and avg_recall (plain means over declared classes).
+    Everything is an aggregate of the per-class table (one row per declared
+    class), so the data behind the confusion table is aggregated only once.
+    Labels are assumed to lie in the declared classes, as they do for clean samples.
     """
     k = float(len(classes))
-    pc = per_class(confusion, classes)
-    totals = confusion.agg(
-        F.sum("n_rows").cast("bigint").alias("n_rows"),
-        F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n_rows")).otherwise(0)).cast("bigint").alias("n_correct"),
-    )
-    means = pc.agg(
+    means = per_class(confusion, classes).agg(
+        F.sum("n_true").cast("bigint").alias("n_rows"),
+        F.sum("true_positives").cast("bigint").alias("n_correct"),
         F.sum(F.col("n_true") * F.col("f1")).alias("_wf1"),
-        F.sum("n_true").alias("_support"),
         (F.sum("f1") / k).alias("f1_macro"),
         (F.sum("precision") / k).alias("avg_precision"),
         (F.sum("recall") / k).alias("avg_recall"),
     )
     accuracy = F.when(F.col("n_rows") > 0, F.col("n_correct") / F.col("n_rows"))
-    return totals.join(means, how="inner").select(
-        "n_rows",
-        "n_correct",
+    return means.select(
+        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce("n_correct", F.lit(0)).cast("bigint").alias("n_correct"),
         accuracy.alias("accuracy"),
         (F.lit(1.0) - accuracy).alias("hamming_loss"),
-        F.when(F.col("_support") > 0, F.col("_wf1") / F.col("_support")).alias("f1_weighted"),
+        F.when(F.col("n_rows") > 0, F.col("_wf1") / F.col("n_rows")).alias("f1_weighted"),
         F.coalesce(F.col("f1_macro"), F.lit(0.0)).alias("f1_macro"),
         F.coalesce(F.col("avg_precision"), F.lit(0.0)).alias("avg_precision"),
         F.coalesce(F.col("avg_recall"), F.lit(0.0)).alias("avg_recall"),

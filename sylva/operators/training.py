@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
@@ -35,6 +35,25 @@ def categorical_codes(maps: DataFrame) -> dict[str, dict[float, int]]:
     return out
 
 
+def known_categories(df: DataFrame, categorical: dict[str, dict[float, int]] | None) -> Column:
+    """True for rows whose categorical values all have a code (rows a fitted tree can score)."""
+    ok = F.lit(True)
+    for name, mapping in (categorical or {}).items():
+        ok = ok & feature_value(df.columns, name).isin(sorted(mapping))
+    return ok
+
+
+def to_feature_values(tree: Tree, categorical: dict[str, dict[float, int]] | None) -> Tree:
+    """Rewrite categorical splits from category codes to the feature's own values."""
+    if not categorical:
+        return tree
+    for node in tree.nodes.values():
+        if node.is_categorical:
+            inverse = {code: value for value, code in categorical[tree.feature_of(node)].items()}
+            node.values = sorted(inverse[int(c)] for c in node.values)
+    return tree
+
+
 def training_frame(
     df: DataFrame,
     features: list[str],
@@ -119,11 +138,16 @@ def fit_tree(
     min_info_gain: float = 0.0,
     seed: int = 42,
 ) -> Tree:
-    """Grow a tree on ``rows`` and return it as a node-table :class:`Tree`."""
+    """Grow a tree on ``rows`` and return it as a node-table :class:`Tree`.
+
+    Categorical splits of the returned tree list feature values (not Spark
+    ML's internal codes), so it scores raw rows like any stored tree.
+    """
     spark = rows.sparkSession
+    work_dir(spark)  # deep fits checkpoint their node ids there
     frame = training_frame(rows, features, label, categorical).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = fit_spark_tree(frame, max_depth=max_depth, max_bins=max_bins, impurity=impurity, min_info_gain=min_info_gain, seed=seed)
-        return tree_from_nodes(spark_tree_nodes(spark, model), features)
+        return to_feature_values(tree_from_nodes(spark_tree_nodes(spark, model), features), categorical)
     finally:
         frame.unpersist()

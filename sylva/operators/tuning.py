@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from sylva.functions.routing import route
 from sylva.operators.random_splits import grow_random_tree
 from sylva.operators.trees import Tree, prune_weighted, truncate
-from sylva.operators.training import fit_tree, training_frame
+from sylva.operators.training import fit_tree, known_categories, training_frame
 from sylva.schema import CLASSES
 
 # The 16-point grid: maxDepth x maxBins x impurity x minInfoGain, last fastest.
@@ -142,12 +142,12 @@ def grid_search(
 ) -> list[Trial]:
     """Score all 16 grid settings: four deep fits (bins x impurity), the rest derived."""
     families = list(itertools.product(GRID_BINS, GRID_IMPURITIES))
-    val = training_frame(validation_rows, features, "label", categorical, keep=[]).persist(StorageLevel.MEMORY_AND_DISK)
+    val = validation_rows.where(known_categories(validation_rows, categorical)).persist(StorageLevel.MEMORY_AND_DISK)
 
     def run(family):
         bins, impurity = family
         full = _fit_grid_family(fit_rows, features, categorical, bins, impurity, seed)
-        return family, full, node_label_counts(_vector_to_columns(val, features), full)
+        return family, full, node_label_counts(val, full)
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -162,14 +162,6 @@ def grid_search(
     return trials
 
 
-def _vector_to_columns(frame: DataFrame, features: list[str]) -> DataFrame:
-    """Prepared rows with each feature back as a column, for routing by name."""
-    from pyspark.ml.functions import vector_to_array
-
-    arr = vector_to_array("features")
-    return frame.select("label", *[arr[i].alias(n) for i, n in enumerate(features)])
-
-
 def best_trial(trials: list[Trial]) -> Trial:
     """Highest score; ties go to the earliest trial."""
     return max(trials, key=lambda t: (t.score if t.score is not None else -math.inf, -t.trial_id))
@@ -222,7 +214,7 @@ def evaluate_settings(train: DataFrame, dev: DataFrame, features: list[str], set
     def run(family):
         splitter, criterion = family
         full = grow_full(train, features, splitter, criterion, seed, depth)
-        return family, full, node_label_counts(dev, full, "Cover_Type")
+        return family, full, node_label_counts(dev, full, "label")
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         fitted = {fam: (full, counts) for fam, full, counts in pool.map(run, families)}

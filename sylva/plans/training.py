@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sylva.functions.routing import predict
 from sylva.operators import baseline, features as feats, metrics, registry, splitting, trees, tuning
 from sylva.operators.random_splits import grow_random_tree
-from sylva.operators.training import categorical_codes, fit_tree, training_frame
+from sylva.operators.training import categorical_codes, fit_tree, known_categories, training_frame
 from sylva.plans.common import clean_samples_table, labelled, stratified_split_table, three_way_split_table
 from sylva.plans.stored_trees import save_tree
 from sylva.schema import CLASSES, COLLAPSED_FEATURES, KEY, ONEHOT_FEATURES, SOIL, WILDERNESS
@@ -39,17 +39,12 @@ def _category_maps(rows: DataFrame, limit: int = 40) -> dict[str, dict[float, in
 
 
 def score(rows: DataFrame, tree: trees.Tree, categorical: dict | None = None) -> DataFrame:
-    """``rows`` (with ``label``) scored by ``tree``; categorical trees see coded values.
+    """``rows`` (with ``label``) scored by ``tree``.
 
     Rows holding a category the tree never saw are dropped, as Spark ML's
     indexer does with ``handleInvalid='skip'``.
     """
-    if not categorical:
-        return predict(rows, tree)
-    frame = training_frame(rows, tree.feature_names, "label", categorical, keep=[KEY])
-    arr = vector_to_array("features")
-    cols = frame.select(KEY, "label", *[arr[i].alias(n) for i, n in enumerate(tree.feature_names)])
-    return predict(cols, tree)
+    return predict(rows.where(known_categories(rows, categorical)), tree)
 
 
 def _summary_row(scored: DataFrame) -> dict:
@@ -220,9 +215,9 @@ def encoding_comparison(spark: SparkSession, tables_dir: str, seed: int = 42, pa
 
 def cross_validate(spark: SparkSession, tables_dir: str, k: int = 3, seed: int = 42, parallelism: int = 4) -> DataFrame:
     """Mean k-fold weighted F1 of each grid setting on the training split; refit the best."""
-    clean = clean_samples_table(spark, tables_dir)
-    folds = splitting.kfold(clean, k=k, seed=seed).select(KEY, "fold")
-    train = _part(stratified_split_table(spark, tables_dir, seed), "train").join(folds, KEY)
+    # Folds are ranked over all clean samples and then restricted to the training
+    # split; ranking the split table directly avoids joining two large tables.
+    train = _part(splitting.kfold(stratified_split_table(spark, tables_dir, seed), k=k, seed=seed), "train")
     results = tuning.cross_validate(train, ONEHOT_FEATURES, k, seed=seed, parallelism=parallelism)
     best = max(results, key=lambda r: (r["mean_f1"], -r["trial_id"]))
     tree = fit_tree(train, ONEHOT_FEATURES, max_depth=best["max_depth"], max_bins=best["max_bins"], impurity=best["impurity"], min_info_gain=best["min_info_gain"], seed=seed)

@@ -20,6 +20,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sylva.schema import LABEL, SURVEY_COLUMNS
 
@@ -32,37 +33,45 @@ _SIGNED_DIGITS = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 LINE_SCHEMA = "line_id bigint, source_file string, line_no int, line string"
+TYPED_SCHEMA = T.StructType(
+    [T.StructField("line_id", T.LongType()), T.StructField("source_file", T.StringType()), T.StructField("line_no", T.IntegerType())]
+    + [T.StructField(c, T.DoubleType() if c == LABEL else T.IntegerType()) for c in SURVEY_COLUMNS]
+)
 
 
 def _strip_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
 
 
 def _trim(token: Column) -> Column:
     return F.trim(token, F.lit(" \t"))
 
 
+def _field_count(text: Column) -> Column:
+    return F.length(text) - F.length(F.regexp_replace(text, ",", "")) + 1
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``_text``, ``_tokens``, ``_n_fields`` and ``_kind`` (skip / good / reject)."""
+    """Add ``_text`` (line without its trailing CR), ``_n_fields`` and ``_kind`` (skip / good / reject).
+
+    Filters on ``_kind`` are pushed into the scan with every derived column
+    inlined, so each test here reads the line text directly and a line is
+    split into tokens at most once: the field count comes from counting commas,
+    the header test compares the normalised line with the header, and the
+    32-bit range test runs only on lines the pattern already accepted.
+    """
     text = _strip_cr(F.col("line"))
-    tokens = F.split(text, ",", -1)
-    lowered = F.transform(tokens, lambda t: F.lower(_trim(t)))
-    header = F.lit([c.lower() for c in SURVEY_COLUMNS])
-    x = lines.withColumn("_text", text).withColumn("_tokens", tokens).withColumn("_n_fields", F.size(tokens))
-    in_range = [_trim(F.element_at("_tokens", i + 1)).try_cast("int").isNotNull() for i in range(N_FIELDS)]
-    all_in_range = in_range[0]
-    for c in in_range[1:]:
-        all_in_range = all_in_range & c
-    good = (F.col("_n_fields") == N_FIELDS) & F.col("_text").rlike(_GOOD_LINE) & F.when(
-        F.col("_text").rlike(_GOOD_LINE), all_in_range
-    ).otherwise(F.lit(False))
+    n_fields = _field_count(text)
+    normalised = F.lower(_trim(F.regexp_replace(text, "[ \t]*,[ \t]*", ",")))
+    header = ",".join(c.lower() for c in SURVEY_COLUMNS)
+    in_range = F.forall(F.split(text, ",", -1), lambda t: _trim(t).try_cast("int").isNotNull())
     kind = (
-        F.when(F.col("_text").rlike(_BLANK), "skip")
-        .when((F.col("_n_fields") == N_FIELDS) & (lowered == header), "skip")
-        .when(good, "good")
+        F.when(text.rlike(_BLANK), "skip")
+        .when(normalised == header, "skip")
+        .when(text.rlike(_GOOD_LINE) & in_range, "good")
         .otherwise("reject")
     )
-    return x.withColumn("_kind", kind)
+    return lines.withColumn("_text", text).withColumn("_n_fields", n_fields).withColumn("_kind", kind)
 
 
 def _typed_columns() -> list[Column]:
@@ -92,7 +101,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
         "_tokens",
         lambda t: ~(_trim(t).rlike(_INT_TOKEN) & _trim(t).try_cast("int").isNotNull()),
     )
-    rejects = classify_lines(lines).where(F.col("_kind") == "reject")
+    rejects = classify_lines(lines).where(F.col("_kind") == "reject").withColumn("_tokens", F.split("_text", ",", -1))
     wrong_count = F.col("_n_fields") != N_FIELDS
     return rejects.select(
         "line_id",
@@ -138,7 +147,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
     """
     spark = lines.sparkSession
     classified = classify_lines(lines).where((F.col("_n_fields") == N_FIELDS) & (F.col("_kind") != "skip"))
-    tokens = classified.select(F.posexplode("_tokens").alias("_pos", "_tok")).select(
+    tokens = classified.select(F.posexplode(F.split("_text", ",", -1)).alias("_pos", "_tok")).select(
         (F.col("_pos") + 1).alias("position"), _trim(F.col("_tok")).alias("t")
     ).where(F.col("t") != "")
     as_long = F.col("t").try_cast("bigint")
