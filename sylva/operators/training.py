@@ -110,6 +110,7 @@ def fit_spark_tree(
         seed=seed,
         cacheNodeIds=max_depth > 10,
         checkpointInterval=10,
+        maxMemoryInMB=512,
     )
     return dtc.fit(train)
 
@@ -117,7 +118,7 @@ def fit_spark_tree(
 def save_spark_tree(spark: SparkSession, model, path: str | None = None) -> str:
     """Write a fitted Spark ML tree under the working folder; return the folder."""
     path = path or os.path.join(work_dir(spark), "trees", uuid.uuid4().hex)
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return path
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,10 +44,25 @@ def clean_samples_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     files, so a changed input gets a new table.
     """
     src = table_path(tables_dir, SAMPLES)
-    out = os.path.join(work_dir(spark), "clean_samples", _fingerprint(spark, src))
-    if not _exists(spark, os.path.join(out, "_SUCCESS")):
-        cleaning.clean_samples(read_table(spark, tables_dir, SAMPLES)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    version = os.path.join(work_dir(spark), "clean_samples", _fingerprint(spark, src))
+    done = _finished_subfolder(spark, version)
+    if done is None:
+        done = os.path.join(version, uuid.uuid4().hex)
+        cleaning.clean_samples(read_table(spark, tables_dir, SAMPLES)).write.mode("errorifexists").parquet(done)
+    return spark.read.parquet(done)
+
+
+def _finished_subfolder(spark: SparkSession, folder: str) -> str | None:
+    """A completely written table under ``folder`` (one holding ``_SUCCESS``), if any."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    for st in sorted(fs.listStatus(hpath), key=lambda s: s.getPath().getName()):
+        if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            return st.getPath().toString()
+    return None
 
 
 def labelled(df: DataFrame) -> DataFrame:

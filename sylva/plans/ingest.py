@@ -18,7 +18,7 @@ def survey_csv_ingest(spark: SparkSession, tables_dir: str, output_dir: str | No
     out = output_dir or new_output_dir(spark, "survey_ingest")
     paths = survey_csv.ingest(spark, read_table(spark, tables_dir, SURVEY_LINES), out)
     # The declared schema keeps source_file a string whatever the file names look like.
-    return spark.read.schema(survey_csv.TYPED_SCHEMA).parquet(paths["typed"]).select(*survey_csv.TYPED_SCHEMA.fieldNames())
+    return spark.read.schema(survey_csv.TYPED_SCHEMA).parquet(*paths["typed"]).select(*survey_csv.TYPED_SCHEMA.fieldNames())
 
 
 def survey_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

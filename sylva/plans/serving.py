@@ -23,7 +23,7 @@ def score_feed_batch(spark: SparkSession, tables_dir: str, model_uri: str | None
     """Score the whole feed as one batch and write the predictions to ``output_dir``."""
     out = output_dir or new_output_dir(spark, "feed_predictions")
     tree = stored_tree(spark, tables_dir, model_uri)
-    score_feed(read_table(spark, tables_dir, FEED), tree).write.mode("overwrite").parquet(out)
+    score_feed(read_table(spark, tables_dir, FEED), tree).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -50,10 +50,10 @@ def serve_named_run(
     tree = trees.load_stored_tree(runs, read_table(spark, tables_dir, NODES), uri)
     feed = read_table(spark, tables_dir, FEED)
     predictions = predict(feed, tree).select("feed_id", "received_at", F.lit(run_id).alias("run_id"), "prediction")
-    predictions.write.mode("overwrite").parquet(os.path.join(out, "predictions"))
+    predictions.write.mode("errorifexists").parquet(os.path.join(out, "predictions"))
     paths = route(feed.select("feed_id", "received_at", *[c for c in feed.columns if c not in ("feed_id", "received_at")]), tree, keep_path=True)
-    paths.select("feed_id", "received_at", F.posexplode("_t_path").alias("depth", "node_id")).write.mode("overwrite").parquet(
+    paths.select("feed_id", "received_at", F.posexplode("_t_path").alias("depth", "node_id")).write.mode("errorifexists").parquet(
         os.path.join(out, "decision_paths")
     )
-    trees.feature_importances(spark, tree).write.mode("overwrite").parquet(os.path.join(out, "feature_importances"))
+    trees.feature_importances(spark, tree).write.mode("errorifexists").parquet(os.path.join(out, "feature_importances"))
     return spark.read.parquet(os.path.join(out, "predictions"))

@@ -81,10 +81,14 @@ def prune_by_weighted_gain(
 
 
 def save_tree(spark: SparkSession, tree: trees.Tree, folder: str) -> str:
-    """Write a tree (node table and feature order) to ``folder``; return the folder."""
-    trees.tree_to_dataframe(spark, tree).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, "nodes"))
+    """Write a tree (node table and feature order) to a new ``folder``; return the folder.
+
+    A model folder is written once and never replaced: writing into an
+    existing folder fails.
+    """
+    trees.tree_to_dataframe(spark, tree).coalesce(1).write.mode("errorifexists").parquet(os.path.join(folder, "nodes"))
     meta = spark.createDataFrame([(json.dumps({"feature_names": tree.feature_names, "model_uri": tree.model_uri}),)], "meta string")
-    meta.coalesce(1).write.mode("overwrite").text(os.path.join(folder, "meta"))
+    meta.coalesce(1).write.mode("errorifexists").text(os.path.join(folder, "meta"))
     return folder
 
 
@@ -94,6 +98,12 @@ def load_tree(spark: SparkSession, folder: str) -> trees.Tree:
     return trees.tree_from_nodes(spark.read.parquet(os.path.join(folder, "nodes")), meta["feature_names"], meta["model_uri"])
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def model_folder(spark: SparkSession, model_uri: str) -> str:
     """The model folder of a run: ``<working folder>/runs/<run_id>/model``."""
     run_id = model_uri.split("/")[1] if model_uri.startswith("runs:/") else model_uri
@@ -103,7 +113,9 @@ def model_folder(spark: SparkSession, model_uri: str) -> str:
 def model_roundtrip(spark: SparkSession, tables_dir: str, model_uri: str | None = None) -> DataFrame:
     """Save the stored tree under its run and load it back in a new session."""
     tree = stored_tree(spark, tables_dir, model_uri)
-    folder = save_tree(spark, tree, model_folder(spark, tree.model_uri))
+    folder = model_folder(spark, tree.model_uri)
+    if not _exists(spark, os.path.join(folder, "meta", "_SUCCESS")):
+        save_tree(spark, tree, folder)
     fresh = spark.newSession()
     back = load_tree(fresh, folder)
     return trees.tree_to_dataframe(fresh, back)

@@ -23,7 +23,7 @@ from sylva.operators.training import categorical_codes, fit_tree, known_categori
 from sylva.plans.common import clean_samples_table, labelled, stratified_split_table, three_way_split_table
 from sylva.plans.stored_trees import save_tree
 from sylva.schema import CLASSES, COLLAPSED_FEATURES, KEY, ONEHOT_FEATURES, SOIL, WILDERNESS
-from sylva.session import work_dir
+from sylva.session import new_output_dir, work_dir
 
 CATEGORICAL = [WILDERNESS, SOIL]
 
@@ -99,17 +99,17 @@ def holdout_tree_evaluation(spark: SparkSession, tables_dir: str, seed: int = 42
     Keeps the split, the scored test rows, the confusion matrix and the
     per-class precision and recall under ``output_dir`` for later reading.
     """
-    out = output_dir or os.path.join(work_dir(spark), "holdout", f"seed{seed}")
+    out = output_dir or new_output_dir(spark, "holdout")
     split = stratified_split_table(spark, tables_dir, seed)
-    split.select(KEY, "label", "split").write.mode("overwrite").parquet(os.path.join(out, "split"))
+    split.select(KEY, "label", "split").write.mode("errorifexists").parquet(os.path.join(out, "split"))
     train, test = _part(split, "train"), _part(split, "test")
     tree = fit_tree(train, ONEHOT_FEATURES, max_depth=max_depth, max_bins=32, impurity="gini", seed=seed)
     scored = predict(test, tree).select(KEY, "label", "prediction", "probability")
-    scored.write.mode("overwrite").parquet(os.path.join(out, "scored_test"))
+    scored.write.mode("errorifexists").parquet(os.path.join(out, "scored_test"))
     scored = spark.read.parquet(os.path.join(out, "scored_test"))
     confusion = metrics.confusion_counts(scored)
-    metrics.confusion_pivot(confusion).write.mode("overwrite").parquet(os.path.join(out, "confusion"))
-    metrics.per_class(confusion).write.mode("overwrite").parquet(os.path.join(out, "per_class"))
+    metrics.confusion_pivot(confusion).write.mode("errorifexists").parquet(os.path.join(out, "confusion"))
+    metrics.per_class(confusion).write.mode("errorifexists").parquet(os.path.join(out, "per_class"))
     guessed = baseline.prior_predictions(test, baseline.class_shares(train), seed)
     n_test = test.count()
     tree_f1 = metrics.evaluate(scored)["f1_weighted"]
@@ -175,9 +175,9 @@ def _tuned(spark, tables_dir, features, categorical_job: bool, seed: int, parall
     m = _summary_row(scored)
     scored.unpersist()
     name = "categorical" if categorical_job else "onehot"
-    out = output_dir or os.path.join(work_dir(spark), "grid", f"{name}_seed{seed}")
+    out = output_dir or new_output_dir(spark, f"grid_{name}")
     save_tree(spark, tree, os.path.join(out, "best_model"))
-    _trials_frame(spark, trials).write.mode("overwrite").parquet(os.path.join(out, "trials"))
+    _trials_frame(spark, trials).write.mode("errorifexists").parquet(os.path.join(out, "trials"))
     return best, m, n_test_all, trials
 
 
@@ -221,7 +221,7 @@ def cross_validate(spark: SparkSession, tables_dir: str, k: int = 3, seed: int =
     results = tuning.cross_validate(train, ONEHOT_FEATURES, k, seed=seed, parallelism=parallelism)
     best = max(results, key=lambda r: (r["mean_f1"], -r["trial_id"]))
     tree = fit_tree(train, ONEHOT_FEATURES, max_depth=best["max_depth"], max_bins=best["max_bins"], impurity=best["impurity"], min_info_gain=best["min_info_gain"], seed=seed)
-    save_tree(spark, tree, os.path.join(work_dir(spark), "cross_validate", f"k{k}_seed{seed}", "best_model"))
+    save_tree(spark, tree, os.path.join(new_output_dir(spark, "cross_validate"), "best_model"))
     rows = [(r["max_depth"], r["max_bins"], r["impurity"], float(r["min_info_gain"]), r["mean_f1"], r is best) for r in results]
     return spark.createDataFrame(rows, "max_depth int, max_bins int, impurity string, min_info_gain double, mean_f1 double, is_best boolean")
 

@@ -17,6 +17,7 @@ small aggregate per position.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -165,30 +166,41 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest(spark: SparkSession, lines: DataFrame, output_dir: str) -> dict[str, str]:
+def ingest(spark: SparkSession, lines: DataFrame, output_dir: str) -> dict[str, list[str]]:
     """Run the ingest into ``output_dir``, safely re-runnable after a stop.
 
-    Work is done per delivered file. The typed rows and the quarantine are
-    written partitioned by ``source_file`` with dynamic partition overwrite, so
-    re-writing a file replaces its rows instead of adding copies. A file is
-    recorded in ``finished_files`` only after its rows are written; a restart
-    reads that table and leaves finished files alone.
+    Each run writes one batch: the typed rows, the quarantine and the file
+    summary of the files not yet finished, each in its own new folder
+    (``typed/batch=<id>`` and so on). Only then are the batch's files appended
+    to ``finished_files``, which is the commit: readers take committed batches
+    only, so a batch cut short by a stop is ignored (never deleted) and its
+    files are ingested again by the next run, without duplicate rows. Returns
+    the committed folders of each output.
     """
-    typed_path = os.path.join(output_dir, "typed")
-    rejects_path = os.path.join(output_dir, "rejects")
-    summary_path = os.path.join(output_dir, "file_summary")
     finished_path = os.path.join(output_dir, "finished_files")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    batch = uuid.uuid4().hex
     todo = lines
     if _exists(spark, finished_path):
         done = spark.read.parquet(finished_path).select("source_file").distinct()
         todo = lines.join(done, "source_file", "left_anti")
-    good_lines(todo).write.mode("overwrite").partitionBy("source_file").parquet(typed_path)
-    rejected_lines(todo).write.mode("overwrite").partitionBy("source_file").parquet(rejects_path)
-    summary = file_summary(todo)
-    summary.write.mode("overwrite").partitionBy("source_file").parquet(summary_path)
-    summary.select("source_file").write.mode("append").parquet(finished_path)
-    return {"typed": typed_path, "rejects": rejects_path, "file_summary": summary_path, "finished_files": finished_path}
+    folders = {kind: os.path.join(output_dir, kind, f"batch={batch}") for kind in ("typed", "rejects", "file_summary")}
+    good_lines(todo).write.mode("errorifexists").parquet(folders["typed"])
+    rejected_lines(todo).write.mode("errorifexists").parquet(folders["rejects"])
+    summary = spark.read.parquet(_write(file_summary(todo), folders["file_summary"]))
+    summary.select("source_file", F.lit(batch).alias("batch")).write.mode("append").parquet(finished_path)
+    return committed(spark, output_dir)
+
+
+def _write(df: DataFrame, path: str) -> str:
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def committed(spark: SparkSession, output_dir: str) -> dict[str, list[str]]:
+    """Folders of the committed batches of each ingest output."""
+    finished_path = os.path.join(output_dir, "finished_files")
+    batches = sorted({r["batch"] for r in spark.read.parquet(finished_path).select("batch").distinct().collect()})
+    return {kind: [os.path.join(output_dir, kind, f"batch={b}") for b in batches] for kind in ("typed", "rejects", "file_summary")}
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

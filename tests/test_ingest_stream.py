@@ -56,12 +56,12 @@ def test_rejects_and_summary(spark):
 def test_ingest_rerun_adds_nothing(spark):
     out = tempfile.mkdtemp(prefix="ingest-")
     paths = survey_csv.ingest(spark, lines_df(spark), out)
-    first = spark.read.parquet(paths["typed"])
+    first = spark.read.parquet(*paths["typed"])
     rows = sorted(first.select("line_id", "Elevation", "Cover_Type").collect())
     assert [r["line_id"] for r in rows] == [2, 4, 9]
     assert rows[2]["Elevation"] == 12 and rows[2]["Cover_Type"] == -4.0
-    survey_csv.ingest(spark, lines_df(spark), out)
-    assert spark.read.parquet(paths["typed"]).count() == 3
+    again = survey_csv.ingest(spark, lines_df(spark), out)
+    assert spark.read.parquet(*again["typed"]).count() == 3
 
 
 def test_stream_equals_batch_and_restart_adds_nothing(spark, small):
