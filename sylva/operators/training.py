@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,17 +55,17 @@ def to_feature_values(tree: Tree, categorical: dict[str, dict[float, int]] | Non
     return tree
 
 
-def training_frame(
+def feature_columns(
     df: DataFrame,
     features: list[str],
     label: str | None = "label",
     categorical: dict[str, dict[float, int]] | None = None,
     keep: list[str] | None = None,
 ) -> DataFrame:
-    """Rows ready for Spark ML: a ``features`` vector, a ``label`` and kept columns.
+    """Rows with each feature as a double column, a ``label`` and kept columns.
 
     Categorical features are replaced by their codes and tagged as nominal, so
-    the tree splits them by category subsets. Rows holding a value that has no
+    a tree splits them by category subsets. Rows holding a value that has no
     code are dropped (they could not be scored by the fitted tree).
     """
     categorical = categorical or {}
@@ -85,22 +86,36 @@ def training_frame(
     extra = [F.col(c) for c in (keep or []) if c not in features]
     if label is not None:
         extra.append(F.col(label).cast("double").alias("label", metadata=LABEL_META))
-    x = df.where(known).select(*extra, *cols)
-    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error")
-    return assembler.transform(x).select(*[c for c in x.columns if c not in features], "features")
+    return df.where(known).select(*extra, *cols)
+
+
+def assembler(features: list[str]) -> VectorAssembler:
+    """Packs the feature columns, in order, into one vector; a null feature is an error."""
+    return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error")
+
+
+def training_frame(
+    df: DataFrame,
+    features: list[str],
+    label: str | None = "label",
+    categorical: dict[str, dict[float, int]] | None = None,
+    keep: list[str] | None = None,
+) -> DataFrame:
+    """Rows ready for Spark ML: a ``features`` vector, a ``label`` and kept columns."""
+    x = feature_columns(df, features, label, categorical, keep)
+    return assembler(features).transform(x).select(*[c for c in x.columns if c not in features], "features")
 
 
-def fit_spark_tree(
-    train: DataFrame,
+def tree_estimator(
     *,
     max_depth: int,
     max_bins: int = 32,
     impurity: str = "gini",
     min_info_gain: float = 0.0,
     seed: int = 42,
-):
-    """Fit Spark ML's decision tree on a prepared frame (``features``, ``label``)."""
-    dtc = DecisionTreeClassifier(
+) -> DecisionTreeClassifier:
+    """Spark ML's decision tree with the settings this library tunes."""
+    return DecisionTreeClassifier(
         featuresCol="features",
         labelCol="label",
         maxDepth=max_depth,
@@ -112,7 +127,11 @@ def fit_spark_tree(
         checkpointInterval=10,
         maxMemoryInMB=512,
     )
-    return dtc.fit(train)
+
+
+def fit_pipeline(frame: DataFrame, features: list[str], **settings) -> PipelineModel:
+    """Fit the assembler and the tree as one Spark ML pipeline on feature columns."""
+    return Pipeline(stages=[assembler(features), tree_estimator(**settings)]).fit(frame)
 
 
 def save_spark_tree(spark: SparkSession, model, path: str | None = None) -> str:
@@ -146,9 +165,11 @@ def fit_tree(
     """
     spark = rows.sparkSession
     work_dir(spark)  # deep fits checkpoint their node ids there
-    frame = training_frame(rows, features, label, categorical).persist(StorageLevel.MEMORY_AND_DISK)
+    frame = feature_columns(rows, features, label, categorical).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = fit_spark_tree(frame, max_depth=max_depth, max_bins=max_bins, impurity=impurity, min_info_gain=min_info_gain, seed=seed)
-        return to_feature_values(tree_from_nodes(spark_tree_nodes(spark, model), features), categorical)
+        model = fit_pipeline(
+            frame, features, max_depth=max_depth, max_bins=max_bins, impurity=impurity, min_info_gain=min_info_gain, seed=seed
+        )
+        return to_feature_values(tree_from_nodes(spark_tree_nodes(spark, model.stages[-1]), features), categorical)
     finally:
         frame.unpersist()

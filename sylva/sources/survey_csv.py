@@ -208,3 +208,59 @@ def _exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+CORRUPT = "_corrupt_record"
+
+
+def read_survey_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read headerless survey CSV files with the declared 55-integer schema, in one pass.
+
+    No schema inference runs. Blanks around values are ignored; a line that
+    does not fit the schema keeps its text in ``_corrupt_record`` and nulls
+    elsewhere (Spark's PERMISSIVE mode), so nothing is dropped silently.
+    Columns are named by position; Cover_Type is cast to double.
+    """
+    schema = T.StructType([T.StructField(c, T.IntegerType()) for c in SURVEY_COLUMNS] + [T.StructField(CORRUPT, T.StringType())])
+    df = (
+        spark.read.schema(schema)
+        .option("header", False)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", CORRUPT)
+        .option("ignoreLeadingWhiteSpace", True)
+        .option("ignoreTrailingWhiteSpace", True)
+        .csv(path)
+    )
+    return df.withColumn(LABEL, F.col(LABEL).cast("double"))
+
+
+def infer_survey_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read headerless survey CSV files letting Spark infer each column's type (an extra pass)."""
+    df = spark.read.option("header", False).option("inferSchema", True).csv(path)
+    names = SURVEY_COLUMNS + [f"_extra_{i}" for i in range(len(df.columns) - len(SURVEY_COLUMNS))]
+    return df.toDF(*names[: len(df.columns)])
+
+
+def csv_scan_report(scanned: DataFrame, file_column: str = "source_file") -> DataFrame:
+    """Per file: records read, fully typed, malformed (kept aside), with an empty field, and labelled.
+
+    Every column is referenced, so the CSV parser converts every field and
+    detects every malformed record (with fewer columns, Spark parses only those).
+    """
+    bad = F.col(CORRUPT).isNotNull()
+    complete = F.lit(True)
+    for c in SURVEY_COLUMNS:
+        complete = complete & F.col(c).isNotNull()
+    return scanned.groupBy(file_column).agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.sum(F.when(~bad & complete, 1).otherwise(0)).cast("bigint").alias("n_typed"),
+        F.sum(F.when(bad, 1).otherwise(0)).cast("bigint").alias("n_malformed"),
+        F.sum(F.when(~bad & ~complete, 1).otherwise(0)).cast("bigint").alias("n_incomplete"),
+        F.count(F.when(~bad, F.col(LABEL))).cast("bigint").alias("n_labelled"),
+    )
+
+
+def schema_report(df: DataFrame) -> DataFrame:
+    """Position, name and Spark type of each column of a scanned table."""
+    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
+    return df.sparkSession.createDataFrame(rows, "position int, column_name string, spark_type string")
