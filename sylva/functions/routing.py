@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sylva.operators.features import feature_value
-from sylva.operators.trees import Tree
+from sylva.operators.trees import NodeTable, Tree
 
 _TREE_TYPE = (
     "struct<left:array<int>,right:array<int>,feat:array<int>,thr:array<double>,iscat:array<boolean>,"
@@ -67,14 +67,19 @@ def _step(t: Column, x: Column, node: Column) -> Column:
     )
 
 
-def route(df: DataFrame, tree: Tree, *, keep_path: bool = False, prefix: str = "_t") -> DataFrame:
+def route(df: DataFrame, tree: Tree | NodeTable, *, keep_path: bool = False, prefix: str = "_t") -> DataFrame:
     """Add ``{prefix}_node`` (last node reached), ``{prefix}_leaf`` (null when a
     needed value is missing) and, optionally, ``{prefix}_path`` (nodes visited).
 
     The walk is one ``aggregate`` over the tree's levels, so the expression has
     the same size whatever the depth and the optimizer can push filters
-    through it without duplicating work.
+    through it without duplicating work. A :class:`NodeTable` (a tree too large
+    to compile) is routed by joins instead.
     """
+    if isinstance(tree, NodeTable):
+        from sylva.functions.table_routing import route_table
+
+        return route_table(df, tree.nodes, tree.feature_names, keep_path=keep_path, prefix=prefix)
     t, used = _compile(tree)
     cols = df.columns
     x = f"{prefix}_x"
@@ -97,9 +102,13 @@ def route(df: DataFrame, tree: Tree, *, keep_path: bool = False, prefix: str = "
     return out.drop(x)
 
 
-def predict(df: DataFrame, tree: Tree, *, prefix: str = "_t") -> DataFrame:
+def predict(df: DataFrame, tree: Tree | NodeTable, *, prefix: str = "_t") -> DataFrame:
     """Add ``raw_prediction`` (leaf class counts), ``probability`` (counts / rows),
     ``prediction`` and ``leaf_index`` (0-based left-to-right leaf position)."""
+    if isinstance(tree, NodeTable):
+        from sylva.functions.table_routing import predict_table
+
+        return predict_table(df, tree.nodes, tree.feature_names, prefix=prefix)
     t, _ = _compile(tree)
     routed = route(df, tree, prefix=prefix)
     leaf = F.col(f"{prefix}_leaf") + 1

@@ -7,9 +7,11 @@ saved decision tree: ``id`` (pre-order, root 0), ``prediction``, ``impurity``,
 threshold or the categories sent left, number of categories or -1).
 
 A tree is a model: its size is bounded by its depth and the rows it was grown
-on, not by the data it scores. It is read into a :class:`Tree` on the driver
-once, checked against :data:`MAX_NODES`, and then compiled into column
-expressions (``sylva.functions.routing``) so scoring runs on the executors.
+on, not by the data it scores. A tree within :data:`MAX_NODES` is read into a
+:class:`Tree` on the driver once and compiled into column expressions
+(``sylva.functions.routing``), so scoring runs on the executors. A larger tree
+stays a :class:`NodeTable` (a DataFrame) and rows are routed to it by joins
+(``sylva.functions.table_routing``).
 """
 
 from __future__ import annotations
@@ -23,7 +25,8 @@ from pyspark.sql import types as T
 
 from sylva.schema import NUM_CLASS_SLOTS
 
-# Upper bound on nodes of a tree compiled into expressions (depth 16 in full).
+# Trees up to this many nodes (a full tree of depth 16) are held on the driver and
+# compiled into expressions; larger trees are scored through their node table.
 MAX_NODES = 1 << 17
 
 NODE_SCHEMA = T.StructType(
@@ -159,6 +162,15 @@ def tree_from_nodes(nodes: DataFrame, feature_names: list[str], model_uri: str |
     return Tree({int(r["id"]): _node_from_row(r) for r in rows}, list(feature_names), model_uri)
 
 
+@dataclass
+class NodeTable:
+    """A tree kept as a DataFrame of nodes, for trees above :data:`MAX_NODES`."""
+
+    nodes: DataFrame
+    feature_names: list[str]
+    model_uri: str | None = None
+
+
 def latest_model_uri(runs: DataFrame) -> str | None:
     """model_uri of the newest run that stored a tree (ties: greatest run_id)."""
     row = (
@@ -172,7 +184,11 @@ def latest_model_uri(runs: DataFrame) -> str | None:
 
 
 def load_stored_tree(runs: DataFrame, nodes: DataFrame, model_uri: str | None = None) -> Tree:
-    """The stored tree ``model_uri`` (default: the newest run's) with its run's feature order."""
+    """The stored tree ``model_uri`` (default: the newest run's) with its run's feature order.
+
+    Raises for trees above :data:`MAX_NODES`; use :func:`load_stored_model` to
+    get such trees as a :class:`NodeTable` instead.
+    """
     uri = model_uri or latest_model_uri(runs)
     if uri is None:
         raise ValueError("no run has a stored tree")
@@ -184,6 +200,20 @@ def load_stored_tree(runs: DataFrame, nodes: DataFrame, model_uri: str | None =
     return tree_from_nodes(one_tree, names[0]["feature_names"], uri)
 
 
+def load_stored_model(runs: DataFrame, nodes: DataFrame, model_uri: str | None = None) -> Tree | NodeTable:
+    """The stored tree on the driver when within :data:`MAX_NODES`, else as a node table."""
+    uri = model_uri or latest_model_uri(runs)
+    if uri is None:
+        raise ValueError("no run has a stored tree")
+    one_tree = nodes.where(F.col("model_uri") == uri).dropDuplicates(["model_uri", "id"])
+    if one_tree.count() <= MAX_NODES:
+        return load_stored_tree(runs, nodes, uri)
+    names = runs.where(F.col("model_uri") == uri).where(F.col("feature_names").isNotNull()).select("feature_names").limit(1).collect()
+    if not names:
+        raise ValueError(f"no run records the features of {uri}")
+    return NodeTable(one_tree.select(*[f.name for f in NODE_SCHEMA.fields]), list(names[0]["feature_names"]), uri)
+
+
 def node_rows(tree: Tree) -> list[tuple]:
     return [
         (

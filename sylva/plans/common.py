@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.operators import cleaning, splitting
-from sylva.operators.trees import Tree, load_stored_tree
+from sylva.operators.trees import NodeTable, Tree, load_stored_model, load_stored_tree
 from sylva.schema import LABEL
 from sylva.session import work_dir
 from sylva.sources.tables import NODES, RUNS, SAMPLES, read_table, table_path
@@ -81,5 +81,10 @@ def three_way_split_table(spark: SparkSession, tables_dir: str, seed: int = 42)
 
 
 def stored_tree(spark: SparkSession, tables_dir: str, model_uri: str | None = None) -> Tree:
-    """A stored tree (default: the newest run's) with its feature order."""
+    """A stored tree (default: the newest run's) with its feature order, on the driver."""
     return load_stored_tree(read_table(spark, tables_dir, RUNS), read_table(spark, tables_dir, NODES), model_uri)
+
+
+def stored_model(spark: SparkSession, tables_dir: str, model_uri: str | None = None) -> Tree | NodeTable:
+    """A stored tree for scoring: compiled when small enough, else kept as a node table."""
+    return load_stored_model(read_table(spark, tables_dir, RUNS), read_table(spark, tables_dir, NODES), model_uri)

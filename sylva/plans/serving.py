@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from sylva.functions.routing import predict, route
 from sylva.operators import registry, trees
-from sylva.plans.common import stored_tree
+from sylva.plans.common import stored_model
 from sylva.session import new_output_dir
 from sylva.sources.tables import FEED, NODES, RUNS, read_table
 
 
-def score_feed(feed: DataFrame, tree: trees.Tree) -> DataFrame:
+def score_feed(feed: DataFrame, tree: trees.Tree | trees.NodeTable) -> DataFrame:
     """Prediction and class probabilities of every feed row (null when a needed value is missing)."""
     return predict(feed, tree).select("feed_id", "received_at", "prediction", "probability")
 
@@ -22,7 +22,7 @@ def score_feed(feed: DataFrame, tree: trees.Tree) -> DataFrame:
 def score_feed_batch(spark: SparkSession, tables_dir: str, model_uri: str | None = None, output_dir: str | None = None) -> DataFrame:
     """Score the whole feed as one batch and write the predictions to ``output_dir``."""
     out = output_dir or new_output_dir(spark, "feed_predictions")
-    tree = stored_tree(spark, tables_dir, model_uri)
+    tree = stored_model(spark, tables_dir, model_uri)
     score_feed(read_table(spark, tables_dir, FEED), tree).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
@@ -47,7 +47,7 @@ def serve_named_run(
     if not found:
         return spark.createDataFrame([], schema)
     run_id, uri = found[0]["run_id"], found[0]["model_uri"]
-    tree = trees.load_stored_tree(runs, read_table(spark, tables_dir, NODES), uri)
+    tree = trees.load_stored_model(runs, read_table(spark, tables_dir, NODES), uri)
     feed = read_table(spark, tables_dir, FEED)
     predictions = predict(feed, tree).select("feed_id", "received_at", F.lit(run_id).alias("run_id"), "prediction")
     predictions.write.mode("errorifexists").parquet(os.path.join(out, "predictions"))
@@ -55,5 +55,6 @@ def serve_named_run(
     paths.select("feed_id", "received_at", F.posexplode("_t_path").alias("depth", "node_id")).write.mode("errorifexists").parquet(
         os.path.join(out, "decision_paths")
     )
-    trees.feature_importances(spark, tree).write.mode("errorifexists").parquet(os.path.join(out, "feature_importances"))
+    importances_of = tree if isinstance(tree, trees.Tree) else trees.load_stored_tree(runs, read_table(spark, tables_dir, NODES), uri)
+    trees.feature_importances(spark, importances_of).write.mode("errorifexists").parquet(os.path.join(out, "feature_importances"))
     return spark.read.parquet(os.path.join(out, "predictions"))

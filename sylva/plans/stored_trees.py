@@ -15,27 +15,27 @@ from pyspark.sql import functions as F
 
 from sylva.functions.routing import predict, route
 from sylva.operators import baseline, metrics, trees
-from sylva.plans.common import clean_samples_table, labelled, stored_tree, stratified_split_table
+from sylva.plans.common import clean_samples_table, labelled, stored_model, stored_tree, stratified_split_table
 from sylva.schema import KEY
 from sylva.session import work_dir
 
 
 def scored_clean_samples(spark: SparkSession, tables_dir: str, model_uri: str | None = None) -> DataFrame:
     """Clean samples scored by the stored tree, rows without a prediction removed."""
-    tree = stored_tree(spark, tables_dir, model_uri)
+    tree = stored_model(spark, tables_dir, model_uri)
     scored = predict(labelled(clean_samples_table(spark, tables_dir)), tree)
     return scored.where(F.col("prediction").isNotNull())
 
 
 def tree_predict_batch(spark: SparkSession, tables_dir: str, model_uri: str | None = None) -> DataFrame:
     """Leaf class counts, class probabilities and predicted class of every clean sample."""
-    tree = stored_tree(spark, tables_dir, model_uri)
+    tree = stored_model(spark, tables_dir, model_uri)
     return predict(clean_samples_table(spark, tables_dir), tree).select(KEY, "raw_prediction", "probability", "prediction")
 
 
 def leaf_assignment(spark: SparkSession, tables_dir: str, model_uri: str | None = None) -> DataFrame:
     """Reached leaf of every clean sample and its left-to-right leaf index."""
-    tree = stored_tree(spark, tables_dir, model_uri)
+    tree = stored_model(spark, tables_dir, model_uri)
     return predict(clean_samples_table(spark, tables_dir), tree).select(
         KEY, F.col("leaf_node").alias("node_id"), "leaf_index"
     )
@@ -43,14 +43,14 @@ def leaf_assignment(spark: SparkSession, tables_dir: str, model_uri: str | None
 
 def decision_path(spark: SparkSession, tables_dir: str, model_uri: str | None = None) -> DataFrame:
     """Every node each clean sample visits, root (depth 0) to leaf."""
-    tree = stored_tree(spark, tables_dir, model_uri)
+    tree = stored_model(spark, tables_dir, model_uri)
     routed = route(clean_samples_table(spark, tables_dir).select(KEY, *tree_inputs(tree)), tree, keep_path=True)
     return routed.select(KEY, F.posexplode("_t_path").alias("depth", "node_id")).select(
         KEY, F.col("depth").cast("int"), F.col("node_id").cast("int")
     )
 
 
-def tree_inputs(tree: trees.Tree) -> list[str]:
+def tree_inputs(tree: trees.Tree | trees.NodeTable) -> list[str]:
     """Clean-table columns a tree's features are read from."""
     from sylva.schema import FLAG_GROUPS
 
@@ -177,7 +177,7 @@ def model_vs_baseline(spark: SparkSession, tables_dir: str, model_uri: str | Non
     """Weighted F1 of the stored tree and of the prior baseline on the same test rows."""
     split = stratified_split_table(spark, tables_dir, seed)
     test = split.where(F.col("split") == "test")
-    tree = stored_tree(spark, tables_dir, model_uri)
+    tree = stored_model(spark, tables_dir, model_uri)
     tree_scored = predict(test, tree).where(F.col("prediction").isNotNull())
     shares = baseline.class_shares(split.where(F.col("split") == "train"))
     base_scored = baseline.prior_predictions(test, shares, seed)

@@ -22,14 +22,14 @@ from sylva.session import new_output_dir
 from sylva.sources.tables import FEED, NODES, RUNS, STAGE_CHANGES, read_table, table_path
 
 
-def production_tree(spark: SparkSession, tables_dir: str, model_name: str = "cover_tree_onehot") -> trees.Tree:
+def production_tree(spark: SparkSession, tables_dir: str, model_name: str = "cover_tree_onehot") -> trees.Tree | trees.NodeTable:
     """The production version's tree of ``model_name``; the newest stored tree if none."""
     runs = read_table(spark, tables_dir, RUNS)
     prod = registry.production_lookup(read_table(spark, tables_dir, STAGE_CHANGES), runs).where(
         (F.col("model_name") == model_name) & F.col("model_uri").isNotNull()
     ).select("model_uri").collect()
     uri = prod[0]["model_uri"] if prod else None
-    return trees.load_stored_tree(runs, read_table(spark, tables_dir, NODES), uri)
+    return trees.load_stored_model(runs, read_table(spark, tables_dir, NODES), uri)
 
 
 def start_feed_scoring(
