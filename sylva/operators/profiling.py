@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sylva.schema import LABEL, SOIL_FLAGS, SURVEY_COLUMNS, WILDERNESS_FLAGS, MEASUREMENTS
+from sylva.schema import LABEL, MEASUREMENTS, SOIL_FLAGS, WILDERNESS_FLAGS
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -55,5 +55,3 @@ def preview(df: DataFrame, order_by: str, n: int = 20) -> DataFrame:
     """The first ``n`` rows by ``order_by``: a top-k, planned as TakeOrderedAndProject."""
     return df.orderBy(order_by).limit(n)
 
-
-SURVEY_COLUMN_COUNT = len(SURVEY_COLUMNS)

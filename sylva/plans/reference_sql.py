@@ -10,7 +10,7 @@ recursive CTE.
 from __future__ import annotations
 
 from sylva.functions.draws import uniform_sql
-from sylva.schema import MEASUREMENT_RANGES, MEASUREMENTS, ONEHOT_FEATURES, SOIL_FLAGS, SURVEY_COLUMNS, WILDERNESS_FLAGS
+from sylva.schema import MEASUREMENT_RANGES, MEASUREMENTS, SOIL_FLAGS, SURVEY_COLUMNS, WILDERNESS_FLAGS
 
 _TAB = "' ' || chr(9)"
 

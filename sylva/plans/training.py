@@ -20,9 +20,9 @@ from sylva.functions.routing import predict
 from sylva.operators import baseline, features as feats, metrics, registry, splitting, trees, tuning
 from sylva.operators.random_splits import grow_random_tree
 from sylva.operators.training import categorical_codes, fit_tree, known_categories, training_frame
-from sylva.plans.common import clean_samples_table, labelled, stratified_split_table, three_way_split_table
+from sylva.plans.common import clean_samples_table, stratified_split_table, three_way_split_table
 from sylva.plans.stored_trees import save_tree
-from sylva.schema import CLASSES, COLLAPSED_FEATURES, KEY, ONEHOT_FEATURES, SOIL, WILDERNESS
+from sylva.schema import COLLAPSED_FEATURES, KEY, ONEHOT_FEATURES, SOIL, WILDERNESS
 from sylva.session import new_output_dir, work_dir
 
 CATEGORICAL = [WILDERNESS, SOIL]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sylva.functions.routing import predict, route
 from sylva.operators import baseline, cleaning, features, metrics, registry, splitting, trees, tuning
 from sylva.operators.trees import Node, Tree
-from sylva.schema import SOIL_FLAGS, WILDERNESS_FLAGS
+from sylva.schema import WILDERNESS_FLAGS
 
 
 def pairs_df(spark, pairs):
@@ -145,6 +145,7 @@ def test_feature_importances_sum_to_one(spark):
 
 def test_search_report_ties_and_copies(spark):
     ts = dt.datetime(2024, 1, 1)
+    # made-up trials: a tie on the best score, a logged copy and failures
     rows = [
         ("r", 0, {"a": "1"}, "f1_macro", 0.5, "ok", ts),
         ("r", 1, {"a": "2"}, "f1_macro", 0.7, "ok", ts),
@@ -163,6 +164,7 @@ def test_search_report_ties_and_copies(spark):
 
 def test_promotion_archives_the_old_production(spark):
     ts = dt.datetime(2024, 1, 1)
+    # a made-up stage log: version 1 in production (logged in upper case), version 2 new
     log = spark.createDataFrame(
         [(1, "m", 1, "a", "None", ts, "u"), (2, "m", 1, "a", "PRODUCTION", ts, "u"), (3, "m", 2, "b", "None", ts, "u")],
         registry.STAGE_CHANGE_SCHEMA,
