@@ -1,127 +1,107 @@
 """Classification metrics over (label, prediction) pairs.
 
-Every count-based metric comes from one grouped count of (label, prediction)
-pairs, which Spark combines on the map side, so the data is aggregated once
-into at most classes x classes rows whatever its size. Classes are a declared
-list: a class that never occurs still gets its row, with zeros, and a zero
-denominator gives 0 instead of an error.
+Every count-based metric comes from one global aggregation over the scored
+rows: for each declared class c, the rows labelled c, predicted c and both,
+and for each (label, prediction) pair of declared classes its row count. Spark
+combines these sums on the map side, so only one small row per partition is
+shuffled whatever the data size; per-class tables, the confusion matrix and
+the summary figures are expressions over that single row. Classes are a
+declared list: a class that never occurs still gets its row, with zeros, and
+a zero denominator gives 0 instead of an error.
 """
 
 from __future__ import annotations
 
-import itertools
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sylva.schema import CLASSES
 
 
-def _ratio(num: Column, den: Column) -> Column:
-    return F.when(den == 0, F.lit(0.0)).otherwise(num.cast("double") / den)
-
+def _k(c: float) -> str:
+    return str(int(c)) if float(c).is_integer() else str(c).replace(".", "_").replace("-", "m")
 
-def class_grid(spark: SparkSession, classes: list[float] = CLASSES) -> DataFrame:
-    pairs = list(itertools.product(classes, classes))
-    return spark.createDataFrame(pairs, "label double, prediction double")
 
+def class_counts(scored: DataFrame, label: str = "label", prediction: str = "prediction", classes: list[float] = CLASSES) -> DataFrame:
+    """One row: n_rows, n_correct, and per class and class pair the counts behind every metric."""
+    y, p = f"CAST(`{label}` AS DOUBLE)", f"CAST(`{prediction}` AS DOUBLE)"
+    # Written as SQL text: one parse per aggregate instead of many small calls.
+    aggs = ["count(1) AS n_rows", f"count_if({y} = {p}) AS n_correct"]
+    for c in classes:
+        aggs += [f"count_if({y} = {float(c)}) AS n_{_k(c)}", f"count_if({p} = {float(c)}) AS q_{_k(c)}"]
+        aggs += [f"count_if({y} = {float(c)} AND {p} = {float(d)}) AS m_{_k(c)}_{_k(d)}" for d in classes]
+    return scored.agg(*[F.expr(a) for a in aggs])
 
-def confusion_counts(scored: DataFrame, label: str = "label", prediction: str = "prediction", classes: list[float] = CLASSES) -> DataFrame:
-    """Rows for every (label, prediction) pair of declared classes, zeros included.
 
-    Pairs outside the declared classes are kept too, so no scored row is lost.
-    """
-    spark = scored.sparkSession
-    counts = scored.groupBy(
-        F.col(label).cast("double").alias("label"), F.col(prediction).cast("double").alias("prediction")
-    ).agg(F.count(F.lit(1)).alias("n_rows"))
-    zeros = class_grid(spark, classes).withColumn("n_rows", F.lit(0).cast("bigint"))
-    return counts.unionByName(zeros).groupBy("label", "prediction").agg(F.sum("n_rows").cast("bigint").alias("n_rows"))
+def _class_struct(c: float) -> Column:
+    n, q, tp = f"n_{_k(c)}", f"q_{_k(c)}", f"m_{_k(c)}_{_k(c)}"
 
+    def ratio(num: str, den: str) -> str:
+        return f"CASE WHEN {den} = 0 THEN 0.0D ELSE CAST({num} AS DOUBLE) / ({den}) END"
 
-def confusion_pivot(confusion: DataFrame, classes: list[float] = CLASSES) -> DataFrame:
-    """One row per true class and one count column per predicted class, ordered by label."""
-    names = [str(int(c)) for c in classes]
-    wide = (
-        confusion.where(F.col("label").isin(classes))
-        .withColumn("_p", F.col("prediction").cast("int").cast("string"))
-        .groupBy("label")
-        .pivot("_p", names)
-        .agg(F.sum("n_rows"))
+    return F.expr(
+        f"named_struct('label', {float(c)}D, 'n_true', {n}, 'n_predicted', {q}, 'true_positives', {tp}, "
+        f"'precision', {ratio(tp, q)}, 'recall', {ratio(tp, n)}, 'f1', {ratio(f'2 * {tp}', f'{n} + {q}')})"
     )
-    return wide.select("label", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names]).orderBy("label")
 
 
-def per_class(confusion: DataFrame, classes: list[float] = CLASSES) -> DataFrame:
+def per_class(scored: DataFrame, label: str = "label", prediction: str = "prediction", classes: list[float] = CLASSES) -> DataFrame:
     """n_true, n_predicted, true_positives, precision, recall and f1 of every declared class."""
-    roles = confusion.select(
-        F.explode(
-            F.array(
-                F.struct(
-                    F.col("label").alias("cls"),
-                    F.col("n_rows").alias("n"),
-                    F.lit(0).cast("bigint").alias("q"),
-                    F.when(F.col("label") == F.col("prediction"), F.col("n_rows")).otherwise(0).cast("bigint").alias("tp"),
-                ),
-                F.struct(
-                    F.col("prediction").alias("cls"),
-                    F.lit(0).cast("bigint").alias("n"),
-                    F.col("n_rows").alias("q"),
-                    F.lit(0).cast("bigint").alias("tp"),
-                ),
-            )
-        ).alias("r")
-    ).select("r.*")
-    sums = roles.where(F.col("cls").isin(classes)).groupBy("cls").agg(
-        F.sum("n").alias("n_true"), F.sum("q").alias("n_predicted"), F.sum("tp").alias("true_positives")
-    )
-    return sums.select(
-        F.col("cls").alias("label"),
-        F.col("n_true").cast("bigint"),
-        F.col("n_predicted").cast("bigint"),
-        F.col("true_positives").cast("bigint"),
-        _ratio(F.col("true_positives"), F.col("n_predicted")).alias("precision"),
-        _ratio(F.col("true_positives"), F.col("n_true")).alias("recall"),
-        _ratio(2 * F.col("true_positives"), F.col("n_true") + F.col("n_predicted")).alias("f1"),
-    )
+    counts = class_counts(scored, label, prediction, classes)
+    return counts.select(F.inline(F.array(*[_class_struct(c) for c in classes])))
+
 
+def confusion_counts(scored: DataFrame, label: str = "label", prediction: str = "prediction", classes: list[float] = CLASSES) -> DataFrame:
+    """Rows for every (label, prediction) pair of declared classes, zeros included."""
+    counts = class_counts(scored, label, prediction, classes)
+    cells = [
+        F.struct(F.lit(float(c)).alias("label"), F.lit(float(d)).alias("prediction"), F.col(f"m_{_k(c)}_{_k(d)}").alias("n_rows"))
+        for c in classes
+        for d in classes
+    ]
+    return counts.select(F.inline(F.array(*cells)))
+
+
+def confusion_pivot(scored: DataFrame, label: str = "label", prediction: str = "prediction", classes: list[float] = CLASSES) -> DataFrame:
+    """One row per true class and one count column per predicted class, ordered by label."""
+    counts = class_counts(scored, label, prediction, classes)
+    rows = [
+        F.struct(F.lit(float(c)).alias("label"), *[F.col(f"m_{_k(c)}_{_k(d)}").alias(_k(d)) for d in classes])
+        for c in classes
+    ]
+    return counts.select(F.inline(F.array(*rows))).orderBy("label")
 
-def summary(confusion: DataFrame, classes: list[float] = CLASSES) -> DataFrame:
-    """One row of overall metrics from a confusion table.
 
-    n_rows, n_correct, accuracy, hamming_loss, f1_weighted (support-weighted),
-    f1_macro, avg_precision and avg_recall (plain means over declared classes).
-    Everything is an aggregate of the per-class table (one row per declared
-    class), so the data behind the confusion table is aggregated only once.
-    Labels are assumed to lie in the declared classes, as they do for clean samples.
-    """
+def summary(scored: DataFrame, label: str = "label", prediction: str = "prediction", classes: list[float] = CLASSES) -> DataFrame:
+    """One row: n_rows, n_correct, accuracy, hamming_loss, f1_weighted (support-weighted),
+    f1_macro, avg_precision and avg_recall (plain means over the declared classes)."""
     k = float(len(classes))
-    means = per_class(confusion, classes).agg(
-        F.sum("n_true").cast("bigint").alias("n_rows"),
-        F.sum("true_positives").cast("bigint").alias("n_correct"),
-        F.sum(F.col("n_true") * F.col("f1")).alias("_wf1"),
-        (F.sum("f1") / k).alias("f1_macro"),
-        (F.sum("precision") / k).alias("avg_precision"),
-        (F.sum("recall") / k).alias("avg_recall"),
-    )
+    counts = class_counts(scored, label, prediction, classes)
+    per = counts.select("n_rows", "n_correct", F.array(*[_class_struct(c) for c in classes]).alias("_c"))
+    support = F.aggregate("_c", F.lit(0).cast("bigint"), lambda acc, x: acc + x["n_true"])
+    weighted = F.aggregate("_c", F.lit(0.0), lambda acc, x: acc + x["n_true"] * x["f1"])
+
+    def mean_of(field: str) -> Column:
+        return F.aggregate("_c", F.lit(0.0), lambda acc, x: acc + x[field]) / k
+
     accuracy = F.when(F.col("n_rows") > 0, F.col("n_correct") / F.col("n_rows"))
-    return means.select(
-        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
-        F.coalesce("n_correct", F.lit(0)).cast("bigint").alias("n_correct"),
+    return per.select(
+        F.col("n_rows").cast("bigint"),
+        F.col("n_correct").cast("bigint"),
         accuracy.alias("accuracy"),
         (F.lit(1.0) - accuracy).alias("hamming_loss"),
-        F.when(F.col("n_rows") > 0, F.col("_wf1") / F.col("n_rows")).alias("f1_weighted"),
-        F.coalesce(F.col("f1_macro"), F.lit(0.0)).alias("f1_macro"),
-        F.coalesce(F.col("avg_precision"), F.lit(0.0)).alias("avg_precision"),
-        F.coalesce(F.col("avg_recall"), F.lit(0.0)).alias("avg_recall"),
+        F.when(support > 0, weighted / support).alias("f1_weighted"),
+        mean_of("f1").alias("f1_macro"),
+        mean_of("precision").alias("avg_precision"),
+        mean_of("recall").alias("avg_recall"),
     )
 
 
-def true_positive_rate(confusion: DataFrame, label: float, classes: list[float] = CLASSES) -> DataFrame:
+def true_positive_rate(scored: DataFrame, label_value: float, label: str = "label", prediction: str = "prediction", classes: list[float] = CLASSES) -> DataFrame:
     """Recall of one chosen class; the class must be one of the declared classes."""
-    if label is None or float(label) not in classes:
-        raise ValueError(f"label must be one of {classes}, got {label!r}")
-    pc = per_class(confusion, classes).where(F.col("label") == float(label))
+    if label_value is None or float(label_value) not in classes:
+        raise ValueError(f"label must be one of {classes}, got {label_value!r}")
+    pc = per_class(scored, label, prediction, classes).where(F.col("label") == float(label_value))
     return pc.select("label", "n_true", "true_positives", F.col("recall").alias("tpr"))
 
 
@@ -134,5 +114,4 @@ def log_loss(scored: DataFrame, label: str = "label", probability: str = "probab
 
 def evaluate(scored: DataFrame, label: str = "label", prediction: str = "prediction", classes: list[float] = CLASSES) -> dict:
     """Overall metrics as a Python dict (one small row reaches the driver)."""
-    row = summary(confusion_counts(scored, label, prediction, classes), classes).collect()[0]
-    return row.asDict()
+    return summary(scored, label, prediction, classes).collect()[0].asDict()

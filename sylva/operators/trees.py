@@ -183,35 +183,43 @@ def latest_model_uri(runs: DataFrame) -> str | None:
     return row[0]["model_uri"] if row else None
 
 
-def load_stored_tree(runs: DataFrame, nodes: DataFrame, model_uri: str | None = None) -> Tree:
+def _run_of(runs: DataFrame, model_uri: str | None) -> tuple[str, list[str]]:
+    """The model_uri (default: the newest run's) and the feature order its run recorded."""
+    stored = runs.where(F.col("model_uri").isNotNull())
+    if model_uri is None:
+        row = stored.orderBy(F.col("started_at").desc(), F.col("run_id").desc()).select("model_uri", "feature_names").limit(1).collect()
+        if not row:
+            raise ValueError("no run has a stored tree")
+    else:
+        row = stored.where((F.col("model_uri") == model_uri) & F.col("feature_names").isNotNull()).select("model_uri", "feature_names").limit(1).collect()
+        if not row:
+            raise ValueError(f"no run records the features of {model_uri}")
+    if row[0]["feature_names"] is None:
+        raise ValueError(f"no run records the features of {row[0]['model_uri']}")
+    return row[0]["model_uri"], list(row[0]["feature_names"])
+
+
+def load_stored_model(runs: DataFrame, nodes: DataFrame, model_uri: str | None = None) -> Tree | NodeTable:
     """The stored tree ``model_uri`` (default: the newest run's) with its run's feature order.
 
-    Raises for trees above :data:`MAX_NODES`; use :func:`load_stored_model` to
-    get such trees as a :class:`NodeTable` instead.
+    Trees within :data:`MAX_NODES` come to the driver as a :class:`Tree` (one
+    bounded collect); larger ones stay a :class:`NodeTable`. Rows that agree on
+    (model_uri, id) are copies of one node.
     """
-    uri = model_uri or latest_model_uri(runs)
-    if uri is None:
-        raise ValueError("no run has a stored tree")
-    names = runs.where(F.col("model_uri") == uri).where(F.col("feature_names").isNotNull()).select("feature_names").limit(1).collect()
-    if not names:
-        raise ValueError(f"no run records the features of {uri}")
-    # Rows that agree on (model_uri, id) are copies of one node.
-    one_tree = nodes.where(F.col("model_uri") == uri).dropDuplicates(["model_uri", "id"])
-    return tree_from_nodes(one_tree, names[0]["feature_names"], uri)
+    uri, names = _run_of(runs, model_uri)
+    one_tree = nodes.where(F.col("model_uri") == uri).dropDuplicates(["model_uri", "id"]).select(*[f.name for f in NODE_SCHEMA.fields])
+    rows = one_tree.limit(MAX_NODES + 1).collect()
+    if len(rows) > MAX_NODES:
+        return NodeTable(one_tree, names, uri)
+    return Tree({int(r["id"]): _node_from_row(r) for r in rows}, names, uri)
 
 
-def load_stored_model(runs: DataFrame, nodes: DataFrame, model_uri: str | None = None) -> Tree | NodeTable:
-    """The stored tree on the driver when within :data:`MAX_NODES`, else as a node table."""
-    uri = model_uri or latest_model_uri(runs)
-    if uri is None:
-        raise ValueError("no run has a stored tree")
-    one_tree = nodes.where(F.col("model_uri") == uri).dropDuplicates(["model_uri", "id"])
-    if one_tree.count() <= MAX_NODES:
-        return load_stored_tree(runs, nodes, uri)
-    names = runs.where(F.col("model_uri") == uri).where(F.col("feature_names").isNotNull()).select("feature_names").limit(1).collect()
-    if not names:
-        raise ValueError(f"no run records the features of {uri}")
-    return NodeTable(one_tree.select(*[f.name for f in NODE_SCHEMA.fields]), list(names[0]["feature_names"]), uri)
+def load_stored_tree(runs: DataFrame, nodes: DataFrame, model_uri: str | None = None) -> Tree:
+    """The stored tree on the driver; raises for trees above :data:`MAX_NODES`."""
+    model = load_stored_model(runs, nodes, model_uri)
+    if isinstance(model, NodeTable):
+        raise ValueError(f"tree {model.model_uri} has more than {MAX_NODES} nodes; score it as a node table")
+    return model
 
 
 def node_rows(tree: Tree) -> list[tuple]:

@@ -131,16 +131,16 @@ def confusion_counts(spark: SparkSession, tables_dir: str, model_uri: str | None
 
 def confusion_pivot(spark: SparkSession, tables_dir: str, model_uri: str | None = None) -> DataFrame:
     """Confusion matrix: one row per true class, one count column per predicted class."""
-    return metrics.confusion_pivot(confusion_counts(spark, tables_dir, model_uri))
+    return metrics.confusion_pivot(scored_clean_samples(spark, tables_dir, model_uri))
 
 
 def class_precision_recall(spark: SparkSession, tables_dir: str, model_uri: str | None = None) -> DataFrame:
     """Precision, recall, F1 and support of each class."""
-    return metrics.per_class(confusion_counts(spark, tables_dir, model_uri))
+    return metrics.per_class(scored_clean_samples(spark, tables_dir, model_uri))
 
 
 def _summary(spark, tables_dir, model_uri):
-    return metrics.summary(confusion_counts(spark, tables_dir, model_uri))
+    return metrics.summary(scored_clean_samples(spark, tables_dir, model_uri))
 
 
 def macro_precision_recall(spark: SparkSession, tables_dir: str, model_uri: str | None = None) -> DataFrame:
@@ -165,7 +165,7 @@ def accuracy_hamming(spark: SparkSession, tables_dir: str, model_uri: str | None
 
 def tpr_by_label(spark: SparkSession, tables_dir: str, label: float = 1.0, model_uri: str | None = None) -> DataFrame:
     """True positive rate (recall) of one chosen class."""
-    return metrics.true_positive_rate(confusion_counts(spark, tables_dir, model_uri), label)
+    return metrics.true_positive_rate(scored_clean_samples(spark, tables_dir, model_uri), label)
 
 
 def log_loss(spark: SparkSession, tables_dir: str, model_uri: str | None = None) -> DataFrame:
@@ -183,6 +183,6 @@ def model_vs_baseline(spark: SparkSession, tables_dir: str, model_uri: str | Non
     base_scored = baseline.prior_predictions(test, shares, seed)
     rows = []
     for name, scored in (("tree", tree_scored), ("baseline", base_scored)):
-        s = metrics.summary(metrics.confusion_counts(scored))
+        s = metrics.summary(scored)
         rows.append(s.select(F.lit(name).alias("model"), "n_rows", "f1_weighted"))
     return rows[0].unionByName(rows[1])

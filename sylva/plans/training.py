@@ -107,9 +107,8 @@ def holdout_tree_evaluation(spark: SparkSession, tables_dir: str, seed: int = 42
     scored = predict(test, tree).select(KEY, "label", "prediction", "probability")
     scored.write.mode("errorifexists").parquet(os.path.join(out, "scored_test"))
     scored = spark.read.parquet(os.path.join(out, "scored_test"))
-    confusion = metrics.confusion_counts(scored)
-    metrics.confusion_pivot(confusion).write.mode("errorifexists").parquet(os.path.join(out, "confusion"))
-    metrics.per_class(confusion).write.mode("errorifexists").parquet(os.path.join(out, "per_class"))
+    metrics.confusion_pivot(scored).write.mode("errorifexists").parquet(os.path.join(out, "confusion"))
+    metrics.per_class(scored).write.mode("errorifexists").parquet(os.path.join(out, "per_class"))
     guessed = baseline.prior_predictions(test, baseline.class_shares(train), seed)
     n_test = test.count()
     tree_f1 = metrics.evaluate(scored)["f1_weighted"]

@@ -18,12 +18,12 @@ def pairs_df(spark, pairs):
 
 def test_metrics_small_example(spark):
     scored = pairs_df(spark, [(1, 1), (1, 1), (1, 2), (3, 2)])
-    m = metrics.summary(metrics.confusion_counts(scored, classes=[1.0, 2.0, 3.0]), classes=[1.0, 2.0, 3.0]).collect()[0]
+    m = metrics.summary(scored, classes=[1.0, 2.0, 3.0]).collect()[0]
     assert m["n_rows"] == 4
     assert m["accuracy"] == pytest.approx(0.5)
     assert m["f1_weighted"] == pytest.approx(0.4)
     assert m["f1_macro"] == pytest.approx(0.266667, abs=1e-6)
-    seven = metrics.summary(metrics.confusion_counts(scored)).collect()[0]
+    seven = metrics.summary(scored).collect()[0]
     assert seven["f1_macro"] == pytest.approx(0.8 / 7)
 
 
@@ -32,21 +32,21 @@ def test_confusion_keeps_every_row_and_pair(spark):
     conf = metrics.confusion_counts(scored)
     assert conf.count() == 49
     assert conf.agg(F.sum("n_rows")).collect()[0][0] == 3
-    pivot = metrics.confusion_pivot(conf).collect()
+    pivot = metrics.confusion_pivot(scored).collect()
     assert [r["label"] for r in pivot] == [1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0]
     assert pivot[6]["2"] == 1 and pivot[6]["7"] == 1
 
 
 def test_zero_denominators_give_zero(spark):
-    pc = {r["label"]: r for r in metrics.per_class(metrics.confusion_counts(pairs_df(spark, [(1, 2)]))).collect()}
+    pc = {r["label"]: r for r in metrics.per_class(pairs_df(spark, [(1, 2)])).collect()}
     assert pc[1.0]["precision"] == 0.0 and pc[2.0]["recall"] == 0.0 and pc[5.0]["f1"] == 0.0
 
 
 def test_tpr_requires_a_declared_class(spark):
-    conf = metrics.confusion_counts(pairs_df(spark, [(1, 1)]))
+    scored = pairs_df(spark, [(1, 1)])
     with pytest.raises(ValueError):
-        metrics.true_positive_rate(conf, 0.0)
-    assert metrics.true_positive_rate(conf, 1.0).collect()[0]["tpr"] == 1.0
+        metrics.true_positive_rate(scored, 0.0)
+    assert metrics.true_positive_rate(scored, 1.0).collect()[0]["tpr"] == 1.0
 
 
 def test_first_one_decoding(spark):
