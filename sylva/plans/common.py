@@ -35,6 +35,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def clean_samples_path(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of the written clean samples for the current sample table (written on first use)."""
+    src = table_path(tables_dir, SAMPLES)
+    version = os.path.join(work_dir(spark), "clean_samples", _fingerprint(spark, src))
+    done = _finished_subfolder(spark, version)
+    if done is None:
+        done = os.path.join(version, uuid.uuid4().hex)
+        cleaning.clean_samples(read_table(spark, tables_dir, SAMPLES)).write.mode("errorifexists").parquet(done)
+    return done
+
+
 def clean_samples_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean samples, written once per version of the sample table and read back.
 
@@ -43,13 +54,7 @@ def clean_samples_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     (and re-shuffled) by each consumer; the folder name follows the input
     files, so a changed input gets a new table.
     """
-    src = table_path(tables_dir, SAMPLES)
-    version = os.path.join(work_dir(spark), "clean_samples", _fingerprint(spark, src))
-    done = _finished_subfolder(spark, version)
-    if done is None:
-        done = os.path.join(version, uuid.uuid4().hex)
-        cleaning.clean_samples(read_table(spark, tables_dir, SAMPLES)).write.mode("errorifexists").parquet(done)
-    return spark.read.parquet(done)
+    return spark.read.parquet(clean_samples_path(spark, tables_dir))
 
 
 def _finished_subfolder(spark: SparkSession, folder: str) -> str | None:
@@ -70,14 +75,30 @@ def labelled(df: DataFrame) -> DataFrame:
     return df.withColumn("label", F.col(LABEL).cast("double"))
 
 
+def _written_split(spark: SparkSession, tables_dir: str, kind: str, seed: int, make) -> DataFrame:
+    """A split of the clean samples, written once per clean-table version and seed.
+
+    Training jobs read a split many times (every fit, the validation and test
+    scoring); reading a written table avoids re-ranking the clean samples each time.
+    """
+    clean_path = clean_samples_path(spark, tables_dir)
+    key = hashlib.sha1(f"{clean_path}|{kind}|{seed}".encode()).hexdigest()[:20]
+    version = os.path.join(work_dir(spark), f"{kind}_split", key)
+    done = _finished_subfolder(spark, version)
+    if done is None:
+        done = os.path.join(version, uuid.uuid4().hex)
+        labelled(make(spark.read.parquet(clean_path), seed=seed)).write.mode("errorifexists").parquet(done)
+    return spark.read.parquet(done)
+
+
 def stratified_split_table(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """Clean samples with their 90/10 stratified ``split``."""
-    return labelled(splitting.stratified_holdout(clean_samples_table(spark, tables_dir), seed=seed))
+    """Clean samples with their 90/10 stratified ``split`` and a ``label`` column."""
+    return _written_split(spark, tables_dir, "stratified", seed, splitting.stratified_holdout)
 
 
 def three_way_split_table(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """Clean samples with their 80/16/4 stratified ``split``."""
-    return labelled(splitting.three_way(clean_samples_table(spark, tables_dir), seed=seed))
+    """Clean samples with their 80/16/4 stratified ``split`` and a ``label`` column."""
+    return _written_split(spark, tables_dir, "three_way", seed, splitting.three_way)
 
 
 def stored_tree(spark: SparkSession, tables_dir: str, model_uri: str | None = None) -> Tree:

@@ -104,15 +104,14 @@ def holdout_tree_evaluation(spark: SparkSession, tables_dir: str, seed: int = 42
     split.select(KEY, "label", "split").write.mode("errorifexists").parquet(os.path.join(out, "split"))
     train, test = _part(split, "train"), _part(split, "test")
     tree = fit_tree(train, ONEHOT_FEATURES, max_depth=max_depth, max_bins=32, impurity="gini", seed=seed)
-    scored = predict(test, tree).select(KEY, "label", "prediction", "probability")
-    scored.write.mode("errorifexists").parquet(os.path.join(out, "scored_test"))
+    predict(test, tree).select(KEY, "label", "prediction", "probability").write.mode("errorifexists").parquet(os.path.join(out, "scored_test"))
     scored = spark.read.parquet(os.path.join(out, "scored_test"))
     metrics.confusion_pivot(scored).write.mode("errorifexists").parquet(os.path.join(out, "confusion"))
     metrics.per_class(scored).write.mode("errorifexists").parquet(os.path.join(out, "per_class"))
     guessed = baseline.prior_predictions(test, baseline.class_shares(train), seed)
-    n_test = test.count()
-    tree_f1 = metrics.evaluate(scored)["f1_weighted"]
-    base_f1 = metrics.evaluate(guessed)["f1_weighted"]
+    tree_m = metrics.evaluate(scored)
+    base_m = metrics.evaluate(guessed)
+    n_test, tree_f1, base_f1 = tree_m["n_rows"], tree_m["f1_weighted"], base_m["f1_weighted"]
     return spark.createDataFrame([("tree", n_test, tree_f1), ("baseline", n_test, base_f1)], "model string, n_test bigint, f1_weighted double")
 
 
