@@ -67,12 +67,24 @@ def search_report(trials: DataFrame) -> DataFrame:
     )
 
 
-def search_progress(trials: DataFrame) -> DataFrame:
-    """Best ok score so far along trial_id within each search run."""
-    t = distinct_trials(trials)
-    w = Window.partitionBy("run_id").orderBy("trial_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    score = F.when(_ok(), F.col("score"))
-    return t.select("run_id", "trial_id", score.alias("score"), F.max(score).over(w).alias("best_so_far"))
+def search_progress(trials: DataFrame, block: int = 4096) -> DataFrame:
+    """Best ok score so far along trial_id within each search run.
+
+    Trials are cut into blocks of ``block`` consecutive trial ids. The best
+    score of every earlier block comes from a small per-block table (one row
+    per run and block); the running maximum inside a block is a window over
+    at most ``block`` rows. No run, however long, is sorted in one task.
+    """
+    t = distinct_trials(trials).select(
+        "run_id", "trial_id", F.when(_ok(), F.col("score")).alias("score"), F.floor(F.col("trial_id") / block).alias("_blk")
+    )
+    per_block = t.groupBy("run_id", "_blk").agg(F.max("score").alias("_blk_best"))
+    earlier = Window.partitionBy("run_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_block.select("run_id", "_blk", F.max("_blk_best").over(earlier).alias("_before"))
+    within = Window.partitionBy("run_id", "_blk").orderBy("trial_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return t.join(before, ["run_id", "_blk"]).select(
+        "run_id", "trial_id", "score", F.greatest(F.col("_before"), F.max("score").over(within)).alias("best_so_far")
+    )
 
 
 def _number(text: Column) -> Column:

@@ -19,7 +19,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,10 +117,12 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def file_summary(lines: DataFrame) -> DataFrame:
     """Per delivered file: lines read, skipped, good, rejected and repeated, and the last line number."""
     classified = classify_lines(lines)
-    first_delivery = F.min("line_id").over(Window.partitionBy("source_file", "line_no", "line"))
-    good = classified.where(F.col("_kind") == "good").select(
-        "source_file", (F.col("line_id") != first_delivery).alias("_repeat")
+    # Each group of equal good deliveries keeps one line; the rest are repeats.
+    # Counting groups combines on the map side, however often a line was re-sent.
+    deliveries = classified.where(F.col("_kind") == "good").groupBy("source_file", "line_no", "line").agg(
+        F.count(F.lit(1)).alias("_copies")
     )
+    repeats = deliveries.groupBy("source_file").agg(F.sum(F.col("_copies") - 1).alias("n_repeated"))
     counts = classified.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum((F.col("_kind") == "skip").cast("long")).alias("n_skipped"),
@@ -128,7 +130,6 @@ def file_summary(lines: DataFrame) -> DataFrame:
         F.sum((F.col("_kind") == "reject").cast("long")).alias("n_rejected"),
         F.max("line_no").alias("max_line_no"),
     )
-    repeats = good.groupBy("source_file").agg(F.sum(F.col("_repeat").cast("long")).alias("n_repeated"))
     return counts.join(repeats, "source_file", "left").select(
         "source_file",
         F.col("n_lines").cast("bigint"),

@@ -160,6 +160,9 @@ def test_search_report_ties_and_copies(spark):
     assert rep["s"]["best_trial_id"] is None and rep["s"]["n_failed"] == 1
     prog = {r["trial_id"]: r["best_so_far"] for r in registry.search_progress(df).where("run_id = 'r'").collect()}
     assert prog == {0: 0.5, 1: 0.7, 2: 0.7, 3: 0.7}
+    # blocks of two trials cross block boundaries and must give the same answer
+    small_blocks = sorted(map(tuple, registry.search_progress(df, block=2).collect()))
+    assert small_blocks == sorted(map(tuple, registry.search_progress(df).collect()))
 
 
 def test_promotion_archives_the_old_production(spark):
