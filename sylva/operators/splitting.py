@@ -6,10 +6,10 @@ run order.
 
 Exact per-class sizes need each row's rank in its class by draw. A window over
 a whole class would put a class -- possibly a third of the table -- into one
-task. Instead rows are bucketed by the leading bits of their draw, the
-per-(class, bucket) counts (a small table) give each bucket's offset within its
-class, and only the rows of buckets that straddle a cut point are ranked with a
-window. All other rows learn their side from the broadcast bucket table.
+task. Instead rows are bucketed by the leading bits of their draw; the
+per-(class, bucket) counts locate, for each class and cut point, the one
+bucket holding the cut, and only the rows of those buckets are ranked with a
+window. All other rows learn their side from their bucket number.
 """
 
 from __future__ import annotations
@@ -20,12 +20,10 @@ from pyspark.sql import functions as F
 from sylva.functions.draws import uniform
 from sylva.schema import KEY, LABEL
 
-DEFAULT_BUCKETS = 16384
+DEFAULT_BUCKETS = 1 << 20
 
-
-def _segment_of(rank: Column, quotas: list[Column]) -> Column:
-    """Index of the segment holding 1-based ``rank``: the number of quotas below it."""
-    return sum((F.when(q < rank, 1).otherwise(0) for q in quotas), F.lit(0))
+# Stratified cuts need one row per (stratum, cut point) on the driver.
+MAX_CUT_ROWS = 100_000
 
 
 def ranked_cut(
@@ -43,51 +41,75 @@ def ranked_cut(
     """Cut each stratum, ordered by a seeded draw, at exact sizes.
 
     ``cuts`` are fractions ``(num, den)``; with ``n`` rows in a stratum the
-    first ``floor(num * n / den)`` rows by ``(draw, key)`` fall before cut j.
-    Row r (1-based) goes to ``names[j]`` where j counts the cuts it lies past.
-    The bucket table has at most ``strata x buckets`` rows, which bounds the
-    broadcast.
+    first ``floor(num * n / den)`` rows by ``(draw, key)`` fall before cut j,
+    and row r (1-based) goes to ``names[j]`` where j counts the cuts it lies
+    past. Rows are bucketed by the leading bits of their draw. Counting rows
+    per (stratum, bucket) is one map-side-combined aggregation; a running sum
+    over that count table finds, per stratum and cut, the bucket holding the
+    cut and the rows before it. That cut table (strata x cuts rows) becomes
+    literal expressions, so every row learns its side from its bucket alone,
+    and only the rows of the few buckets that hold a cut -- about n / buckets
+    each -- are ranked with a window.
     """
     strata = strata or []
     if len(names) != len(cuts) + 1:
         raise ValueError("need one name more than cuts")
-    x = df.withColumn("_u", uniform(seed, purpose, key)).withColumn(
-        "_b", F.floor(F.col("_u") * buckets).cast("int")
-    )
+    x = df.withColumn("_u", uniform(seed, purpose, key)).withColumn("_b", F.floor(F.col("_u") * buckets).cast("long"))
     counts = x.groupBy(*strata, "_b").agg(F.count(F.lit(1)).alias("_cnt"))
     by_stratum = Window.partitionBy(*strata) if strata else Window.partitionBy()
-    ordered = by_stratum.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = by_stratum.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     table = counts.select(
-        *strata,
-        "_b",
-        "_cnt",
-        (F.sum("_cnt").over(ordered) - F.col("_cnt")).alias("_before"),
-        F.sum("_cnt").over(by_stratum).alias("_n"),
+        *strata, "_b", "_cnt", (F.sum("_cnt").over(running) - F.col("_cnt")).alias("_before"), F.sum("_cnt").over(by_stratum).alias("_n")
     )
-    quotas = [F.floor(F.col("_n") * num / den) for num, den in cuts]
-    table = table.select(
-        *strata,
-        "_b",
-        "_before",
-        _segment_of(F.col("_before") + 1, quotas).alias("_seg_first"),
-        _segment_of(F.col("_before") + F.col("_cnt"), quotas).alias("_seg_last"),
-        *[q.alias(f"_q{j}") for j, q in enumerate(quotas)],
-    )
-    joined = x.join(F.broadcast(table), [*strata, "_b"])
-    name_of = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("_seg") + 1)
+    holders = []
+    for j, (num, den) in enumerate(cuts):
+        q = F.floor(F.col("_n") * num / den)
+        holders.append(
+            table.where((F.col("_before") < q) & (q <= F.col("_before") + F.col("_cnt"))).select(
+                *strata, F.lit(j).alias("_j"), F.col("_b").alias("_c"), "_before", q.cast("long").alias("_q")
+            )
+        )
+    cut_rows = holders[0]
+    for h in holders[1:]:
+        cut_rows = cut_rows.unionByName(h)
+    rows = cut_rows.limit(MAX_CUT_ROWS + 1).collect()
+    if len(rows) > MAX_CUT_ROWS:
+        raise ValueError("too many strata for an exact stratified cut; stratify by a low-cardinality column")
+
+    def per_stratum(field: str, j: int, default) -> Column:
+        """Value of ``field`` of cut j for the row's stratum (``default`` where the cut holds no row)."""
+        expr = F.lit(default)
+        for r in rows:
+            if r["_j"] != j:
+                continue
+            match = F.lit(True)
+            for s in strata:
+                match = match & F.col(s).eqNullSafe(F.lit(r[s]))
+            expr = F.when(match, F.lit(r[field])).otherwise(expr)
+        return expr
+
+    # A cut with quota 0 holds no row: every row lies past it (bucket -1).
+    holder = [per_stratum("_c", j, -1) for j in range(len(cuts))]
+    before = [per_stratum("_before", j, 0) for j in range(len(cuts))]
+    quota = [per_stratum("_q", j, 0) for j in range(len(cuts))]
+    at_cut = F.lit(False)
+    for c in holder:
+        at_cut = at_cut | (F.col("_b") == c)
+
+    def segment(rank: Column | None) -> Column:
+        total = F.lit(0)
+        for j in range(len(cuts)):
+            past = F.col("_b") > holder[j]
+            if rank is not None:
+                past = past | ((F.col("_b") == holder[j]) & (before[j] + rank > quota[j]))
+            total = total + F.when(past, 1).otherwise(0)
+        return total
 
-    uniform_side = joined.where(F.col("_seg_first") == F.col("_seg_last")).withColumn("_seg", F.col("_seg_first"))
-    boundary = joined.where(F.col("_seg_first") != F.col("_seg_last"))
+    name_of = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("_seg") + 1)
+    whole = x.where(~at_cut).withColumn("_seg", segment(None))
     in_bucket = Window.partitionBy(*strata, "_b").orderBy("_u", key)
-    boundary = boundary.withColumn(
-        "_seg", _segment_of(F.col("_before") + F.row_number().over(in_bucket), [F.col(f"_q{j}") for j in range(len(cuts))])
-    )
-    helper = ["_u", "_b", "_before", "_seg_first", "_seg_last", "_seg"] + [f"_q{j}" for j in range(len(cuts))]
-    return (
-        uniform_side.unionByName(boundary)
-        .withColumn(out, name_of)
-        .drop(*helper)
-    )
+    ranked = x.where(at_cut).withColumn("_seg", segment(F.row_number().over(in_bucket)))
+    return whole.unionByName(ranked).withColumn(out, name_of).drop("_u", "_b", "_seg")
 
 
 def stratified_holdout(clean: DataFrame, seed: int = 42, label: str = LABEL, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
