@@ -68,14 +68,6 @@ def feature_vectors(clean: DataFrame) -> DataFrame:
     return clean.select(KEY, feature_array(clean).alias("features"), F.col(LABEL).cast("double").alias("label"))
 
 
-def with_features(df: DataFrame, names: list[str]) -> DataFrame:
-    """``df`` with every feature in ``names`` present as a double column."""
-    cols = df.columns
-    extra = [feature_value(cols, n).alias(n) for n in names if n not in cols]
-    casts = [F.col(c).cast("double").alias(c) if c in names else F.col(c) for c in cols]
-    return df.select(*casts, *extra)
-
-
 def categorical_columns(clean: DataFrame, limit: int = 40, features: list[str] = COLLAPSED_FEATURES) -> DataFrame:
     """Distinct-value count of each collapsed feature and whether it is categorical (<= limit).
 
