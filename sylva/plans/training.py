@@ -8,7 +8,9 @@ a grouped count of (label, prediction) pairs.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import uuid
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
@@ -277,7 +279,35 @@ def evaluate_trial(
     )
 
 
+TRIAL_TABLE_SCHEMA = (
+    "trial_id int, max_depth int, splitter string, min_impurity_decrease double, criterion string, n_dev bigint, f1_macro double"
+)
+
+
 def _adaptive_trials(spark, split: DataFrame, budget: int, seed: int, parallelism: int) -> list[dict]:
+    """The adaptive search's trials on ``split``, written once per split version, budget and seed.
+
+    The trial table is the search's result; the refit job and later reports
+    read it instead of growing the deep trees again.
+    """
+    from sylva.plans.common import _finished_subfolder
+
+    source = ",".join(sorted(split.inputFiles()))
+    key = hashlib.sha1(f"{source}|{budget}|{seed}".encode()).hexdigest()[:20]
+    version = os.path.join(work_dir(spark), "adaptive_trials", key)
+    done = _finished_subfolder(spark, version)
+    if done is None:
+        trials = _search_trials(spark, split, budget, seed, parallelism)
+        rows = [
+            (t["trial_id"], t["max_depth"], t["splitter"], float(t["min_impurity_decrease"]), t["criterion"], t["n_dev"], float(t["f1_macro"]))
+            for t in trials
+        ]
+        done = os.path.join(version, uuid.uuid4().hex)
+        spark.createDataFrame(rows, TRIAL_TABLE_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(done)
+    return [r.asDict() for r in spark.read.parquet(done).orderBy("trial_id").collect()]
+
+
+def _search_trials(spark, split: DataFrame, budget: int, seed: int, parallelism: int) -> list[dict]:
     settings = tuning.space_settings()
     train, dev = _part(split, "train"), _part(split, "dev")
     dev = dev.persist(StorageLevel.MEMORY_AND_DISK)
