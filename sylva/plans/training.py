@@ -126,11 +126,43 @@ def _grid_inputs(spark, tables_dir, seed):
     return split, train
 
 
+GRID_TABLE_SCHEMA = "trial_id int, max_depth int, max_bins int, impurity string, min_info_gain double, score double"
+
+
+def _grid_trials(spark: SparkSession, tables_dir: str, seed: int, parallelism: int, categorical_job: bool) -> list[tuning.Trial]:
+    """The 16 validation scores of the grid, written once per split version, seed and encoding.
+
+    The grid's result is a table; the tuned-tree jobs, the refit and the
+    encoding comparison read it instead of fitting the grid again.
+    """
+    from sylva.plans.common import _finished_subfolder
+
+    split, train = _grid_inputs(spark, tables_dir, seed)
+    source = ",".join(sorted(split.inputFiles()))
+    key = hashlib.sha1(f"{source}|{seed}|{categorical_job}".encode()).hexdigest()[:20]
+    version = os.path.join(work_dir(spark), "grid_trials", key)
+    done = _finished_subfolder(spark, version)
+    if done is None:
+        fit_rows, val_rows = _part_fit(train), _part_val(train)
+        features = COLLAPSED_FEATURES if categorical_job else ONEHOT_FEATURES
+        cats = _category_maps(fit_rows) if categorical_job else None
+        trials = tuning.grid_search(fit_rows, val_rows, features, categorical=cats, seed=seed, parallelism=parallelism)
+        rows = [
+            (t.trial_id, t.params["max_depth"], t.params["max_bins"], t.params["impurity"], float(t.params["min_info_gain"]), t.score)
+            for t in trials
+        ]
+        done = os.path.join(version, uuid.uuid4().hex)
+        spark.createDataFrame(rows, GRID_TABLE_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(done)
+    out = []
+    for r in spark.read.parquet(done).orderBy("trial_id").collect():
+        params = {"max_depth": r["max_depth"], "max_bins": r["max_bins"], "impurity": r["impurity"], "min_info_gain": r["min_info_gain"]}
+        out.append(tuning.Trial(r["trial_id"], params, r["score"]))
+    return out
+
+
 def grid_search_trials(spark: SparkSession, tables_dir: str, seed: int = 42, parallelism: int = 4) -> DataFrame:
     """Validation weighted F1 of each of the 16 grid settings (90/10 cut of the training split)."""
-    _, train = _grid_inputs(spark, tables_dir, seed)
-    trials = tuning.grid_search(_part_fit(train), _part_val(train), ONEHOT_FEATURES, seed=seed, parallelism=parallelism)
-    return _trials_frame(spark, trials)
+    return _trials_frame(spark, _grid_trials(spark, tables_dir, seed, parallelism, categorical_job=False))
 
 
 def _part_fit(df):
@@ -162,10 +194,8 @@ def _refit_and_test(spark, train, test, features, setting, categorical=None, see
 
 
 def _tuned(spark, tables_dir, features, categorical_job: bool, seed: int, parallelism: int, output_dir: str | None):
-    split, train = _grid_inputs(spark, tables_dir, seed)
-    fit_rows, val_rows = _part_fit(train), _part_val(train)
-    cats = _category_maps(fit_rows) if categorical_job else None
-    trials = tuning.grid_search(fit_rows, val_rows, features, categorical=cats, seed=seed, parallelism=parallelism)
+    split = stratified_split_table(spark, tables_dir, seed)
+    trials = _grid_trials(spark, tables_dir, seed, parallelism, categorical_job)
     best = tuning.best_trial(trials)
     train_all, test = _part(split, "train"), _part(split, "test")
     refit_cats = _category_maps(train_all) if categorical_job else None
@@ -234,8 +264,8 @@ def refit_best(spark: SparkSession, tables_dir: str, include_dev: bool = True, s
     refitted on the train part of the 80/16/4 split only.
     """
     if include_dev:
-        split, train = _grid_inputs(spark, tables_dir, seed)
-        trials = tuning.grid_search(_part_fit(train), _part_val(train), ONEHOT_FEATURES, seed=seed, parallelism=parallelism)
+        split = stratified_split_table(spark, tables_dir, seed)
+        trials = _grid_trials(spark, tables_dir, seed, parallelism, categorical_job=False)
         fit_rows, test = _part(split, "train"), _part(split, "test")
         _, scored = _refit_and_test(spark, fit_rows, test, ONEHOT_FEATURES, tuning.best_trial(trials).params, None, seed)
     else:
