@@ -39,7 +39,7 @@ def clean_samples_path(spark: SparkSession, tables_dir: str) -> str:
     """Folder of the written clean samples for the current sample table (written on first use)."""
     src = table_path(tables_dir, SAMPLES)
     version = os.path.join(work_dir(spark), "clean_samples", _fingerprint(spark, src))
-    done = _finished_subfolder(spark, version)
+    done = finished_table(spark, version)
     if done is None:
         done = os.path.join(version, uuid.uuid4().hex)
         cleaning.clean_samples(read_table(spark, tables_dir, SAMPLES)).write.mode("errorifexists").parquet(done)
@@ -57,7 +57,7 @@ def clean_samples_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(clean_samples_path(spark, tables_dir))
 
 
-def _finished_subfolder(spark: SparkSession, folder: str) -> str | None:
+def finished_table(spark: SparkSession, folder: str) -> str | None:
     """A completely written table under ``folder`` (one holding ``_SUCCESS``), if any."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(folder)
@@ -84,7 +84,7 @@ def _written_split(spark: SparkSession, tables_dir: str, kind: str, seed: int, m
     clean_path = clean_samples_path(spark, tables_dir)
     key = hashlib.sha1(f"{clean_path}|{kind}|{seed}".encode()).hexdigest()[:20]
     version = os.path.join(work_dir(spark), f"{kind}_split", key)
-    done = _finished_subfolder(spark, version)
+    done = finished_table(spark, version)
     if done is None:
         done = os.path.join(version, uuid.uuid4().hex)
         labelled(make(spark.read.parquet(clean_path), seed=seed)).write.mode("errorifexists").parquet(done)

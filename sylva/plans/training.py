@@ -135,13 +135,13 @@ def _grid_trials(spark: SparkSession, tables_dir: str, seed: int, parallelism: i
     The grid's result is a table; the tuned-tree jobs, the refit and the
     encoding comparison read it instead of fitting the grid again.
     """
-    from sylva.plans.common import _finished_subfolder
+    from sylva.plans.common import finished_table
 
     split, train = _grid_inputs(spark, tables_dir, seed)
     source = ",".join(sorted(split.inputFiles()))
     key = hashlib.sha1(f"{source}|{seed}|{categorical_job}".encode()).hexdigest()[:20]
     version = os.path.join(work_dir(spark), "grid_trials", key)
-    done = _finished_subfolder(spark, version)
+    done = finished_table(spark, version)
     if done is None:
         fit_rows, val_rows = _part_fit(train), _part_val(train)
         features = COLLAPSED_FEATURES if categorical_job else ONEHOT_FEATURES
@@ -320,12 +320,12 @@ def _adaptive_trials(spark, split: DataFrame, budget: int, seed: int, parallelis
     The trial table is the search's result; the refit job and later reports
     read it instead of growing the deep trees again.
     """
-    from sylva.plans.common import _finished_subfolder
+    from sylva.plans.common import finished_table
 
     source = ",".join(sorted(split.inputFiles()))
     key = hashlib.sha1(f"{source}|{budget}|{seed}".encode()).hexdigest()[:20]
     version = os.path.join(work_dir(spark), "adaptive_trials", key)
-    done = _finished_subfolder(spark, version)
+    done = finished_table(spark, version)
     if done is None:
         trials = _search_trials(spark, split, budget, seed, parallelism)
         rows = [
