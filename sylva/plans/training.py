@@ -22,7 +22,7 @@ from sylva.functions.routing import predict
 from sylva.operators import baseline, features as feats, metrics, registry, splitting, trees, tuning
 from sylva.operators.random_splits import grow_random_tree
 from sylva.operators.training import categorical_codes, fit_tree, known_categories, training_frame
-from sylva.plans.common import clean_samples_table, stratified_split_table, three_way_split_table
+from sylva.plans.common import clean_samples_table, finished_table, stratified_split_table, three_way_split_table
 from sylva.plans.stored_trees import save_tree
 from sylva.schema import COLLAPSED_FEATURES, KEY, ONEHOT_FEATURES, SOIL, WILDERNESS
 from sylva.session import new_output_dir, work_dir
@@ -135,8 +135,6 @@ def _grid_trials(spark: SparkSession, tables_dir: str, seed: int, parallelism: i
     The grid's result is a table; the tuned-tree jobs, the refit and the
     encoding comparison read it instead of fitting the grid again.
     """
-    from sylva.plans.common import finished_table
-
     split, train = _grid_inputs(spark, tables_dir, seed)
     source = ",".join(sorted(split.inputFiles()))
     key = hashlib.sha1(f"{source}|{seed}|{categorical_job}".encode()).hexdigest()[:20]
@@ -320,8 +318,6 @@ def _adaptive_trials(spark, split: DataFrame, budget: int, seed: int, parallelis
     The trial table is the search's result; the refit job and later reports
     read it instead of growing the deep trees again.
     """
-    from sylva.plans.common import finished_table
-
     source = ",".join(sorted(split.inputFiles()))
     key = hashlib.sha1(f"{source}|{budget}|{seed}".encode()).hexdigest()[:20]
     version = os.path.join(work_dir(spark), "adaptive_trials", key)
