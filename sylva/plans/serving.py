@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.functions.routing import predict, route
-from sylva.operators import registry, trees
+from sylva.operators import node_tables, registry, trees
 from sylva.plans.common import stored_model
 from sylva.session import new_output_dir
 from sylva.sources.tables import FEED, NODES, RUNS, read_table
@@ -55,6 +55,10 @@ def serve_named_run(
     paths.select("feed_id", "received_at", F.posexplode("_t_path").alias("depth", "node_id")).write.mode("errorifexists").parquet(
         os.path.join(out, "decision_paths")
     )
-    importances_of = tree if isinstance(tree, trees.Tree) else trees.load_stored_tree(runs, read_table(spark, tables_dir, NODES), uri)
-    trees.feature_importances(spark, importances_of).write.mode("errorifexists").parquet(os.path.join(out, "feature_importances"))
+    importances = (
+        trees.feature_importances(spark, tree)
+        if isinstance(tree, trees.Tree)
+        else node_tables.table_importances(tree.nodes, tree.feature_names)
+    )
+    importances.write.mode("errorifexists").parquet(os.path.join(out, "feature_importances"))
     return spark.read.parquet(os.path.join(out, "predictions"))

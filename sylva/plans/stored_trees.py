@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.functions.routing import predict, route
-from sylva.operators import baseline, metrics, trees
+from sylva.operators import baseline, metrics, node_tables, trees
 from sylva.plans.common import clean_samples_table, labelled, stored_model, stored_tree, stratified_split_table
 from sylva.schema import KEY
 from sylva.session import work_dir
@@ -63,19 +63,28 @@ def tree_inputs(tree: trees.Tree | trees.NodeTable) -> list[str]:
 
 def tree_rules(spark: SparkSession, tables_dir: str, model_uri: str | None = None) -> DataFrame:
     """Each node's test on a named feature, its children, class and size."""
-    return trees.tree_rules(spark, stored_tree(spark, tables_dir, model_uri))
+    model = stored_model(spark, tables_dir, model_uri)
+    if isinstance(model, trees.NodeTable):
+        return node_tables.table_rules(model.nodes, model.feature_names)
+    return trees.tree_rules(spark, model)
 
 
 def feature_importances(spark: SparkSession, tables_dir: str, model_uri: str | None = None) -> DataFrame:
     """Features ranked by their share of the tree's impurity reduction."""
-    return trees.feature_importances(spark, stored_tree(spark, tables_dir, model_uri))
+    model = stored_model(spark, tables_dir, model_uri)
+    if isinstance(model, trees.NodeTable):
+        return node_tables.table_importances(model.nodes, model.feature_names)
+    return trees.feature_importances(spark, model)
 
 
 def prune_by_weighted_gain(
     spark: SparkSession, tables_dir: str, model_uri: str | None = None, min_impurity_decrease: float = 0.01, min_samples_split: int = 2
 ) -> DataFrame:
     """Nodes surviving size-aware stopping: row-weighted gain and node size must suffice."""
-    pruned = trees.prune_weighted(stored_tree(spark, tables_dir, model_uri), min_impurity_decrease, min_samples_split)
+    model = stored_model(spark, tables_dir, model_uri)
+    if isinstance(model, trees.NodeTable):
+        return node_tables.table_prune(model.nodes, min_impurity_decrease, min_samples_split)
+    pruned = trees.prune_weighted(model, min_impurity_decrease, min_samples_split)
     rows = [(n.id, n.is_leaf, n.prediction, n.raw_count) for n in sorted(pruned.nodes.values(), key=lambda n: n.id)]
     return spark.createDataFrame(rows, "node_id int, is_leaf boolean, prediction double, n_rows bigint")
 

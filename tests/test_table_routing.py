@@ -25,3 +25,25 @@ def test_node_table_routing_matches_compiled(spark, small, monkeypatch):
     pa = sorted((r["sample_id"], tuple(r["_t_path"])) for r in routing.route(rows, compiled, keep_path=True).collect())
     pb = sorted((r["sample_id"], tuple(r["_t_path"])) for r in routing.route(rows, table, keep_path=True).collect())
     assert pa == pb
+
+
+def test_node_table_explanations_match_driver(spark, small, monkeypatch):
+    from sylva.plans import stored_trees
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+
+    driver = {
+        "rules": rows(stored_trees.tree_rules(spark, small)),
+        "importances": rows(stored_trees.feature_importances(spark, small)),
+        "pruned": rows(stored_trees.prune_by_weighted_gain(spark, small)),
+        "pruned_strict": rows(stored_trees.prune_by_weighted_gain(spark, small, min_impurity_decrease=0.05, min_samples_split=5000)),
+    }
+    monkeypatch.setattr(trees, "MAX_NODES", 10)
+    assert rows(stored_trees.tree_rules(spark, small)) == driver["rules"]
+    got = rows(stored_trees.feature_importances(spark, small))
+    assert [(f, r) for f, _, r in got] == [(f, r) for f, _, r in driver["importances"]]
+    assert [round(v, 9) for _, v, _ in got] == [round(v, 9) for _, v, _ in driver["importances"]]
+    assert rows(stored_trees.prune_by_weighted_gain(spark, small)) == driver["pruned"]
+    strict = rows(stored_trees.prune_by_weighted_gain(spark, small, min_impurity_decrease=0.05, min_samples_split=5000))
+    assert strict == driver["pruned_strict"]
