@@ -47,9 +47,11 @@ def tree_depth(nodes: DataFrame) -> int:
         depth += 1
 
 
-def route_table(df: DataFrame, nodes: DataFrame, feature_names: list[str], *, keep_path: bool = False, prefix: str = "_t") -> DataFrame:
+def route_table(
+    df: DataFrame, nodes: DataFrame, feature_names: list[str], *, keep_path: bool = False, prefix: str = "_t", n_nodes: int | None = None
+) -> DataFrame:
     """Like ``routing.route`` for a node table kept as a DataFrame."""
-    n_nodes = nodes.count()
+    n_nodes = nodes.count() if n_nodes is None else n_nodes
     table = _split_table(nodes)
     side = F.broadcast(table) if n_nodes <= BROADCAST_NODES else table
     depth = tree_depth(nodes)
@@ -85,7 +87,8 @@ def predict_table(df: DataFrame, nodes: DataFrame, feature_names: list[str], *,
     Leaf indices come from ranking the leaves by id; the leaf table is far
     smaller than the data, and the ranking runs once per tree.
     """
-    routed = route_table(df, nodes, feature_names, prefix=prefix)
+    n_nodes = nodes.count()
+    routed = route_table(df, nodes, feature_names, prefix=prefix, n_nodes=n_nodes)
     leaves = nodes.where(F.col("leftChild") < 0).select(
         F.col("id").alias("_lid"),
         F.col("impurityStats").alias("raw_prediction"),
@@ -93,7 +96,6 @@ def predict_table(df: DataFrame, nodes: DataFrame, feature_names: list[str], *,
         F.col("prediction").alias("prediction"),
         (F.row_number().over(Window.orderBy("id")) - 1).cast("double").alias("leaf_index"),
     )
-    n_nodes = nodes.count()
     joined = routed.join(F.broadcast(leaves) if n_nodes <= BROADCAST_NODES else leaves, routed[f"{prefix}_leaf"] == F.col("_lid"), "left")
     return joined.select(
         *df.columns,
