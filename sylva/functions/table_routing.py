@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sylva.operators.features import feature_value
+from sylva.operators.node_tables import reached_nodes
 
 # Node tables up to this many rows are broadcast to the rows at each level.
 BROADCAST_NODES = 2_000_000
@@ -32,19 +33,7 @@ def _split_table(nodes: DataFrame) -> DataFrame:
 
 def tree_depth(nodes: DataFrame) -> int:
     """Depth of a node table, walking from the root one level per join."""
-    edges = nodes.where(F.col("leftChild") >= 0).select(
-        F.col("id").alias("_parent"), F.explode(F.array("leftChild", "rightChild")).alias("_id")
-    )
-    frontier = nodes.where(F.col("id") == 0).select(F.col("id").alias("_id"))
-    depth = 0
-    while True:
-        nxt = frontier.join(edges.withColumnRenamed("_id", "_child"), frontier["_id"] == edges["_parent"]).select(
-            F.col("_child").alias("_id")
-        )
-        if nxt.limit(1).count() == 0:
-            return depth
-        frontier = nxt
-        depth += 1
+    return int(reached_nodes(nodes, F.lit(True)).agg(F.max("depth")).collect()[0][0] or 0)
 
 
 def route_table(

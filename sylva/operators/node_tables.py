@@ -15,7 +15,7 @@ def _names(nodes: DataFrame, feature_names: list[str]) -> DataFrame:
     return nodes.sparkSession.createDataFrame(list(enumerate(feature_names)), "_fi int, feature string")
 
 
-def _walk(nodes: DataFrame, follow) -> DataFrame:
+def reached_nodes(nodes: DataFrame, follow) -> DataFrame:
     """(id, depth) of the nodes reached from the root, following children where ``follow`` holds."""
     edges = nodes.where(F.col("leftChild") >= 0).where(follow).select(
         F.col("id").alias("_parent"), F.explode(F.array("leftChild", "rightChild")).alias("_child")
@@ -32,7 +32,7 @@ def _walk(nodes: DataFrame, follow) -> DataFrame:
 
 def table_rules(nodes: DataFrame, feature_names: list[str]) -> DataFrame:
     """Like ``trees.tree_rules`` for a node table."""
-    depths = _walk(nodes, F.lit(True))
+    depths = reached_nodes(nodes, F.lit(True))
     leaf = F.col("leftChild") < 0
     categorical = F.col("split.numCategories") >= 0
     joined = nodes.join(depths, "id").join(F.broadcast(_names(nodes, feature_names)), F.col("split.featureIndex") == F.col("_fi"), "left")
@@ -69,7 +69,7 @@ def table_prune(nodes: DataFrame, min_impurity_decrease: float = 0.0, min_sample
     keeps = (F.col("rawCount") / F.lit(float(total)) * F.col("gain") >= F.lit(min_impurity_decrease - 1e-12)) & (
         F.col("rawCount") >= min_samples_split
     )
-    survivors = _walk(nodes, keeps).select("id")
+    survivors = reached_nodes(nodes, keeps).select("id")
     return nodes.join(survivors, "id").select(
         F.col("id").alias("node_id"),
         ((F.col("leftChild") < 0) | ~keeps).alias("is_leaf"),
