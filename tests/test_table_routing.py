@@ -47,3 +47,22 @@ def test_node_table_explanations_match_driver(spark, small, monkeypatch):
     assert rows(stored_trees.prune_by_weighted_gain(spark, small)) == driver["pruned"]
     strict = rows(stored_trees.prune_by_weighted_gain(spark, small, min_impurity_decrease=0.05, min_samples_split=5000))
     assert strict == driver["pruned_strict"]
+
+
+def test_serving_a_node_table_matches_compiled(spark, small, monkeypatch):
+    import os
+    import tempfile
+
+    from sylva.plans import serving
+
+    run = read_table(spark, small, "tuning_runs").where(F.col("model_uri").isNotNull()).orderBy(F.col("started_at").desc()).limit(1).collect()[0]
+
+    def serve():
+        out = tempfile.mkdtemp(prefix="serve-")
+        preds = sorted(map(tuple, serving.serve_named_run(spark, small, run["experiment"], run["run_name"], out).collect()))
+        imps = sorted((r["feature"], round(r["importance"], 9), r["rank"]) for r in spark.read.parquet(os.path.join(out, "feature_importances")).collect())
+        return preds, imps
+
+    compiled = serve()
+    monkeypatch.setattr(trees, "MAX_NODES", 10)
+    assert serve() == compiled
