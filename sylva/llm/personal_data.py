@@ -26,8 +26,8 @@ PATTERNS = {
 _HINTS = {"email": r"@[A-Za-z0-9-]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 FOUND = "context"
 KINDS = [*PATTERNS, FOUND]
-#: Two words, then a value of eight characters or more that holds a digit.
-_VALUE = r"(?<![^\s])[^\s]{1,40}\s+[^\s]{1,40}?[\s=:\"']++(?=[A-Za-z_-]{0,60}[0-9])[A-Za-z0-9_-]{8,80}(?![^\s\"',.;)])"
+#: Two words, then a value of seven characters or more that holds a digit.
+_VALUE = r"(?<![^\s])[^\s]{1,40}\s+[^\s]{1,40}?[\s=:\"']++(?=[A-Za-z_@.+-]{0,60}[0-9])[A-Za-z0-9_@.+-]{7,80}(?<=[A-Za-z0-9])(?![^\s\"',.;)])"
 _LEAD = r"^([^\s]+\s+[^\s]+?[\s=:\"']++)"
 TRUST, SUPPORT, ROUNDS = 0.9, 3, 3
 

@@ -20,19 +20,17 @@ def kept(df: DataFrame) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (a, b): one row (node, root) per node, root its least node.
 
-    Every round links each node's neighbours to the least of them. The table never grows beyond
-    twice its links, and the number of rounds grows with the logarithm of the longest chain.
+    Two steps alternate until nothing changes: every node hangs its larger neighbours, then its
+    smaller ones, from the least node next to it. Neither step adds links, and the number of rounds
+    grows with the logarithm of the longest chain.
     """
     edges = kept(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node <> root").distinct())
-    while True:
+    before = None
+    while (state := edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first()) != before:
+        before = state
         both = edges.union(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        least = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least"))
-        # larger neighbours (and the node itself) hang from the node's least neighbour
-        large = edges.select(F.col("root").alias("node"), F.col("node").alias("far")).join(least, "node").select(F.col("far").alias("node"), F.col("least").alias("root"))
-        own = least.where("least <> node").select("node", F.col("least").alias("root"))
-        after = kept(large.union(own).where("node <> root").distinct())
-        done = after.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").isEmpty() and after.join(after.select(F.col("node").alias("root")), "root", "left_semi").isEmpty()
-        edges = after
-        if done:
-            break
+        least = both.groupBy("node").agg(F.least(F.min("root"), "node").alias("least"))
+        edges = both.join(least, "node").where("root > node").select(F.col("root").alias("node"), F.col("least").alias("root")).distinct()
+        least = edges.groupBy("node").agg(F.min("root").alias("least"))
+        edges = kept(edges.join(least, "node").select(F.explode(F.array("node", "root")).alias("node"), F.col("least").alias("root")).where("node <> root").distinct())
     return edges.union(edges.select(F.col("root").alias("node"), "root").distinct())
