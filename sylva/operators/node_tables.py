@@ -66,7 +66,7 @@ def table_importances(nodes: DataFrame, feature_names: list[str]) -> DataFrame:
 def table_prune(nodes: DataFrame, min_impurity_decrease: float = 0.0, min_samples_split: int = 2) -> DataFrame:
     """Like ``trees.prune_weighted`` for a node table: surviving nodes and which became leaves."""
     total = nodes.where(F.col("id") == 0).select("rawCount").collect()[0][0]
-    keeps = (F.col("rawCount") / F.lit(float(total)) * F.col("gain") >= F.lit(min_impurity_decrease - 1e-12)) & (
+    keeps = (F.col("rawCount") / F.lit(float(total)) * F.col("gain") >= F.lit(min_impurity_decrease)) & (
         F.col("rawCount") >= min_samples_split
     )
     survivors = reached_nodes(nodes, keeps).select("id")

@@ -88,7 +88,8 @@ def search_progress(trials: DataFrame, block: int = 4096) -> DataFrame:
 
 
 def _number(text: Column) -> Column:
-    return text.try_cast("double")
+    """Decimal text as a double; null for any other text, suffixes and ``nan`` included."""
+    return F.when(text.rlike(r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"), text.try_cast("double"))
 
 
 def run_param_table(runs: DataFrame) -> DataFrame:
@@ -104,13 +105,13 @@ def run_param_table(runs: DataFrame) -> DataFrame:
     return runs.where(F.col("model_uri").isNotNull()).select(
         "run_id",
         "run_name",
-        _number(depth_text).cast("int").alias("max_depth"),
+        _number(depth_text).try_cast("int").alias("max_depth"),
         F.lower(F.coalesce(p["impurity"], p["criterion"])).alias("impurity"),
         _number(gain_text).alias("min_gain"),
         F.when(p["minInfoGain"].isNotNull(), F.lit(False))
         .when(p["min_impurity_decrease"].isNotNull(), F.lit(True))
         .alias("gain_weighted"),
-        _number(p["maxBins"]).cast("int").alias("max_bins"),
+        _number(p["maxBins"]).try_cast("int").alias("max_bins"),
         p["splitter"].alias("splitter"),
         F.col("metrics")["f1_score"].alias("f1_dev"),
         F.col("metrics")["f1_score_in_evaluation"].alias("f1_test"),
@@ -178,7 +179,7 @@ def promotion_plan(changes: DataFrame, requests: DataFrame | None = None) -> Dat
     if requests is None:
         requests = changes.groupBy("model_name").agg(F.max("version").alias("version"))
     req = requests.select("model_name", F.col("version").alias("_promote"))
-    joined = cur.join(F.broadcast(req), "model_name")
+    joined = cur.join(req, "model_name")
     new_stage = (
         F.when(F.col("version") == F.col("_promote"), F.lit("Production"))
         .when(F.col("stage") == "Production", F.lit("Archived"))

@@ -309,7 +309,7 @@ def prune_weighted(tree: Tree, min_impurity_decrease: float = 0.0, min_samples_s
             keep[n.id] = n
             continue
         weighted = (n.raw_count / total) * n.gain if total > 0 else 0.0
-        if weighted >= min_impurity_decrease - 1e-12 and n.raw_count >= min_samples_split:
+        if weighted >= min_impurity_decrease and n.raw_count >= min_samples_split:
             keep[n.id] = n
             stack += [n.left, n.right]
         else:

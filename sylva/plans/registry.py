@@ -59,6 +59,12 @@ def promote_model_version(
     if _has_rows(spark, log_dir):
         changes = changes.unionByName(spark.read.parquet(log_dir))
     req = spark.createDataFrame(requests, "model_name string, version bigint") if requests else None
+    if req is not None:
+        if len({name for name, _ in requests}) < len(requests):
+            raise ValueError("a promotion names one version per model")
+        unknown = req.join(changes, ["model_name", "version"], "left_anti").collect()
+        if unknown:
+            raise ValueError(f"no such model version: {', '.join(f'{r.model_name} {r.version}' for r in unknown)}")
     # The plan has one row per version of the requested names; fixing it on the
     # driver before appending keeps the answer independent of the new log rows.
     plan_rows = registry.promotion_plan(changes, req).collect()

@@ -23,6 +23,11 @@ SOIL_FLAGS = [f"Soil_Type_{i}" for i in range(1, 41)]
 LABEL = "Cover_Type"
 KEY = "sample_id"
 
+# Columns of the parcel feed, which is read as a stream.
+FEED_SCHEMA = "feed_id bigint, received_at timestamp, observed_at timestamp, site_code string, " + ", ".join(
+    f"{c} int" for c in MEASUREMENTS + WILDERNESS_FLAGS + SOIL_FLAGS
+)
+
 # Collapsed category codes of the two flag families.
 WILDERNESS = "wilderness"
 SOIL = "soil"

@@ -40,13 +40,16 @@ def work_dir(spark: SparkSession) -> str:
 
     It is the session's ``spark.checkpoint.dir``, which on a cluster must name
     storage every executor can reach. Only a local-mode session without that
-    setting gets a fresh folder of its own, as tests do.
+    setting gets a fresh folder of its own, as tests do. What is written there outlives the
+    application, so a later one finds the models, runs and tables of this one.
     """
     sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None)
+    if path and sc._jsc.sc().getCheckpointDir().isDefined():
+        return path
     current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
-    path = sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")

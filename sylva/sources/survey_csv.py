@@ -27,12 +27,14 @@ from sylva.schema import LABEL, SURVEY_COLUMNS
 
 N_FIELDS = len(SURVEY_COLUMNS)
 _TOKEN = r"[ \t]*-?[0-9]+[ \t]*"
-_GOOD_LINE = rf"^({_TOKEN},){{{N_FIELDS - 1}}}{_TOKEN}$"
-_BLANK = r"^[ \t]*$"
-_INT_TOKEN = r"^-?[0-9]+$"
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
+_GOOD_LINE = rf"\A({_TOKEN},){{{N_FIELDS - 1}}}{_TOKEN}\z"
+_BLANK = r"\A[ \t]*\z"
+_INT_TOKEN = r"\A-?[0-9]+\z"
+_SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
+_DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+#: The commit log; declared, so that a first commit cut short reads as empty.
+FINISHED_SCHEMA = "source_file string, batch string"
 LINE_SCHEMA = "line_id bigint, source_file string, line_no int, line string"
 TYPED_SCHEMA = T.StructType(
     [T.StructField("line_id", T.LongType()), T.StructField("source_file", T.StringType()), T.StructField("line_no", T.IntegerType())]
@@ -182,7 +184,7 @@ def ingest(spark: SparkSession, lines: DataFrame, output_dir: str) -> dict[str,
     batch = uuid.uuid4().hex
     todo = lines
     if _exists(spark, finished_path):
-        done = spark.read.parquet(finished_path).select("source_file").distinct()
+        done = spark.read.schema(FINISHED_SCHEMA).parquet(finished_path).select("source_file").distinct()
         todo = lines.join(done, "source_file", "left_anti")
     folders = {kind: os.path.join(output_dir, kind, f"batch={batch}") for kind in ("typed", "rejects", "file_summary")}
     good_lines(todo).write.mode("errorifexists").parquet(folders["typed"])
@@ -200,7 +202,7 @@ def _write(df: DataFrame, path: str) -> str:
 def committed(spark: SparkSession, output_dir: str) -> dict[str, list[str]]:
     """Folders of the committed batches of each ingest output."""
     finished_path = os.path.join(output_dir, "finished_files")
-    batches = sorted({r["batch"] for r in spark.read.parquet(finished_path).select("batch").distinct().collect()})
+    batches = sorted({r["batch"] for r in spark.read.schema(FINISHED_SCHEMA).parquet(finished_path).select("batch").distinct().collect()})
     return {kind: [os.path.join(output_dir, kind, f"batch={b}") for b in batches] for kind in ("typed", "rejects", "file_summary")}
 
 
@@ -238,6 +240,7 @@ def read_survey_csv(spark: SparkSession, path: str) -> DataFrame:
 def infer_survey_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headerless survey CSV files letting Spark infer each column's type (an extra pass)."""
     df = spark.read.option("header", False).option("inferSchema", True).csv(path)
+    df = df.select([c for c in df.columns if c.startswith("_c")])  # not the folder's partition column
     names = SURVEY_COLUMNS + [f"_extra_{i}" for i in range(len(df.columns) - len(SURVEY_COLUMNS))]
     return df.toDF(*names[: len(df.columns)])
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sylva.functions.routing import predict
 from sylva.operators import registry, trees
+from sylva.schema import FEED_SCHEMA
 from sylva.session import new_output_dir
 from sylva.sources.tables import FEED, NODES, RUNS, STAGE_CHANGES, read_table, table_path
 
@@ -49,8 +50,7 @@ def start_feed_scoring(
     which suits scheduled runs; otherwise it runs on a ``processing_time``
     trigger until stopped.
     """
-    schema = spark.read.parquet(feed_path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     folder, pattern = _stream_source(spark, feed_path)
