@@ -12,13 +12,12 @@ def kept(df: DataFrame) -> DataFrame:
     """``df`` computed once and stored in the session's shared checkpoint folder.
 
     A lost executor takes nothing with it: the rows are read again from that folder. Collecting
-    garbage lets Spark delete the shuffle files that only the finished plan used; by itself it does
-    so every half hour.
+    garbage first lets Spark delete the shuffle files that only earlier, finished steps used; by
+    itself it does so every half hour.
     """
     work_dir(df.sparkSession)
-    stored = df.checkpoint()
     df.sparkSession.sparkContext._jvm.System.gc()
-    return stored
+    return df.checkpoint()
 
 
 def components(links: DataFrame) -> DataFrame:
