@@ -1,94 +1,94 @@
 """Cross-entropy difference: how much better a target corpus explains a document than the background does.
 
-Two bigram models, of the target and of the background, share one vocabulary, the words most frequent
-in the background and one entry for all others, and one smoothing. A document's score is the mean
-difference of their losses per word; low scores read like the target.
+Two bigram models, of the target and of the whole corpus, share one vocabulary, every word of the
+corpus, and one smoothing. A document's score is the mean difference of their losses per word; low
+scores read like the target.
+
+The counts stay a distributed table, which grows with the corpus. Documents are dealt into blocks;
+each block asks for the counts of its own word pairs and is scored with just those.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sylva.llm.words import word_hashes
+from sylva.llm.words import distinct, mix, word_hashes
 from sylva.sources.tables import read_table
 
-#: Known words; with the entry for others, a model has at most the square of one more as counts.
-VOCABULARY = 1023
+#: Bytes of text in a block, on average.
+BLOCK_BYTES = 8 << 20
+#: Weight of the shorter context against the counts of a longer one.
 SMOOTHING = 8.0
-
-
-def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(values, return_counts=True)
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found, n = _distinct(np.concatenate([np.zeros(0, np.uint64), *word_hashes(batch.column(0))]))
-        yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(n)], ["word", "n"])
-
-
-def vocabulary(texts: DataFrame, size: int = VOCABULARY) -> np.ndarray:
-    """Hashes of the ``size`` most frequent words of ``texts`` (text), ascending."""
-    words = texts.select("text").mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    top = words.orderBy(F.desc("n"), "word").limit(size).toPandas()
-    return np.sort(top["word"].to_numpy(np.int64))
-
-
-def _codes(words: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Numbers of the words, 0 for the start of the text and for words outside the vocabulary."""
-    words = words.view(np.int64)
-    at = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
-    return np.concatenate(([0], np.where(known[at] == words, at + 1, 0) if len(known) else np.zeros(len(words), np.int64)))
-
-
-def bigram_losses(texts: DataFrame, known: np.ndarray) -> np.ndarray:
-    """Loss in nats of every pair (word before, word) of the vocabulary, from all of ``texts``."""
-    size = len(known) + 1
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = [c[:-1] * size + c[1:] for c in (_codes(words, known) for words in word_hashes(batch.column(0)))]
-            found, n = _distinct(np.concatenate([np.zeros(0, np.int64), *pairs]))
-            yield pa.record_batch([pa.array(found), pa.array(n)], ["pair", "n"])
-
-    pairs = texts.select("text").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(size * size)
-    counts[pairs["pair"].to_numpy(np.int64)] = pairs["n"]
-    counts = counts.reshape(size, size)
-    single = (counts.sum(axis=0) + 1) / (counts.sum() + size)
-    return -np.log((counts + SMOOTHING * single) / (counts.sum(axis=1, keepdims=True) + SMOOTHING)).astype(np.float32)
-
-
-def entropy_differences(docs: DataFrame, target: DataFrame, background: DataFrame) -> DataFrame:
+#: Keys beside those of words and pairs: the number of all words, and the start of a text.
+_ALL, _START = np.uint64(0), np.uint64(1)
+_BEFORE = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All words in order, the word before each, the key of both together, and the text each is in."""
+    found = [words for chunk in texts.chunks for words in word_hashes(chunk)]
+    words = np.concatenate([np.zeros(0, np.uint64), *found])
+    sizes = np.array([len(x) for x in found], np.int64)
+    before = np.roll(words, 1)
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = _START
+    return words, before, mix(before * _BEFORE + words), np.repeat(np.arange(len(sizes)), sizes)
+
+
+def _block_counts(block: pa.Table) -> pa.Table:
+    """How often a block has each word and pair, in all of its texts and in those of the target."""
+    words, before, pairs, text = _grams(block["text"])
+    wanted = block["in_target"].to_numpy()[text].astype(bool)
+    keys = lambda of: distinct(np.concatenate((words[of], before[of & (before == _START)], pairs[of])))
+    (found, n), (near, n_near) = keys(np.ones(len(words), bool)), keys(wanted)
+    n_target = np.zeros(len(found), np.int64)
+    n_target[np.searchsorted(found, near)] = n_near
+    columns = [np.append(found, _ALL).view(np.int64), np.append(n, len(words)), np.append(n_target, np.count_nonzero(wanted))]
+    return pa.table([pa.array(np.full(len(found) + 1, block["block"][0].as_py())), *map(pa.array, columns)], ["block", "gram", "n", "n_target"])
+
+
+def _scored(block: pa.Table, counts: pa.Table) -> pa.Table:
+    grams = counts["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    grams, known = grams[order], [counts[x].to_numpy()[order] for x in ("n", "n_target")]
+
+    def count(keys: np.ndarray) -> list[np.ndarray]:
+        at = np.minimum(np.searchsorted(grams, keys), len(grams) - 1)
+        return [np.where(grams[at] == keys, x[at], 0) for x in known]
+
+    words, before, pairs, text = _grams(block["text"])
+    (all_words, target_words), single, context, both = count(np.array([_ALL])), count(words), count(before), count(pairs)
+    far = np.maximum(single[0], 1) / np.maximum(all_words, 1)
+    near = (single[1] + SMOOTHING * far) / (target_words + SMOOTHING)
+    sizes = np.bincount(text, minlength=len(block))
+    losses = []
+    for i, share in ((1, near), (0, far)):
+        loss = -np.log((both[i] + SMOOTHING * share) / (context[i] + SMOOTHING))
+        losses.append(pa.array(np.bincount(text, weights=loss, minlength=len(block)) / np.maximum(sizes, 1), mask=sizes == 0))
+    return pa.table([block["doc_id"], pa.array(sizes), *losses], ["doc_id", "n_words", "target_loss", "background_loss"])
+
+
+def entropy_differences(docs: DataFrame, in_target: Column) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): words, loss under both models, and their difference.
 
-    Both corpora are counted in full. Texts without words have null losses. Repeated rows count as
-    often as they occur. The models sent to the tasks have at most 1,024 x 1,024 losses each.
+    The rows where ``in_target`` is true are the target corpus, all rows the background. Words and
+    pairs that occur only once in the corpus tell nothing and count as unseen. Texts that are null
+    or without words have null losses. Repeated rows count as often as they occur.
     """
-    known = vocabulary(background)
-    both = docs.sparkSession.sparkContext.broadcast((known, bigram_losses(target, known), bigram_losses(background, known)))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, near, far = both.value
-        for batch in batches:
-            rows = []
-            for words in word_hashes(batch.column("text")):
-                c = _codes(words, known)
-                rows.append((len(words), *(float(x[c[:-1], c[1:]].mean(dtype=float)) if len(words) else None for x in (near, far))))
-            n, a, b = (list(x) for x in zip(*rows, strict=True)) if rows else ([], [], [])
-            yield pa.record_batch([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(a, pa.float64()), pa.array(b, pa.float64())], ["doc_id", "n_words", "target_loss", "background_loss"])
-
-    scored = docs.select("doc_id", "text").mapInArrow(score, "doc_id bigint, n_words bigint, target_loss double, background_loss double")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)).alias("block")
+    blocks = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(in_target, F.lit(False)).alias("in_target"), block)
+    asked = blocks.groupBy("block").applyInArrow(_block_counts, "block bigint, gram bigint, n bigint, n_target bigint")
+    # a block holds each gram once, so no gram has more than a tiny share of these rows
+    everywhere = Window.partitionBy("gram")
+    counts = asked.select("block", "gram", *(F.sum(x).over(everywhere).alias(x) for x in ("n", "n_target"))).where((F.col("n") > 1) | (F.col("gram") == 0))
+    scored = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(_scored, "doc_id bigint, n_words bigint, target_loss double, background_loss double")
     return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
 
 
 def document_entropy_differences(spark: SparkSession, tables: str) -> DataFrame:
     """All documents against a target of those labelled good and not toxic."""
-    docs = read_table(spark, tables, "documents")
-    good = read_table(spark, tables, "labels").where("quality = 1 and toxic = 0").select("doc_id")
-    return entropy_differences(docs, docs.join(good, "doc_id", "left_semi"), docs)
+    good = read_table(spark, tables, "labels").where("quality = 1 and toxic = 0").select("doc_id", F.lit(True).alias("good")).distinct()
+    return entropy_differences(read_table(spark, tables, "documents").select("doc_id", "text").join(good, "doc_id", "left"), F.col("good"))

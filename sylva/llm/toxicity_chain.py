@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylva.llm.words import LETTERS, word_hashes
+from sylva.llm.words import LETTERS, distinct, word_hashes
 from sylva.sources.tables import read_table
 
 #: Labelled documents used for fitting, the first in the order of a hash of doc_id.
@@ -86,7 +86,7 @@ class Chain:
 def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     found, counts, n = [], [], []
     for words in word_hashes(texts, LETTERS):
-        found.append(np.unique(words))
+        found.append(distinct(words)[0])
         counts.append(len(found[-1]))
         n.append(len(words))
     return np.concatenate(found or [np.zeros(0, np.uint64)]), np.cumsum([0, *counts]), _shape(np.array(counts, float), np.array(n, float))

@@ -43,6 +43,13 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct integers, ascending, and how often each occurs."""
+    values = np.sort(values)
+    first = np.flatnonzero(np.concatenate((np.ones(min(1, len(values)), bool), values[1:] != values[:-1])))
+    return values[first], np.diff(np.append(first, len(values)))
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, and where each text begins and ends in them. Null texts are empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -95,5 +102,4 @@ def shingle_set(words: np.ndarray, width: int = WIDTH) -> np.ndarray:
     total = np.full(len(words) - n + 1, n, dtype=np.uint64)
     for i in range(n):
         total += words[i : len(words) - n + 1 + i] * _PLACES[i]
-    hashes = np.sort(mix(total).view(np.int64))
-    return hashes[np.concatenate(([True], hashes[1:] != hashes[:-1]))]
+    return distinct(mix(total).view(np.int64))[0]

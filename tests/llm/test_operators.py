@@ -196,11 +196,33 @@ def test_chain_finds_held_out_toxic_texts(spark):
     assert not any(r.toxic for r in toxicity_chain.toxicity(docs(spark, [None, ""]), chain).collect())
 
 
-def test_entropy_difference_prefers_the_target(spark):
-    target, other = ["red fish swims under blue water"] * 30, ["tax law binds every old company"] * 90
-    rows = docs(spark, [*target[:1], *other[:1], None, ""])
-    got = {r.doc_id: r.difference for r in entropy_difference.entropy_differences(rows, docs(spark, target), docs(spark, target + other)).collect()}
-    assert got[0] < 0 < got[1] and got[2] is None and got[3] is None
+def test_entropy_difference_matches_plain_models(spark, monkeypatch):
+    monkeypatch.setattr(entropy_difference, "BLOCK_BYTES", 600)
+    texts = [*["red fish swims under blue water"] * 5, *["tax law binds every old company"] * 9, "red fish binds A new company", "fish", None, " "]
+    rows = docs(spark, texts)
+    got = {r.doc_id: r for r in entropy_difference.entropy_differences(rows, F.col("doc_id") < 5).collect()}
+    assert len(got) == len(texts) and got[0].difference < 0 < got[5].difference
+
+    def counts(some):
+        out = Counter()
+        for words in ((t or "").lower().split() for t in some):
+            out.update(words)
+            out.update(zip(["<s>", *words], words))
+            out.update(["<s>"] if words else [])
+        return out, sum(len((t or "").split()) for t in some)
+
+    (far, n), (near, n_near) = counts(texts), counts(texts[:5])
+    seen = lambda c, x: c[x] if far[x] > 1 else 0
+    for i, text in enumerate(texts):
+        words = (text or "").lower().split()
+        loss = [0.0, 0.0]
+        for before, word in zip(["<s>", *words], words):
+            share = far[word] / n
+            near_share = (seen(near, word) + 8 * share) / (n_near + 8)
+            for k, (c, p) in enumerate(((near, near_share), (far, share))):
+                loss[k] -= np.log((seen(c, (before, word)) + 8 * p) / (seen(c, before) + 8))
+        want = [x / len(words) for x in loss] if words else [None, None]
+        assert [got[i].target_loss, got[i].background_loss] == pytest.approx(want)
 
 
 def test_nearest_vectors_match_all_pairs(spark):
@@ -220,7 +242,7 @@ def test_empty_tables_give_empty_results(spark):
     vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
     results = [
         similar_sets.similar_documents(none), similar_sets.one_of_each(none), line_rules.line_verdicts(none, F.col("source")), personal_data.personal_data(none), personal_data.masked(none),
-        source_mixing.mixing_plan(none), length_buckets.length_batches(none), repeated_passages.repeated_passages(none), entropy_difference.entropy_differences(none, none, none),
+        source_mixing.mixing_plan(none), length_buckets.length_batches(none), repeated_passages.repeated_passages(none), entropy_difference.entropy_differences(none, F.lit(True)),
         toxicity_chain.toxicity(none, chain), vector_search.nearest_vectors(vectors, vectors), chat_examples.conversation_digests(spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")),
     ]
     assert [r.count() for r in results] == [0] * len(results)
