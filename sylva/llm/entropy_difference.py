@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.llm.words import distinct, mix, word_hashes
@@ -37,58 +38,107 @@ def _grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return words, before, mix(before * _BEFORE + words), np.repeat(np.arange(len(sizes)), sizes)
 
 
-def _block_counts(block: pa.Table) -> pa.Table:
+def _distinct_grams(words: np.ndarray, before: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return distinct(np.concatenate((words, before[before == _START], pairs, np.full(len(words), _ALL))))
+
+
+def _packed(grams: np.ndarray) -> np.ndarray:
+    """The six low bytes of each gram. Grams are packed per bucket, so the bucket tells them apart as well."""
+    return np.ascontiguousarray(grams.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6])
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    grams = np.zeros((len(data) // 6, 8), np.uint8)
+    grams[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return grams.view("<u8").ravel()
+
+
+def _in_buckets(grams: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts a block's grams by bucket, the buckets that it has, and where each begins."""
+    bucket = (grams % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    found, sizes = distinct(bucket)
+    return order, found, np.concatenate(([0], np.cumsum(sizes)))
+
+
+def _block_counts(buckets: int):
     """How often a block has each word and pair, in all of its texts and in those of the target."""
-    words, before, pairs, text = _grams(block["text"])
-    wanted = block["in_target"].to_numpy()[text].astype(bool)
-    keys = lambda of: distinct(np.concatenate((words[of], before[of & (before == _START)], pairs[of])))
-    (found, n), (near, n_near) = keys(np.ones(len(words), bool)), keys(wanted)
-    n_target = np.zeros(len(found), np.int64)
-    n_target[np.searchsorted(found, near)] = n_near
-    columns = [np.append(found, _ALL).view(np.int64), np.append(n, len(words)), np.append(n_target, np.count_nonzero(wanted))]
-    return pa.table([pa.array(np.full(len(found) + 1, block["block"][0].as_py())), *map(pa.array, columns)], ["block", "gram", "n", "n_target"])
-
-
-def _scored(block: pa.Table, counts: pa.Table) -> pa.Table:
-    grams = counts["gram"].to_numpy().view(np.uint64)
-    order = np.argsort(grams)
-    grams, known = grams[order], [counts[x].to_numpy()[order] for x in ("n", "n_target")]
-
-    def count(keys: np.ndarray) -> list[np.ndarray]:
-        at = np.minimum(np.searchsorted(grams, keys), len(grams) - 1)
-        return [np.where(grams[at] == keys, x[at], 0) for x in known]
-
-    words, before, pairs, text = _grams(block["text"])
-    (all_words, target_words), single, context, both = count(np.array([_ALL])), count(words), count(before), count(pairs)
-    far = np.maximum(single[0], 1) / np.maximum(all_words, 1)
-    near = (single[1] + SMOOTHING * far) / (target_words + SMOOTHING)
-    sizes = np.bincount(text, minlength=len(block))
-    losses = []
-    for i, share in ((1, near), (0, far)):
-        loss = -np.log((both[i] + SMOOTHING * share) / (context[i] + SMOOTHING))
-        losses.append(pa.array(np.bincount(text, weights=loss, minlength=len(block)) / np.maximum(sizes, 1), mask=sizes == 0))
-    return pa.table([block["doc_id"], pa.array(sizes), *losses], ["doc_id", "n_words", "target_loss", "background_loss"])
-
-
-def entropy_differences(docs: DataFrame, in_target: Column) -> DataFrame:
+
+    def run(block: pa.Table, target: pa.Table) -> pa.Table:
+        rows: list[tuple[int, int, bytes, bytes, bytes]] = []
+        if len(block):
+            words, before, pairs, text = _grams(block["text"])
+            wanted = pc.is_in(block["doc_id"], value_set=target["doc_id"].combine_chunks()).to_numpy()[text]
+            grams, n = _distinct_grams(words, before, pairs)
+            near, n_near = _distinct_grams(words[wanted], before[wanted], pairs[wanted])
+            n_target = np.zeros(len(grams), np.int64)
+            n_target[np.searchsorted(grams, near)] = n_near
+            order, found, at = _in_buckets(grams, buckets)
+            packed, n, n_target = _packed(grams[order] // np.uint64(buckets)), n[order], n_target[order]
+            here = block["block"][0].as_py()
+            rows = [(b, here, packed[i:j].tobytes(), n[i:j].tobytes(), n_target[i:j].tobytes()) for b, i, j in zip(found.tolist(), at[:-1], at[1:], strict=True)]
+        types = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
+        return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], ["bucket", "block", "grams", "n", "n_target"])
+
+    return run
+
+
+def _corpus_counts(bucket: pa.Table) -> pa.Table:
+    """The counts of a bucket's grams over all blocks, for each block in the order in which it sent them."""
+    parts = [_unpacked(x) for x in bucket["grams"].to_pylist()]
+    _, code = np.unique(np.concatenate(parts), return_inverse=True)
+    ends = np.cumsum([len(x) for x in parts])[:-1]
+    columns = []
+    for name in ("n", "n_target"):
+        totals = np.bincount(code, weights=np.frombuffer(b"".join(bucket[name].to_pylist()), np.int64)).astype(np.int64)
+        columns.append(pa.array([x.tobytes() for x in np.split(totals[code], ends)], pa.binary()))
+    return pa.table([bucket["block"], bucket["bucket"], *columns], ["block", "bucket", "n", "n_target"])
+
+
+def _scored(buckets: int):
+    def run(block: pa.Table, counts: pa.Table) -> pa.Table:
+        words, before, pairs, text = _grams(block["text"])
+        grams, _ = _distinct_grams(words, before, pairs)
+        order, counts = _in_buckets(grams, buckets)[0], counts.sort_by("bucket")
+        known = np.zeros((2, len(grams)), np.int64)
+        for row, name in zip(known, ("n", "n_target"), strict=True):
+            row[order] = np.frombuffer(b"".join(counts[name].to_pylist()), np.int64)
+        known[:, known[0] == 1] = 0
+        count = lambda keys: known[:, np.searchsorted(grams, keys)]
+
+        all_words, target_words = count(_ALL) if len(words) else (0, 0)
+        single, context, both = count(words), count(before), count(pairs)
+        far = np.maximum(single[0], 1) / max(all_words, 1)
+        near = (single[1] + SMOOTHING * far) / (target_words + SMOOTHING)
+        sizes = np.bincount(text, minlength=len(block))
+        losses = []
+        for i, share in ((1, near), (0, far)):
+            loss = -np.log((both[i] + SMOOTHING * share) / (context[i] + SMOOTHING))
+            losses.append(pa.array(np.bincount(text, weights=loss, minlength=len(block)) / np.maximum(sizes, 1), mask=sizes == 0))
+        return pa.table([block["doc_id"], pa.array(sizes), *losses], ["doc_id", "n_words", "target_loss", "background_loss"])
+
+    return run
+
+
+def entropy_differences(docs: DataFrame, target: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): words, loss under both models, and their difference.
 
-    The rows where ``in_target`` is true are the target corpus, all rows the background. Words and
+    The rows whose doc_id is in ``target`` are the target corpus, all rows the background. Words and
     pairs that occur only once in the corpus tell nothing and count as unseen. Texts that are null
     or without words have null losses. Repeated rows count as often as they occur.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)).alias("block")
-    blocks = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(in_target, F.lit(False)).alias("in_target"), block)
-    asked = blocks.groupBy("block").applyInArrow(_block_counts, "block bigint, gram bigint, n bigint, n_target bigint")
-    # a block holds each gram once, so no gram has more than a tiny share of these rows
-    everywhere = Window.partitionBy("gram")
-    counts = asked.select("block", "gram", *(F.sum(x).over(everywhere).alias(x) for x in ("n", "n_target"))).where((F.col("n") > 1) | (F.col("gram") == 0))
-    scored = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(_scored, "doc_id bigint, n_words bigint, target_loss double, background_loss double")
+    n = size // BLOCK_BYTES + 1  # of blocks, and of buckets of grams: both keep their size as the corpus grows
+    block = lambda *key: F.pmod(F.xxhash64(*key), F.lit(n)).alias("block")
+    blocks = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").select("*", block(F.coalesce("doc_id", F.xxhash64("text")))).groupBy("block")
+    wanted = target.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id")).distinct().select("*", block("doc_id")).groupBy("block")
+    asked = blocks.cogroup(wanted).applyInArrow(_block_counts(n), "bucket bigint, block bigint, grams binary, n binary, n_target binary")
+    # a block sends each gram once, so no bucket grows with a frequent word
+    counts = asked.groupBy("bucket").applyInArrow(_corpus_counts, "block bigint, bucket bigint, n binary, n_target binary")
+    scored = blocks.cogroup(counts.groupBy("block")).applyInArrow(_scored(n), "doc_id bigint, n_words bigint, target_loss double, background_loss double")
     return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
 
 
 def document_entropy_differences(spark: SparkSession, tables: str) -> DataFrame:
     """All documents against a target of those labelled good and not toxic."""
-    good = read_table(spark, tables, "labels").where("quality = 1 and toxic = 0").select("doc_id", F.lit(True).alias("good")).distinct()
-    return entropy_differences(read_table(spark, tables, "documents").select("doc_id", "text").join(good, "doc_id", "left"), F.col("good"))
+    return entropy_differences(read_table(spark, tables, "documents"), read_table(spark, tables, "labels").where("quality = 1 and toxic = 0"))

@@ -200,7 +200,7 @@ def test_entropy_difference_matches_plain_models(spark, monkeypatch):
     monkeypatch.setattr(entropy_difference, "BLOCK_BYTES", 600)
     texts = [*["red fish swims under blue water"] * 5, *["tax law binds every old company"] * 9, "red fish binds A new company", "fish", None, " "]
     rows = docs(spark, texts)
-    got = {r.doc_id: r for r in entropy_difference.entropy_differences(rows, F.col("doc_id") < 5).collect()}
+    got = {r.doc_id: r for r in entropy_difference.entropy_differences(rows, rows.where("doc_id < 5")).collect()}
     assert len(got) == len(texts) and got[0].difference < 0 < got[5].difference
 
     def counts(some):
@@ -242,7 +242,7 @@ def test_empty_tables_give_empty_results(spark):
     vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
     results = [
         similar_sets.similar_documents(none), similar_sets.one_of_each(none), line_rules.line_verdicts(none, F.col("source")), personal_data.personal_data(none), personal_data.masked(none),
-        source_mixing.mixing_plan(none), length_buckets.length_batches(none), repeated_passages.repeated_passages(none), entropy_difference.entropy_differences(none, F.lit(True)),
+        source_mixing.mixing_plan(none), length_buckets.length_batches(none), repeated_passages.repeated_passages(none), entropy_difference.entropy_differences(none, none),
         toxicity_chain.toxicity(none, chain), vector_search.nearest_vectors(vectors, vectors), chat_examples.conversation_digests(spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")),
     ]
     assert [r.count() for r in results] == [0] * len(results)
