@@ -53,6 +53,16 @@ def _unpacked(data: bytes) -> np.ndarray:
     return grams.view("<u8").ravel()
 
 
+def _written(counts: np.ndarray) -> bytes:
+    """Counts as all their first bytes, then all their second ones, and so on: most are zeros, which compress well."""
+    return np.ascontiguousarray(counts.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _read(data: list[bytes]) -> np.ndarray:
+    parts = [np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(8, -1).T).view("<i8").ravel() for x in data]
+    return np.concatenate([np.zeros(0, np.int64), *parts])
+
+
 def _in_buckets(grams: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order that sorts a block's grams by bucket, the buckets that it has, and where each begins."""
     bucket = (grams % np.uint64(buckets)).astype(np.int64)
@@ -76,7 +86,7 @@ def _block_counts(buckets: int):
             order, found, at = _in_buckets(grams, buckets)
             packed, n, n_target = _packed(grams[order] // np.uint64(buckets)), n[order], n_target[order]
             here = block["block"][0].as_py()
-            rows = [(b, here, packed[i:j].tobytes(), n[i:j].tobytes(), n_target[i:j].tobytes()) for b, i, j in zip(found.tolist(), at[:-1], at[1:], strict=True)]
+            rows = [(b, here, packed[i:j].tobytes(), _written(n[i:j]), _written(n_target[i:j])) for b, i, j in zip(found.tolist(), at[:-1], at[1:], strict=True)]
         types = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
         return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], ["bucket", "block", "grams", "n", "n_target"])
 
@@ -90,8 +100,8 @@ def _corpus_counts(bucket: pa.Table) -> pa.Table:
     ends = np.cumsum([len(x) for x in parts])[:-1]
     columns = []
     for name in ("n", "n_target"):
-        totals = np.bincount(code, weights=np.frombuffer(b"".join(bucket[name].to_pylist()), np.int64)).astype(np.int64)
-        columns.append(pa.array([x.tobytes() for x in np.split(totals[code], ends)], pa.binary()))
+        totals = np.bincount(code, weights=_read(bucket[name].to_pylist())).astype(np.int64)
+        columns.append(pa.array([_written(x) for x in np.split(totals[code], ends)], pa.binary()))
     return pa.table([bucket["block"], bucket["bucket"], *columns], ["block", "bucket", "n", "n_target"])
 
 
@@ -102,7 +112,7 @@ def _scored(buckets: int):
         order, counts = _in_buckets(grams, buckets)[0], counts.sort_by("bucket")
         known = np.zeros((2, len(grams)), np.int64)
         for row, name in zip(known, ("n", "n_target"), strict=True):
-            row[order] = np.frombuffer(b"".join(counts[name].to_pylist()), np.int64)
+            row[order] = _read(counts[name].to_pylist())
         known[:, known[0] == 1] = 0
         count = lambda keys: known[:, np.searchsorted(grams, keys)]
 
