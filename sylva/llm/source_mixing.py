@@ -64,12 +64,12 @@ def mixing_plan(docs: DataFrame, repeats: float | None = REPEATS, entropy: float
     running = F.sum("tokens").over(Window.partitionBy("s").orderBy("slice"))
     budget = F.expr("(passes - floor(passes)) * all")
     ends = slices.withColumn("sum", running).join(passes, "s").where(F.col("sum") > budget).groupBy("s", "passes").agg(F.min(F.struct("slice", (budget - (F.col("sum") - F.col("tokens"))).alias("left"))).alias("end"))
-    planned = rows.join(ends, "s")
-    whole = planned.withColumn("times", F.floor("passes") + (F.col("slice") < F.col("end.slice")).cast("int"))
-    spent = F.sum("tokens").over(Window.partitionBy("s").orderBy("u").rowsBetween(Window.unboundedPreceding, 0))
-    last = planned.where(F.col("slice") == F.col("end.slice")).withColumn("spent", spent).where(F.col("spent") <= F.col("end.left"))
-    columns = ["row", "u", "passes"]
-    out = whole.select(*columns, F.explode(F.expr("sequence(1, int(times))")).alias("mix_pass")).union(last.select(*columns, (F.floor("passes") + 1).cast("int").alias("mix_pass")))
+    # rows meet the plan by source and slice, so a large source is spread over many tasks
+    planned = rows.join(slices.select("s", "slice").join(ends, "s"), ["s", "slice"])
+    spent = F.sum("tokens").over(Window.partitionBy("s", "slice").orderBy("u").rowsBetween(Window.unboundedPreceding, 0))
+    in_last = (F.col("slice") < F.col("end.slice")) | ((F.col("slice") == F.col("end.slice")) & (F.col("spent") <= F.col("end.left")))
+    times = planned.withColumn("spent", spent).withColumn("times", (F.floor("passes") + in_last.cast("int")).cast("int"))
+    out = times.select("row", "u", "passes", F.explode(F.sequence(F.lit(1), "times")).alias("mix_pass"))
     at = F.when(F.col("mix_pass") > F.floor("passes"), F.col("u")).otherwise(draw(F.col("mix_pass")))
     return out.select("row", "mix_pass", F.least((F.col("mix_pass") - 1 + at) / F.col("passes"), F.lit(1.0)).alias("mix_position"))
 
