@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sylva.operators.features import feature_value
+from sylva.operators import trees
 from sylva.operators.trees import NodeTable, Tree
 
 _TREE_TYPE = (
@@ -51,6 +52,12 @@ def _compile(tree: Tree) -> tuple[Column, list[str]]:
     return literal, used
 
 
+def _for_scoring(df: DataFrame, tree: Tree | NodeTable) -> Tree | NodeTable:
+    if isinstance(tree, Tree) and len(tree.nodes) > trees.MAX_NODES:
+        return NodeTable(trees.tree_to_dataframe(df.sparkSession, tree), tree.feature_names, tree.model_uri)
+    return tree
+
+
 def _step(t: Column, x: Column, node: Column) -> Column:
     """The node a row moves to from ``node``: a child, or ``node`` itself at a leaf or a missing value."""
     i = node + 1
@@ -76,6 +83,7 @@ def route(df: DataFrame, tree: Tree | NodeTable, *, keep_path: bool = False, pre
     through it without duplicating work. A :class:`NodeTable` (a tree too large
     to compile) is routed by joins instead.
     """
+    tree = _for_scoring(df, tree)
     if isinstance(tree, NodeTable):
         from sylva.functions.table_routing import route_table
 
@@ -105,6 +113,7 @@ def route(df: DataFrame, tree: Tree | NodeTable, *, keep_path: bool = False, pre
 def predict(df: DataFrame, tree: Tree | NodeTable, *, prefix: str = "_t") -> DataFrame:
     """Add ``raw_prediction`` (leaf class counts), ``probability`` (counts / rows),
     ``prediction`` and ``leaf_index`` (0-based left-to-right leaf position)."""
+    tree = _for_scoring(df, tree)
     if isinstance(tree, NodeTable):
         from sylva.functions.table_routing import predict_table
 

@@ -48,6 +48,11 @@ def measurements_valid() -> Column:
     return _all([F.col(c).isNotNull() & F.col(c).between(lo, hi) for c, (lo, hi) in MEASUREMENT_RANGES.items()])
 
 
+def features_valid() -> Column:
+    """Every measurement present and in range, and each flag group exactly one-hot."""
+    return measurements_valid() & exactly_one_hot(WILDERNESS_FLAGS) & exactly_one_hot(SOIL_FLAGS)
+
+
 def label_valid() -> Column:
     return F.col(LABEL).isNotNull() & F.col(LABEL).isin(1, 2, 3, 4, 5, 6, 7)
 
@@ -73,13 +78,7 @@ def clean_samples(samples: DataFrame) -> DataFrame:
         F.max("surveyed_at").alias("surveyed_at"), F.max_by("_n", "surveyed_at").alias("_n")
     ).where(F.col("_n") == 1)
     current = distinct.join(latest.select(KEY, "surveyed_at"), [KEY, "surveyed_at"])
-    valid = (
-        measurements_valid()
-        & exactly_one_hot(WILDERNESS_FLAGS)
-        & exactly_one_hot(SOIL_FLAGS)
-        & label_valid()
-    )
-    return current.where(valid).select(
+    return current.where(features_valid() & label_valid()).select(
         KEY,
         "site_code",
         "surveyed_at",
@@ -152,20 +151,45 @@ FEED_RULES = [
 def feed_validation_report(feed: DataFrame, late_after_hours: int = 24) -> DataFrame:
     """Number of feed messages breaking each data rule, re-sent copies included.
 
-    'resent' counts rows whose feed_id already arrived earlier; the earliest
-    arrival per feed_id comes from a map-side-combined aggregation joined back
-    on feed_id, so repeated messages of one id never gather in one task.
+    'resent' counts rows whose feed_id already arrived earlier: all messages of
+    an id but those of its earliest arrival. Both counts come from map-side-combined
+    aggregations, so repeated messages of one id never gather in one task.
     """
-    first_seen = feed.groupBy("feed_id").agg(F.min("received_at").alias("_first_received"))
-    flagged = feed.join(first_seen, "feed_id").select(
+    arrivals = feed.groupBy("feed_id", "received_at").agg(F.count(F.lit(1)).alias("_n"))
+    per_id = arrivals.groupBy("feed_id").agg((F.sum("_n") - F.min_by("_n", "received_at")).alias("_again"))
+    resent = per_id.agg(F.sum("_again").alias("resent"))
+    flagged = feed.select(
         any_measurement_null().alias("null_measurement"),
         any_measurement_out_of_range().alias("out_of_range"),
         (~exactly_one_hot(WILDERNESS_FLAGS)).alias("wilderness_not_one_hot"),
         (~exactly_one_hot(SOIL_FLAGS)).alias("soil_not_one_hot"),
-        (F.col("received_at") > F.col("_first_received")).alias("resent"),
         (
             F.col("observed_at") < F.col("received_at") - F.expr(f"INTERVAL {int(late_after_hours)} HOURS")
         ).alias("late"),
     )
-    totals = flagged.agg(*[F.sum(F.col(r).cast("long")).alias(r) for r in FEED_RULES])
-    return _rules_to_rows(totals, FEED_RULES)
+    row_rules = [r for r in FEED_RULES if r != "resent"]
+    totals = flagged.agg(*[F.sum(F.col(r).cast("long")).alias(r) for r in row_rules])
+    return _rules_to_rows(totals, row_rules).unionByName(_rules_to_rows(resent, ["resent"]))
+
+
+def clean_parcels(feed: DataFrame) -> DataFrame:
+    """Each parcel's first message, if its measurements and flag groups are valid, with flags as codes."""
+    rest = [c for c in feed.columns if c != "feed_id"]
+    first = feed.groupBy("feed_id").agg(F.min_by(F.struct(*rest), "received_at").alias("_first")).select("feed_id", "_first.*")
+    return first.where(features_valid()).select(
+        "feed_id", "site_code", "observed_at", *MEASUREMENTS, first_one(WILDERNESS_FLAGS).alias("wilderness"), first_one(SOIL_FLAGS).alias("soil")
+    )
+
+
+def confirmed_classes(labels: DataFrame) -> DataFrame:
+    """The cover class last confirmed for each parcel; missing and unknown classes don't count."""
+    latest = F.max_by(F.col(LABEL), F.struct("labelled_at", "label_id"))
+    return labels.where(label_valid()).groupBy("feed_id").agg(latest.cast("double").alias(LABEL))
+
+
+def retraining_set(clean: DataFrame, feed: DataFrame, labels: DataFrame) -> DataFrame:
+    """The clean samples (source 'survey') and the valid parcels with a confirmed class (source 'feed')."""
+    parcels = clean_parcels(feed).join(confirmed_classes(labels), "feed_id")
+    same = ["site_code", "measured_at", *MEASUREMENTS, "wilderness", "soil", LABEL]
+    survey = clean.withColumnRenamed("surveyed_at", "measured_at").select(F.lit("survey").alias("source"), F.col(KEY).alias("id"), *same)
+    return survey.unionByName(parcels.withColumnRenamed("observed_at", "measured_at").select(F.lit("feed").alias("source"), F.col("feed_id").alias("id"), *same))

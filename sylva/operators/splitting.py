@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sylva.functions.draws import uniform
 from sylva.schema import KEY, LABEL
+from sylva.session import work_dir
 
 DEFAULT_BUCKETS = 1 << 20
 
@@ -141,3 +142,26 @@ def fit_validation_cut(df: DataFrame, fit_fraction: float = 0.9, seed: int = 42,
     """A seeded cut of training rows into a fitting part and a validation part (column ``part``)."""
     u = uniform(seed, "validation", key)
     return df.withColumn("part", F.when(u < fit_fraction, "fit").otherwise("validation"))
+
+
+def site_holdout(clean: DataFrame, seed: int = 42, buckets: int = 1024) -> DataFrame:
+    """Whole survey sites as 'train' or 'test' (columns ``site``, ``split``), at most a tenth of the rows as test.
+
+    Sites are taken in the order of a seeded draw as long as they fit, and then again from those
+    that are small enough for what is left, until no other site fits. A running sum in two steps,
+    over the sites of a bucket and over the buckets, keeps the sites of all buckets spread out.
+    """
+    work_dir(clean.sparkSession)
+    rows = clean.withColumn("site", F.upper(F.trim("site_code")))
+    sites = rows.groupBy("site").agg(F.count(F.lit(1)).alias("_n")).withColumn("_u", uniform(seed, "site_holdout", "site"))
+    sites = sites.select("site", "_n", "_u", F.floor(F.col("_u") * buckets).alias("_b"), F.lit(False).alias("_test")).checkpoint()
+    total = F.sum("_n").alias("n")
+    left = (sites.agg(total).first()["n"] or 0) // 10
+    while not (fitting := sites.where(~F.col("_test") & (F.col("_n") <= left))).isEmpty():
+        before = F.sum("n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
+        per_bucket = fitting.groupBy("_b").agg(total).select("_b", F.coalesce(before, F.lit(0)).alias("_before"))
+        within = F.sum("_n").over(Window.partitionBy("_b").orderBy("_u", "site").rowsBetween(Window.unboundedPreceding, 0))
+        taken = fitting.withColumn("_sum", within).join(per_bucket, "_b").where(F.col("_sum") + F.col("_before") <= left).select("site", F.lit(True).alias("_taken"))
+        left -= taken.join(sites, "site").agg(total).first()["n"]
+        sites = sites.join(taken, "site", "left").withColumn("_test", F.col("_test") | F.col("_taken").isNotNull()).drop("_taken").checkpoint()
+    return rows.join(sites.select("site", F.when(F.col("_test"), "test").otherwise("train").alias("split")), "site")

@@ -6,12 +6,11 @@ saved decision tree: ``id`` (pre-order, root 0), ``prediction``, ``impurity``,
 ``leftChild``/``rightChild`` (-1 for leaves) and ``split`` (feature index, the
 threshold or the categories sent left, number of categories or -1).
 
-A tree is a model: its size is bounded by its depth and the rows it was grown
-on, not by the data it scores. A tree within :data:`MAX_NODES` is read into a
-:class:`Tree` on the driver once and compiled into column expressions
-(``sylva.functions.routing``), so scoring runs on the executors. A larger tree
-stays a :class:`NodeTable` (a DataFrame) and rows are routed to it by joins
-(``sylva.functions.table_routing``).
+A fitted tree is a :class:`Tree` on the driver, as Spark ML's own model is, of any
+size. For scoring, a tree of up to :data:`MAX_NODES` nodes is compiled into column
+expressions (``sylva.functions.routing``); a larger one becomes or stays a
+:class:`NodeTable` (a DataFrame) and rows are routed to it by joins
+(``sylva.functions.table_routing``), with the same results.
 """
 
 from __future__ import annotations
@@ -25,8 +24,8 @@ from pyspark.sql import types as T
 
 from sylva.schema import NUM_CLASS_SLOTS
 
-# Trees up to this many nodes (a full tree of depth 16) are held on the driver and
-# compiled into expressions; larger trees are scored through their node table.
+# Trees up to this many nodes (a full tree of depth 16) are compiled into
+# expressions; larger ones are scored through their node table.
 MAX_NODES = 1 << 17
 
 NODE_SCHEMA = T.StructType(
@@ -92,8 +91,6 @@ class Tree:
     depth_of: dict[int, int] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        if len(self.nodes) > MAX_NODES:
-            raise ValueError(f"tree has {len(self.nodes)} nodes; at most {MAX_NODES} can be compiled")
         if 0 not in self.nodes:
             raise ValueError("tree has no root node 0")
         if not self.depth_of:
@@ -154,17 +151,14 @@ def _node_from_row(r) -> Node:
 
 
 def tree_from_nodes(nodes: DataFrame, feature_names: list[str], model_uri: str | None = None) -> Tree:
-    """Read a node table (one tree) onto the driver, refusing trees above MAX_NODES."""
-    n = nodes.count()
-    if n > MAX_NODES:
-        raise ValueError(f"tree has {n} nodes; at most {MAX_NODES} can be compiled")
+    """Read a node table (one tree) onto the driver."""
     rows = nodes.select(*[f.name for f in NODE_SCHEMA.fields]).collect()
     return Tree({int(r["id"]): _node_from_row(r) for r in rows}, list(feature_names), model_uri)
 
 
 @dataclass
 class NodeTable:
-    """A tree kept as a DataFrame of nodes, for trees above :data:`MAX_NODES`."""
+    """A tree as a DataFrame of nodes, the form in which trees above :data:`MAX_NODES` score rows."""
 
     nodes: DataFrame
     feature_names: list[str]
@@ -207,7 +201,7 @@ def load_stored_model(runs: DataFrame, nodes: DataFrame, model_uri: str | None =
     (model_uri, id) are copies of one node.
     """
     uri, names = _run_of(runs, model_uri)
-    one_tree = nodes.where(F.col("model_uri") == uri).dropDuplicates(["model_uri", "id"]).select(*[f.name for f in NODE_SCHEMA.fields])
+    one_tree = _one_tree(nodes, uri)
     rows = one_tree.limit(MAX_NODES + 1).collect()
     if len(rows) > MAX_NODES:
         return NodeTable(one_tree, names, uri)
@@ -215,11 +209,13 @@ def load_stored_model(runs: DataFrame, nodes: DataFrame, model_uri: str | None =
 
 
 def load_stored_tree(runs: DataFrame, nodes: DataFrame, model_uri: str | None = None) -> Tree:
-    """The stored tree on the driver; raises for trees above :data:`MAX_NODES`."""
-    model = load_stored_model(runs, nodes, model_uri)
-    if isinstance(model, NodeTable):
-        raise ValueError(f"tree {model.model_uri} has more than {MAX_NODES} nodes; score it as a node table")
-    return model
+    """The stored tree on the driver, whatever its size."""
+    uri, names = _run_of(runs, model_uri)
+    return tree_from_nodes(_one_tree(nodes, uri), names, uri)
+
+
+def _one_tree(nodes: DataFrame, uri: str) -> DataFrame:
+    return nodes.where(F.col("model_uri") == uri).dropDuplicates(["model_uri", "id"]).select(*[f.name for f in NODE_SCHEMA.fields])
 
 
 def node_rows(tree: Tree) -> list[tuple]:

@@ -101,6 +101,11 @@ def three_way_split_table(spark: SparkSession, tables_dir: str, seed: int = 42)
     return _written_split(spark, tables_dir, "three_way", seed, splitting.three_way)
 
 
+def site_split_table(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Clean samples with their ``site``, the ``split`` of whole sites and a ``label`` column."""
+    return _written_split(spark, tables_dir, "site", seed, splitting.site_holdout)
+
+
 def stored_tree(spark: SparkSession, tables_dir: str, model_uri: str | None = None) -> Tree:
     """A stored tree (default: the newest run's) with its feature order, on the driver."""
     return load_stored_tree(read_table(spark, tables_dir, RUNS), read_table(spark, tables_dir, NODES), model_uri)

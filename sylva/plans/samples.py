@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylva.operators import cleaning, features, profiling, splitting
-from sylva.plans.common import clean_samples_table
+from sylva.operators import cleaning, drift, features, profiling, splitting
+from sylva.plans.common import clean_samples_table, site_split_table
 from sylva.schema import KEY, LABEL
-from sylva.sources.tables import FEED, SAMPLES, read_table
+from sylva.session import new_output_dir
+from sylva.sources.tables import FEED, PARCEL_LABELS, SAMPLES, read_table
 
 
 def sample_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,3 +107,21 @@ def unseen_category_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed messages breaking each data rule, for monitoring before scoring."""
     return cleaning.feed_validation_report(read_table(spark, tables_dir, FEED))
+
+
+def site_holdout_split(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Whole survey sites assigned to train or test, at most a tenth of the samples to test."""
+    return site_split_table(spark, tables_dir, seed).select(KEY, "site", "split")
+
+
+def drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each feature of the feed's parcels has shifted from the clean samples."""
+    return drift.drift_report(clean_samples_table(spark, tables_dir), cleaning.clean_parcels(read_table(spark, tables_dir, FEED)))
+
+
+def retraining_set_build(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean samples and feed parcels with a confirmed class, written for the next training."""
+    out = output_dir or new_output_dir(spark, "retraining_set")
+    tables = (read_table(spark, tables_dir, name) for name in (FEED, PARCEL_LABELS))
+    cleaning.retraining_set(clean_samples_table(spark, tables_dir), *tables).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)

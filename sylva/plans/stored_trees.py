@@ -10,14 +10,15 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sylva.functions.routing import predict, route
-from sylva.operators import baseline, metrics, node_tables, trees
+from sylva.operators import baseline, metrics, node_tables, registry, trees
 from sylva.plans.common import clean_samples_table, labelled, stored_model, stored_tree, stratified_split_table
 from sylva.schema import KEY
 from sylva.session import work_dir
+from sylva.sources.tables import NODES, RUNS, STAGE_CHANGES, read_table
 
 
 def scored_clean_samples(spark: SparkSession, tables_dir: str, model_uri: str | None = None) -> DataFrame:
@@ -195,3 +196,19 @@ def model_vs_baseline(spark: SparkSession, tables_dir: str, model_uri: str | Non
         s = metrics.summary(scored)
         rows.append(s.select(F.lit(name).alias("model"), "n_rows", "f1_weighted"))
     return rows[0].unionByName(rows[1])
+
+
+def registry_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every registered model version ranked within its model by macro F1 on the clean samples."""
+    runs, nodes = read_table(spark, tables_dir, RUNS), read_table(spark, tables_dir, NODES)
+    versions = registry.current_stages(read_table(spark, tables_dir, STAGE_CHANGES)).select("model_name", "version", "run_id", "stage")
+    stored = runs.where("feature_names is not null").join(nodes.select("model_uri").distinct(), "model_uri", "left_semi").join(versions, "run_id", "left_semi")
+    clean = labelled(clean_samples_table(spark, tables_dir))
+    scores = spark.createDataFrame([], "run_id string, n_scored bigint, f1_macro double")
+    for run in stored.select("run_id", "model_uri").distinct().collect():  # one pass over the samples per model
+        tree = trees.load_stored_model(runs.where(F.col("run_id") == run["run_id"]), nodes, run["model_uri"])
+        m = metrics.summary(predict(clean, tree).where(F.col("prediction").isNotNull()))
+        scores = scores.unionByName(m.select(F.lit(run["run_id"]).alias("run_id"), F.col("n_rows").alias("n_scored"), F.when(F.col("n_rows") > 0, F.col("f1_macro")).alias("f1_macro")))
+    place = F.row_number().over(Window.partitionBy("model_name").orderBy(F.round("f1_macro", 9).desc_nulls_last(), F.desc("version")))
+    ranked = versions.join(scores, "run_id", "left").withColumn("standing", F.when(F.col("f1_macro").isNotNull(), place))
+    return ranked.select("model_name", "version", "run_id", "stage", F.coalesce("n_scored", F.lit(0)).alias("n_scored"), "f1_macro", "standing")

@@ -12,8 +12,10 @@ import hashlib
 import os
 import uuid
 from datetime import datetime, timezone
+from itertools import accumulate
 
 from pyspark import StorageLevel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from sylva.functions.routing import predict
 from sylva.operators import baseline, features as feats, metrics, registry, splitting, trees, tuning
 from sylva.operators.random_splits import grow_random_tree
 from sylva.operators.training import categorical_codes, fit_tree, known_categories, training_frame
-from sylva.plans.common import clean_samples_table, finished_table, stratified_split_table, three_way_split_table
+from sylva.plans.common import clean_samples_table, finished_table, site_split_table, stratified_split_table, three_way_split_table
 from sylva.plans.stored_trees import save_tree
 from sylva.schema import COLLAPSED_FEATURES, KEY, ONEHOT_FEATURES, SOIL, WILDERNESS
 from sylva.session import new_output_dir, work_dir
@@ -117,6 +119,58 @@ def holdout_tree_evaluation(spark: SparkSession, tables_dir: str, seed: int = 42
     return spark.createDataFrame([("tree", n_test, tree_f1), ("baseline", n_test, base_f1)], "model string, n_test bigint, f1_weighted double")
 
 
+def unseen_site_evaluation(spark: SparkSession, tables_dir: str, seed: int = 42, max_depth: int = 20) -> DataFrame:
+    """Test F1 of one tree setting on unseen survey sites, and on the usual split by class."""
+    sites = site_split_table(spark, tables_dir, seed)
+    by_class = stratified_split_table(spark, tables_dir, seed).withColumn("site", F.upper(F.trim("site_code")))
+    rows = []
+    for name, split in (("site", sites), ("class", by_class)):
+        tree = fit_tree(_part(split, "train"), ONEHOT_FEATURES, max_depth=max_depth, max_bins=40, seed=seed)
+        m = metrics.evaluate(predict(_part(split, "test"), tree))
+        shared = split.groupBy("site").agg(F.min("split").alias("a"), F.max("split").alias("b")).where("a <> b").count()
+        rows.append((name, m["n_rows"], shared, m["f1_weighted"], m["f1_macro"]))
+    return spark.createDataFrame(rows, "split string, n_test bigint, n_shared_sites bigint, f1_weighted double, f1_macro double")
+
+
+def forest_evaluation(
+    spark: SparkSession, tables_dir: str, n_trees: int = 20, max_depth: int = 10, seed: int = 42, output_dir: str | None = None
+) -> DataFrame:
+    """Test F1 of a random forest, of a single tree and of the prior baseline.
+
+    Writes the fitted forest and its feature importances under ``output_dir``.
+    """
+    out = output_dir or new_output_dir(spark, "forest")
+    split = stratified_split_table(spark, tables_dir, seed)
+    train, test = _part(split, "train"), _part(split, "test")
+    forest = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, maxBins=40, seed=seed).fit(training_frame(train, ONEHOT_FEATURES))
+    forest.write().save(os.path.join(out, "forest"))
+    shares = [(name, float(x)) for name, x in zip(ONEHOT_FEATURES, forest.featureImportances.toArray(), strict=True)]
+    spark.createDataFrame(shares, "feature string, importance double").coalesce(1).write.mode("errorifexists").parquet(os.path.join(out, "feature_importances"))
+    tree = fit_tree(train, ONEHOT_FEATURES, max_depth=max_depth, max_bins=40, seed=seed)
+    scored = {
+        "forest": forest.transform(training_frame(test, ONEHOT_FEATURES)),
+        "tree": predict(test, tree),
+        "baseline": baseline.prior_predictions(test, baseline.class_shares(train), seed),
+    }
+    found = [(name, metrics.evaluate(df)) for name, df in scored.items()]
+    return spark.createDataFrame([(name, m["n_rows"], m["f1_weighted"], m["f1_macro"]) for name, m in found], "model string, n_test bigint, f1_weighted double, f1_macro double")
+
+
+def depth_overfitting_curve(spark: SparkSession, tables_dir: str, max_depth: int = 20, seed: int = 42) -> DataFrame:
+    """Train and dev scores of a tree at every depth, all cut from one deep fit."""
+    split = three_way_split_table(spark, tables_dir, seed)
+    deep = fit_tree(_part(split, "train"), ONEHOT_FEATURES, max_depth=max_depth, max_bins=40, seed=seed)
+    counts = [tuning.node_label_counts(_part(split, part), deep) for part in ("train", "dev")]
+    rows = []
+    for depth in range(1, max_depth + 1):
+        cut = trees.truncate(deep, depth)
+        on_train, on_dev = (tuning.score_derived(c, deep, cut) for c in counts)
+        rows.append((depth, len(cut.leaves()), on_train["accuracy"], on_dev["accuracy"], on_train["f1_macro"], on_dev["f1_macro"]))
+    best = max(rows, key=lambda r: (r[5], -r[0]))
+    schema = "max_depth int, n_leaves bigint, train_accuracy double, dev_accuracy double, train_f1 double, dev_f1 double, is_best boolean"
+    return spark.createDataFrame([(*r, r is best) for r in rows], schema)
+
+
 # ------------------------------------------------------------------ grid search
 
 
@@ -353,6 +407,14 @@ def adaptive_search(spark: SparkSession, tables_dir: str, budget: int = 1000, se
     return _adaptive_frame(spark, trials)
 
 
+def adaptive_search_budget_curve(spark: SparkSession, tables_dir: str, seed: int = 42, parallelism: int = 4) -> DataFrame:
+    """Best dev macro F1 after each trial of one adaptive search over the whole space."""
+    trials = _adaptive_trials(spark, three_way_split_table(spark, tables_dir, seed), 1000, seed, parallelism)
+    best = list(accumulate((t["f1_macro"] for t in trials), max))
+    rows = [(t["trial_id"], t["f1_macro"], so_far, best[-1] - so_far) for t, so_far in zip(trials, best, strict=True)]
+    return spark.createDataFrame(rows, "trial_id int, f1_macro double, best_so_far double, gain_left double")
+
+
 def _adaptive_frame(spark, trials):
     best = max(trials, key=lambda t: (t["f1_macro"], -t["trial_id"]))["trial_id"]
     rows = [

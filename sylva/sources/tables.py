@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 SAMPLES = "cover_samples"
 SURVEY_LINES = "survey_lines"
 FEED = "parcel_feed"
+PARCEL_LABELS = "parcel_labels"
 RUNS = "tuning_runs"
 TRIALS = "tuning_trials"
 NODES = "model_nodes"
