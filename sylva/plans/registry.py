@@ -11,6 +11,13 @@ from sylva.session import new_output_dir
 from sylva.sources.tables import RUNS, STAGE_CHANGES, TRIALS, read_table
 
 
+def read_log(spark: SparkSession, tables_dir: str, name: str, registry_dir: str | None = None) -> DataFrame:
+    """A log table of ``tables_dir``, with the rows that training jobs have appended under ``registry_dir``."""
+    given = read_table(spark, tables_dir, name)
+    path = os.path.join(registry_dir, name) if registry_dir else None
+    return given.unionByName(spark.read.parquet(path)) if path and _has_rows(spark, path) else given
+
+
 def search_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per search run: trials, failures and the winning trial with its parameters."""
     return registry.search_report(read_table(spark, tables_dir, TRIALS))
@@ -26,21 +33,21 @@ def run_param_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.run_param_table(read_table(spark, tables_dir, RUNS))
 
 
-def find_run(spark: SparkSession, tables_dir: str, experiment: str = "cover-type-hpo", run_name: str = "best_ABCMeta") -> DataFrame:
-    """The newest run with an exact name in an experiment."""
-    return registry.find_run(read_table(spark, tables_dir, RUNS), experiment, run_name).select(
+def find_run(spark: SparkSession, tables_dir: str, experiment: str = "cover-type-hpo", run_name: str = "best_ABCMeta", registry_dir: str | None = None) -> DataFrame:
+    """The newest run with an exact name in an experiment, among given and newly trained ones."""
+    return registry.find_run(read_log(spark, tables_dir, RUNS, registry_dir), experiment, run_name).select(
         "run_id", "status", "started_at", "model_uri"
     )
 
 
-def current_model_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def current_model_stages(spark: SparkSession, tables_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Current stage of every model version."""
-    return registry.current_stages(read_table(spark, tables_dir, STAGE_CHANGES)).drop("_last_change_id")
+    return registry.current_stages(read_log(spark, tables_dir, STAGE_CHANGES, registry_dir)).drop("_last_change_id")
 
 
-def production_model_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def production_model_lookup(spark: SparkSession, tables_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Production version, run and stored tree of each model name."""
-    return registry.production_lookup(read_table(spark, tables_dir, STAGE_CHANGES), read_table(spark, tables_dir, RUNS))
+    return registry.production_lookup(*(read_log(spark, tables_dir, name, registry_dir) for name in (STAGE_CHANGES, RUNS)))
 
 
 def promote_model_version(

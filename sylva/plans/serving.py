@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sylva.functions.routing import predict, route
 from sylva.operators import node_tables, registry, trees
 from sylva.plans.common import stored_model
+from sylva.plans.registry import read_log
 from sylva.session import new_output_dir
 from sylva.sources.tables import FEED, NODES, RUNS, read_table
 
@@ -33,6 +34,7 @@ def serve_named_run(
     experiment: str = "cover-type-hpo",
     run_name: str = "best_ABCMeta",
     output_dir: str | None = None,
+    registry_dir: str | None = None,
 ) -> DataFrame:
     """Find the newest run of a name, load its tree, score the feed and explain it.
 
@@ -41,13 +43,13 @@ def serve_named_run(
     run gives no rows.
     """
     out = output_dir or new_output_dir(spark, "serve")
-    runs = read_table(spark, tables_dir, RUNS)
+    runs = read_log(spark, tables_dir, RUNS, registry_dir)
     found = registry.find_run(runs, experiment, run_name, require_model=True).select("run_id", "model_uri").collect()
     schema = "feed_id bigint, received_at timestamp, run_id string, prediction double"
     if not found:
         return spark.createDataFrame([], schema)
     run_id, uri = found[0]["run_id"], found[0]["model_uri"]
-    tree = trees.load_stored_model(runs, read_table(spark, tables_dir, NODES), uri)
+    tree = trees.load_stored_model(runs, read_log(spark, tables_dir, NODES, registry_dir), uri)
     feed = read_table(spark, tables_dir, FEED)
     predictions = predict(feed, tree).select("feed_id", "received_at", F.lit(run_id).alias("run_id"), "prediction")
     predictions.write.mode("errorifexists").parquet(os.path.join(out, "predictions"))

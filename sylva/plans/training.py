@@ -25,9 +25,11 @@ from sylva.operators import baseline, features as feats, metrics, registry, spli
 from sylva.operators.random_splits import grow_random_tree
 from sylva.operators.training import categorical_codes, fit_tree, known_categories, training_frame
 from sylva.plans.common import clean_samples_table, finished_table, site_split_table, stratified_split_table, three_way_split_table
+from sylva.plans.registry import current_model_stages, find_run, production_model_lookup, promote_model_version, read_log
 from sylva.plans.stored_trees import save_tree
 from sylva.schema import COLLAPSED_FEATURES, KEY, ONEHOT_FEATURES, SOIL, WILDERNESS
 from sylva.session import new_output_dir, work_dir
+from sylva.sources.tables import FEED, NODES, RUNS, STAGE_CHANGES, read_table
 
 CATEGORICAL = [WILDERNESS, SOIL]
 
@@ -442,7 +444,8 @@ def adaptive_tuned_tree(
 
     Appends every trial to ``<registry>/tuning_trials``, the run to
     ``<registry>/tuning_runs``, stores the tree under ``<registry>/runs/<run_id>/model``
-    and registers a new version (stage None) in ``<registry>/stage_changes``.
+    and its nodes in ``<registry>/model_nodes``, and registers the next version (stage None)
+    in ``<registry>/stage_changes``. Lookup and serving jobs given the registry find all of it.
     """
     started = datetime.now(timezone.utc).replace(tzinfo=None)
     reg = registry_dir or os.path.join(work_dir(spark), "registry")
@@ -455,6 +458,7 @@ def adaptive_tuned_tree(
     model_uri = f"runs:/{run_id}/model"
     tree.model_uri = model_uri
     save_tree(spark, tree, os.path.join(reg, "runs", run_id, "model"))
+    registry.append(trees.tree_to_dataframe(spark, tree).withColumn("model_uri", F.lit(model_uri)), os.path.join(reg, NODES))
     params = {"max_depth": str(best["max_depth"]), "splitter": best["splitter"],
               "min_impurity_decrease": str(best["min_impurity_decrease"]), "criterion": best["criterion"]}
     now = datetime.now(timezone.utc).replace(tzinfo=None)
@@ -471,21 +475,45 @@ def adaptive_tuned_tree(
         model_uri=model_uri, feature_names=ONEHOT_FEATURES, started_at=started,
     )
     registry.append(record, os.path.join(reg, "tuning_runs"))
-    _register_version(spark, reg, model_name, run_id, now)
+    _register_version(spark, tables_dir, reg, model_name, run_id, now)
     return record.select("run_id", "run_name", "params", F.col("metrics")["f1_score"].alias("f1_score"),
                          F.col("metrics")["f1_score_in_evaluation"].alias("f1_score_in_evaluation"), "model_uri")
 
 
-def _register_version(spark: SparkSession, reg: str, model_name: str, run_id: str, at: datetime) -> None:
-    """Append a new version of ``model_name`` in stage None to the registry's stage log."""
-    path = os.path.join(reg, "stage_changes")
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
-    exists = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-    top_id, top_version = 0, 0
-    if exists:
-        log = spark.read.parquet(path)
-        r = log.agg(F.max("change_id").alias("c"), F.max(F.when(F.col("model_name") == model_name, F.col("version"))).alias("v")).collect()[0]
-        top_id, top_version = r["c"] or 0, r["v"] or 0
-    row = (top_id + 1, model_name, top_version + 1, run_id, "None", at, "svc_trainer")
-    registry.append(spark.createDataFrame([row], registry.STAGE_CHANGE_SCHEMA), path)
+def _register_version(spark: SparkSession, tables_dir: str, reg: str, model_name: str, run_id: str, at: datetime) -> None:
+    """Append the next version of ``model_name``, in stage None, to the registry's stage log."""
+    of_model = F.when(F.col("model_name") == model_name, F.col("version"))
+    top = read_log(spark, tables_dir, STAGE_CHANGES, reg).agg(F.max("change_id").alias("change"), F.max(of_model).alias("version")).first()
+    row = ((top["change"] or 0) + 1, model_name, (top["version"] or 0) + 1, run_id, "None", at, "svc_trainer")
+    registry.append(spark.createDataFrame([row], registry.STAGE_CHANGE_SCHEMA), os.path.join(reg, STAGE_CHANGES))
+
+
+def tune_promote_serve(
+    spark: SparkSession,
+    tables_dir: str,
+    experiment: str = "cover-type-hpo",
+    run_name: str = "best_ABCMeta",
+    model_name: str = "cover_tree_onehot",
+    registry_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Tune, log and register a tree, promote it, and score the feed with what a new session finds.
+
+    The predictions are written to ``output_dir``, each with the model version and run behind it.
+    """
+    reg = registry_dir or os.path.join(work_dir(spark), "registry")
+    out = output_dir or new_output_dir(spark, "served_feed")
+    run_id = adaptive_tuned_tree(spark, tables_dir, run_name, experiment, model_name, registry_dir=reg).first()["run_id"]
+    version = current_model_stages(spark, tables_dir, reg).where(F.col("run_id") == run_id).first()["version"]
+    promote_model_version(spark, tables_dir, [(model_name, version)], os.path.join(reg, STAGE_CHANGES))
+
+    later = spark.newSession()
+    found = find_run(later, tables_dir, experiment, run_name, reg).first()
+    live = production_model_lookup(later, tables_dir, reg).where(F.col("model_name") == model_name).first()
+    if found["run_id"] != live["run_id"]:
+        raise RuntimeError(f"run {live['run_id']} is in production, but {found['run_id']} is the newest {run_name}")
+    tree = trees.load_stored_model(*(read_log(later, tables_dir, name, reg) for name in (RUNS, NODES)), live["model_uri"])
+    behind = [F.lit(live[name]).alias(name) for name in ("model_name", "version", "run_id")]
+    scored = predict(read_table(later, tables_dir, FEED), tree).select("feed_id", "received_at", *behind, "prediction")
+    scored.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)

@@ -17,20 +17,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.functions.routing import predict
-from sylva.operators import registry, trees
+from sylva.operators import trees
+from sylva.plans.registry import production_model_lookup, read_log
 from sylva.schema import FEED_SCHEMA
 from sylva.session import new_output_dir
-from sylva.sources.tables import FEED, NODES, RUNS, STAGE_CHANGES, read_table, table_path
+from sylva.sources.tables import FEED, NODES, RUNS, table_path
 
 
-def production_tree(spark: SparkSession, tables_dir: str, model_name: str = "cover_tree_onehot") -> trees.Tree | trees.NodeTable:
+def production_tree(
+    spark: SparkSession, tables_dir: str, model_name: str = "cover_tree_onehot", registry_dir: str | None = None
+) -> trees.Tree | trees.NodeTable:
     """The production version's tree of ``model_name``; the newest stored tree if none."""
-    runs = read_table(spark, tables_dir, RUNS)
-    prod = registry.production_lookup(read_table(spark, tables_dir, STAGE_CHANGES), runs).where(
+    prod = production_model_lookup(spark, tables_dir, registry_dir).where(
         (F.col("model_name") == model_name) & F.col("model_uri").isNotNull()
     ).select("model_uri").collect()
     uri = prod[0]["model_uri"] if prod else None
-    return trees.load_stored_model(runs, read_table(spark, tables_dir, NODES), uri)
+    return trees.load_stored_model(*(read_log(spark, tables_dir, name, registry_dir) for name in (RUNS, NODES)), uri)
 
 
 def start_feed_scoring(
@@ -77,12 +79,12 @@ def _stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
 
 
 def stream_score_feed(
-    spark: SparkSession, tables_dir: str, model_name: str = "cover_tree_onehot", output_dir: str | None = None
+    spark: SparkSession, tables_dir: str, model_name: str = "cover_tree_onehot", output_dir: str | None = None, registry_dir: str | None = None
 ) -> DataFrame:
     """Score the feed as a stream with the current production tree; return what was written."""
     base = output_dir or new_output_dir(spark, "feed_stream")
     out, ckpt = os.path.join(base, "predictions"), os.path.join(base, "checkpoint")
-    tree = production_tree(spark, tables_dir, model_name)
+    tree = production_tree(spark, tables_dir, model_name, registry_dir)
     query = start_feed_scoring(spark, table_path(tables_dir, FEED), tree, out, ckpt)
     query.awaitTermination()
     return spark.read.parquet(out)

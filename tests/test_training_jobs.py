@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sylva.functions.routing import predict
 from sylva.operators import trees
 from sylva.operators.training import fit_tree
+from sylva.plans import registry as plans_registry
 from sylva.plans import samples, serving, stored_trees, training
 from sylva.plans.common import clean_samples_table, stratified_split_table, three_way_split_table
 from sylva.schema import MEASUREMENTS, ONEHOT_FEATURES
@@ -57,9 +58,18 @@ def test_baseline_shares_and_draws(spark, small, n_test):
     assert sum(r.prior for r in rows) == pytest.approx(1) and sum(r.n_predicted for r in rows) == n_test
 
 
+def test_stored_tree_and_baseline_scores(spark, small, n_test):
+    rows = {r.model: r for r in stored_trees.model_vs_baseline(spark, small).collect()}
+    test = stratified_split_table(spark, small).where("split = 'test'")
+    pairs = [(r.label, r.prediction) for r in predict(test, stored_trees.stored_tree(spark, small)).collect() if r.prediction is not None]
+    f1 = lambda c: 2 * sum(y == p == c for y, p in pairs) / max(sum((y == c) + (p == c) for y, p in pairs), 1)
+    assert rows["tree"].n_rows == len(pairs) and rows["tree"].f1_weighted == pytest.approx(sum(f1(y) for y, _ in pairs) / len(pairs))
+    # guessing by shares gets the sum of their squares right, give or take chance
+    assert rows["baseline"].n_rows == n_test
+    assert rows["baseline"].f1_weighted == pytest.approx(sum(r.prior**2 for r in training.prior_baseline(spark, small).collect()), abs=0.1)
+
+
 def test_models_beat_the_baseline_on_the_same_rows(spark, small, n_test, tmp_path):
-    stored = {r.model: r for r in stored_trees.model_vs_baseline(spark, small).collect()}
-    assert stored["tree"].f1_weighted > stored["baseline"].f1_weighted
     rows = {r.model: r for r in training.forest_evaluation(spark, small, n_trees=5, output_dir=str(tmp_path / "out")).collect()}
     assert {r.n_test for r in rows.values()} == {n_test} and set(rows) == {"forest", "tree", "baseline"}
     assert min(rows["forest"].f1_weighted, rows["tree"].f1_weighted) > rows["baseline"].f1_weighted
@@ -106,7 +116,7 @@ def test_unseen_sites(spark, small, n_test):
     assert rows["site"].n_test == samples.site_holdout_split(spark, small).where("split = 'test'").count()
 
 
-def test_adaptive_search_and_its_records(spark, small, tmp_path):
+def test_adaptive_search_tries_every_setting_once(spark, small):
     trials = sorted(training.adaptive_search(spark, small).collect(), key=lambda t: t.trial_id)
     assert len({t[1:5] for t in trials}) == 880 == len(trials)
     assert sum(t.is_best for t in trials) == 1
@@ -115,12 +125,28 @@ def test_adaptive_search_and_its_records(spark, small, tmp_path):
         assert r.f1_macro == trials[i].f1_macro and r.best_so_far == max(t.f1_macro for t in trials[: i + 1])
     assert curve[-1].gain_left == 0
 
+
+def test_a_trained_model_is_found_promoted_and_served(spark, small, tmp_path, monkeypatch):
+    # the search has a test of its own; here two settings stand in for its trials
+    setting = {"splitter": "best", "min_impurity_decrease": 0.0, "criterion": "gini", "n_dev": 1}
+    trials = [{"trial_id": i, "max_depth": 3 + i, "f1_macro": 0.2 + i / 10, **setting} for i in range(2)]
+    monkeypatch.setattr(training, "_adaptive_trials", lambda *_: trials)
     registry = str(tmp_path / "registry")
     runs = [training.adaptive_tuned_tree(spark, small, registry_dir=registry).first() for _ in range(2)]
-    assert runs[0].run_id != runs[1].run_id and runs[0].f1_score == max(t.f1_macro for t in trials)
-    assert spark.read.parquet(os.path.join(registry, "tuning_trials")).count() == 2 * 880
+    assert runs[0].run_id != runs[1].run_id and runs[0].f1_score == 0.2 + 1 / 10
+    assert spark.read.parquet(os.path.join(registry, "tuning_trials")).count() == 2 * len(trials)
+    given = max(r.version for r in plans_registry.current_model_stages(spark, small).where("model_name = 'cover_tree_onehot'").collect())
     versions = spark.read.parquet(os.path.join(registry, "stage_changes")).collect()
-    assert {r.run_id: r.version for r in versions} == {runs[0].run_id: 1, runs[1].run_id: 2}
+    assert {r.run_id: r.version for r in versions} == {runs[0].run_id: given + 1, runs[1].run_id: given + 2}
+
+    served = training.tune_promote_serve(spark, small, registry_dir=registry).collect()
+    assert {r.version for r in served} == {given + 3} and len({r.run_id for r in served}) == 1
+    stages = plans_registry.current_model_stages(spark, small, registry).where("model_name = 'cover_tree_onehot' and stage = 'Production'").collect()
+    assert [(r.version, r.run_id) for r in stages] == [(given + 3, served[0].run_id)]
+    # the promoted tree is what the other serving jobs use as well
+    want = sorted((r.feed_id, r.received_at, r.prediction or 0) for r in served)
+    for job in (serving.serve_named_run, feed_scoring.stream_score_feed):
+        assert sorted((r.feed_id, r.received_at, r.prediction or 0) for r in job(spark, small, registry_dir=registry).collect()) == want
 
 
 def test_batch_and_stream_score_the_feed_alike(spark, small):
