@@ -1,13 +1,13 @@
 """Approximate nearest neighbours by cosine over balanced posting lists.
 
-A bounded sample gives the centroids of the lists, which an in-memory neighbour graph searches.
-Every vector is indexed in its nearest list and, near a border, in others as well. A query opens
-the lists whose centroids are nearly as close as the nearest one; members are compared exactly.
+A bounded sample gives the centroids of the lists. Every vector is indexed in its nearest list and,
+near a border, in others as well, found by an in-memory neighbour graph. A query opens all lists
+whose centroids are nearly as close as the nearest one; members are compared exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,10 +21,11 @@ from sylva.sources.tables import read_table
 #: Vectors sampled to fit the centroids, in the order of a hash of vec_id.
 SAMPLE = 20_000
 LIST_SIZE, MAX_LISTS = 400, 4096
-#: Lists that a vector is copied to, and that a query opens, at most; and how much farther than the
-#: nearest centroid, as a ratio of cosine distances, those centroids may be.
+#: Lists that a vector is copied to, at most; and how much farther than the nearest centroid, as a
+#: ratio of cosine distances, the centroids of those lists and of the lists that a query opens may be.
+#: The opened lists have no fixed number: the more lists there are, the more of them hold neighbours.
 COPIES, COPY_RATIO = 3, 1.15
-PROBES, PROBE_RATIO = 32, 1.6
+PROBE_RATIO = 1.6
 #: Members and queries that one task compares at a time; longer lists are dealt out.
 CHUNK, QUERY_CHUNK = 8192, 1024
 
@@ -62,6 +63,13 @@ class Lists:
             row, place = np.nonzero(1 - found <= ratio * (1 - found[:, :1]) + 1e-6)
             yield row + at, lists[row, place]
 
+    def within(self, vectors: np.ndarray, ratio: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(row, list) pairs of all lists within ``ratio`` of the nearest."""
+        for at in range(0, len(vectors), 64):
+            far = 1 - _unit(vectors[at : at + 64].astype(np.float32)) @ self.centroids.T
+            row, found = np.nonzero(far <= ratio * far.min(axis=1, keepdims=True) + 1e-6)
+            yield row + at, found
+
 
 def fit_lists(sample: np.ndarray, n_lists: int, rounds: int = 12, degree: int = 16) -> Lists:
     """Spherical k-means in which full lists repel, so that list sizes stay balanced."""
@@ -91,11 +99,11 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _in_lists(lists: Lists, width: int, ratio: float):
+def _in_lists(pairs: Callable[[np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                for row, found in lists.nearest(_matrix(batch.column("vector")), width, ratio):
+                for row, found in pairs(_matrix(batch.column("vector"))):
                     yield pa.record_batch([pa.array(found, pa.int32()), *batch.take(pa.array(row)).columns], ["list", "id", "vector"])
 
     return run
@@ -137,8 +145,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
     lists = fit_lists(_matrix(sample["vector"]), min(MAX_LISTS, max(1, n // LIST_SIZE)))
 
     kind = f"list int, {members.schema.simpleString()[7:-1].replace('id:', 'id ').replace('vector:', 'vector ').replace(',', ', ')}"
-    indexed = kept(members.mapInArrow(_in_lists(lists, COPIES, COPY_RATIO), kind))
-    searched = kept(asked.mapInArrow(_in_lists(lists, PROBES, PROBE_RATIO), kind))
+    indexed = kept(members.mapInArrow(_in_lists(lambda x: lists.nearest(x, COPIES, COPY_RATIO)), kind))
+    searched = kept(asked.mapInArrow(_in_lists(lambda x: lists.within(x, PROBE_RATIO)), kind))
     parts = lambda df, size, name: df.groupBy("list").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
     plan = parts(indexed, CHUNK, "parts").join(parts(searched, QUERY_CHUNK, "query_parts"), "list")
     deal = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")

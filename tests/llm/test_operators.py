@@ -236,6 +236,16 @@ def test_nearest_vectors_match_all_pairs(spark):
     assert [(r.query_id, r.vec_id) for r in got] == want
 
 
+def test_neighbours_are_found_among_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "LIST_SIZE", 20)
+    x = np.random.default_rng(4).normal(size=(8100, 64)).astype(np.float32)
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(8100), "embedding": pa.array(list(x))}))
+    got = {(r.query_id, r.vec_id) for r in vector_search.nearest_vectors(rows.where("vec_id < 8000"), rows.where("vec_id >= 8000")).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    want = {(q, int(j)) for q in range(8000, 8100) for j in np.argsort(-(unit[:8000] @ unit[q]))[:5]}
+    assert len(got & want) >= 0.9 * len(want)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = docs(spark, [None]).where("doc_id < 0")
     chain = toxicity_chain.fit_chain(docs(spark, ["a b", "c d"]).withColumn("y", (F.col("doc_id") % 2).cast("int")), ["y"])
