@@ -1,12 +1,14 @@
 """Passages that repeat across documents, by content-defined chunking with a gear rolling hash.
 
-A text is cut where the hash of its last 32 bytes has zeros in given places, so equal passages are
-cut alike wherever they stand and whatever was inserted before them. Chunks are compared by digest.
+A text is cut where the hash of its last 32 bytes is the least among its neighbours, so equal passages are
+cut alike wherever they stand and whatever was inserted before them. Chunks are compared by digest;
+from each shared chunk, both texts are then compared character by character as far as they agree.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +16,15 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sylva.llm.staging import kept
 from sylva.llm.words import text_bytes
 from sylva.sources.tables import read_table
 
 _GEAR = np.random.default_rng(7).integers(0, 2**32, 256, dtype=np.uint32)
-#: A cut every 32 bytes on average, in the bits that the oldest of the 32 bytes still reach.
-_MASK = np.uint32(0b11111 << 27)
+#: Bytes of a chunk. A cut's hash is the least of the 24 before and after it, which leaves few long chunks.
 LEAST, MOST = 24, 1024
-#: A repeated run of chunks shorter than this many characters is a phrase, not a passage.
+_EDGE = np.full(LEAST, 2**32 - 1, np.uint32)
+#: Repeated text shorter than this many characters is a phrase, not a passage.
 PASSAGE = 120
 
 
@@ -30,8 +33,11 @@ def cuts(data: np.ndarray) -> list[int]:
     h = _GEAR[data]
     for width in (1, 2, 4, 8, 16):
         h[width:] += h[:-width] << np.uint32(width)
+    near = np.concatenate((_EDGE, h, _EDGE))
+    for width in (1, 2, 4, 8, 8):
+        near = np.minimum(near[:-width], near[width:])
     ends, last = [], 0
-    for end in (*(np.flatnonzero((h & _MASK) == 0) + 1).tolist(), len(data)):
+    for end in (*(np.flatnonzero((h <= near[: len(h)]) & (h <= near[LEAST + 1 :])) + 1).tolist(), len(data)):
         while end - last > MOST:
             last += MOST
             ends.append(last)
@@ -60,6 +66,40 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(digests, pa.int64()), pa.array(ids, pa.int64()), pa.array(np.concatenate(starts or none), pa.int32()), pa.array(np.concatenate(stops or none), pa.int32())], ["digest", "doc_id", "start", "stop"])
 
 
+def _reach(most: int, same: Callable[[int], bool]) -> int:
+    """The greatest length up to ``most`` that is the ``same`` in two texts, as all shorter ones are."""
+    high = 32
+    while high < most and same(high):
+        high *= 2
+    return bisect_left(range(1, min(high, most) + 1), True, key=lambda n: not same(n))
+
+
+def shared_ranges(text: str, other: str, chunks: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """Ranges of ``text`` that ``other`` holds, around ``chunks`` (start, stop, start in other).
+
+    Blanks at the ends of what a chunk is extended by don't count.
+    """
+    reached: dict[int, int] = {}
+    for start, stop, at in sorted(chunks):
+        shift = start - at
+        if start < reached.get(shift, 0) or text[start:stop] != other[at : stop - shift]:
+            continue
+        before = _reach(min(start, at), lambda n: text[start - n : start] == other[at - n : at])
+        after = _reach(min(len(text) - stop, len(other) - stop + shift), lambda n: text[stop : stop + n] == other[stop - shift : stop - shift + n])
+        reached[shift] = stop + after
+        yield start - len(text[start - before : start].lstrip()), stop + len(text[stop : stop + after].rstrip())
+
+
+def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        out = []
+        for row in map(batch.slice, range(batch.num_rows), [1] * batch.num_rows):
+            doc_id, first, chunks, text, other = (c[0].as_py() for c in row.columns)
+            out += [(doc_id, first, *x) for x in shared_ranges(text, other, [(c["start"], c["stop"], c["at"]) for c in chunks])]
+        kinds = {"doc_id": pa.int64(), "first_doc_id": pa.int64(), "start": pa.int32(), "stop": pa.int32()}
+        yield pa.record_batch([pa.array([r[i] for r in out], t) for i, t in enumerate(kinds.values())], list(kinds))
+
+
 def repeated_passages(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that another document holds already, as character ranges.
 
@@ -67,11 +107,17 @@ def repeated_passages(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
     with text of the passage, which keeps it.
     Rows without a doc_id take no part; repeated rows count as one document.
     """
-    chunks = docs.where("doc_id is not null and text is not null").select("doc_id", "text").mapInArrow(_chunks, "digest bigint, doc_id bigint, start int, stop int")
-    first = chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).where("first_doc_id <> last").drop("last")
-    again = chunks.join(first, "digest").where("doc_id <> first_doc_id").drop("digest").distinct()
+    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    chunks = texts.mapInArrow(_chunks, "digest bigint, doc_id bigint, start int, stop int")
+    first = chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id <> last").drop("last")
+    again = chunks.join(first, "digest").where("doc_id <> first.doc_id")
+    pairs = kept(again.groupBy("doc_id", F.col("first.doc_id").alias("first_doc_id")).agg(F.collect_set(F.struct("start", "stop", F.col("first.start").alias("at"))).alias("chunks")))
+    # both joins read one shuffle of the texts, as neither side renames its columns
+    both = pairs.alias("p").join(texts.alias("a"), F.expr("p.doc_id = a.doc_id")).join(texts.alias("b"), F.expr("first_doc_id = b.doc_id"))
+    ranges = both.select("p.doc_id", "first_doc_id", "chunks", "a.text", F.col("b.text").alias("other")).mapInArrow(_extended, "doc_id bigint, first_doc_id bigint, start int, stop int")
     in_text = Window.partitionBy("doc_id").orderBy("start", "stop")
-    runs = again.withColumn("new", F.coalesce((F.col("start") > F.lag("stop").over(in_text)).cast("int"), F.lit(1))).withColumn("run", F.sum("new").over(in_text))
+    reached = F.max("stop").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    runs = ranges.withColumn("new", F.coalesce((F.col("start") > reached).cast("int"), F.lit(1))).withColumn("run", F.sum("new").over(in_text))
     found = runs.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("first_doc_id").alias("first_doc_id"))
     return found.where(F.col("stop") - F.col("start") >= passage).select("doc_id", "start", "stop", "first_doc_id")
 

@@ -186,6 +186,14 @@ def test_repeated_passages_survive_insertions(spark):
     assert left.columns == rows.columns and left.count() == rows.count()
 
 
+def test_short_repeated_passages_are_found_whole(spark):
+    passages = [prose(1000 + i, 51).strip() for i in range(300)]
+    texts = [f"{prose(2000 + i, 30)}<{p}>{prose(3000 + i, 20)}" for i, p in enumerate(passages)] + [f"{prose(4000 + i, 25)}({p}){prose(5000 + i, 30)}" for i, p in enumerate(passages)]
+    got = {(r.first_doc_id, r.doc_id, r.start, r.stop) for r in repeated_passages.repeated_passages(docs(spark, texts)).collect()}
+    want = {(i, 300 + i, (at := texts[300 + i].index("(") + 1), at + len(p)) for i, p in enumerate(passages)}
+    assert got == want
+
+
 def test_chain_finds_held_out_toxic_texts(spark):
     bad = ["zounds", "fiend", "knave"]
     text = lambda i: prose(i, 60) + (" ".join(["", bad[i % 3], "and", bad[(i + 1) % 3] + "!"]) if i % 4 == 0 else "")
