@@ -26,9 +26,11 @@ PATTERNS = {
 _HINTS = {"email": r"@[A-Za-z0-9-]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 FOUND = "context"
 KINDS = [*PATTERNS, FOUND]
-#: Two words, then a value of seven characters or more that holds a digit.
-_VALUE = r"(?<![^\s])[^\s]{1,40}\s+[^\s]{1,40}?[\s=:\"']++(?=[A-Za-z_@.+-]{0,60}[0-9])[A-Za-z0-9_@.+-]{7,80}(?<=[A-Za-z0-9])(?![^\s\"',.;)])"
-_LEAD = r"^([^\s]+\s+[^\s]+?[\s=:\"']++)"
+#: A value of seven characters or more that holds a digit, and the two words or fewer that end a text.
+_VALUE = r"(?<![^\s=:\"'])(?=[A-Za-z_@.+-]{0,60}[0-9])[A-Za-z0-9_@.+-]{7,80}(?<=[A-Za-z0-9])(?![^\s\"',.;)])"
+_LEAD = r"(?<![^\s])(?:[^\s]++\s++)?[^\s]+?[\s=:\"']*$"
+#: Characters before a value that hold its context, even where that is two other values.
+_BEFORE = 200
 TRUST, SUPPORT, ROUNDS = 0.9, 3, 3
 
 
@@ -95,15 +97,18 @@ def trusted_contexts(seen: DataFrame, rounds: int = ROUNDS, trust: float = TRUST
     return known_share.where(F.col("trust") >= trust).select("context")
 
 
+def _context(text: Column, start: Column) -> Column:
+    """The words that lead up to a value, in lower case; other values among them are written as #."""
+    before = F.regexp_replace(F.substr(text, F.greatest(start - _BEFORE, F.lit(0)) + 1, F.least(start, F.lit(_BEFORE))), _VALUE, "#")
+    return F.lower(F.regexp_replace(F.regexp_extract(before, _LEAD, 0), r"\s+", " "))
+
+
 def _searched(docs: DataFrame) -> DataFrame:
     """Distinct texts with anything to find: their base spans, and values with their contexts."""
     texts = docs.where(F.col("text").rlike(r"[0-9@]")).select(F.xxhash64("text").alias("text_id"), "text")
     values = F.transform(
         _placed(F.col("text"), _VALUE),
-        lambda x: F.struct(
-            F.lower(F.regexp_replace(F.regexp_extract(x["value"], _LEAD, 1), r"\s+", " ")).alias("context"),
-            (x["start"] + F.length(F.regexp_extract(x["value"], _LEAD, 1))).alias("start"), x["stop"].alias("stop"), F.regexp_replace(x["value"], _LEAD, "").alias("value"),
-        ),
+        lambda x: F.struct(_context(F.col("text"), x["start"]).alias("context"), x["start"].alias("start"), x["stop"].alias("stop"), x["value"].alias("value")),
     )
     return texts.select("text_id", base_spans(F.col("text")).alias("base"), values.alias("values")).where("size(base) + size(values) > 0").dropDuplicates(["text_id"])
 

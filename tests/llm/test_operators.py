@@ -146,6 +146,14 @@ def test_contexts_find_unseen_identifiers(spark):
     assert "login [CONTEXT] then" in text[12] and "login [EMAIL] and" in text[0] and "2024-10-11x" in text[13]
 
 
+def test_identifiers_in_records_are_found(spark):
+    record = "passport no {}\nlogin: {}\ntoken: {}\nuser: {}"
+    seeds = [record.format(*(f"user{i}{k}7@mail.example.org" for k in "abcd")) for i in range(12)]
+    rows = docs(spark, [*seeds, record.format("zq8841-kk12", "ab7731-qq99", "cd1234-xx11", "ef5678-yy22")])  # made-up identifiers
+    text = {r.doc_id: r.text for r in personal_data.masked(rows).collect()}
+    assert text[12] == record.format(*["[CONTEXT]"] * 4)
+
+
 def test_mixing_uses_every_row_and_keeps_to_budgets(spark):
     texts = [prose(i, 40) for i in range(400)]
     rows = docs(spark, texts + [None, ""]).withColumn("source", F.when(F.col("doc_id") % 10 == 0, "small").when(F.col("doc_id") % 10 == 1, None).otherwise("big"))
