@@ -32,8 +32,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document at least once, those of small sources up to twice."""
-    return source_mixing.mixing_plan(docs).select("row.*")
+    """Every document at least once, those of small sources up to twice, in the order of the mix."""
+    return source_mixing.mixing_plan(docs).orderBy("mix_position").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sylva.llm import chat_examples, entropy_difference, length_buckets, line_rules, personal_data, repeated_passages, similar_sets, source_mixing, toxicity_chain, vector_search
 from sylva.llm.words import word_hashes
 
@@ -170,6 +171,18 @@ def test_mixing_uses_every_row_and_keeps_to_budgets(spark):
     assert abs(-(share * np.log(share)).sum() - 0.8) < 1e-3
 
 
+def test_mixed_corpus_is_written_in_mixed_order(spark, tmp_path):
+    rows = docs(spark, [prose(i, 10) for i in range(2000)]).withColumn("source", F.when(F.col("doc_id") < 400, "small").otherwise("big"))
+    corpus_pipeline.mix_sources(spark, rows, "").coalesce(1).write.parquet(str(tmp_path / "mixed"))
+    out = [(r.doc_id, r.source) for r in spark.read.parquet(str(tmp_path / "mixed")).collect()]
+    places = {}
+    for place, (doc_id, _) in enumerate(out):
+        places.setdefault(doc_id, []).append(place)
+    gaps = [p[1] - p[0] for p in places.values() if len(p) > 1]
+    assert len(gaps) > 300 and sum(gap < 50 for gap in gaps) < 0.05 * len(gaps)
+    assert all(20 < sum(source == "small" for _, source in out[i : i + 200]) < 120 for i in range(0, 2000, 200))
+
+
 def test_bucket_limits_are_the_best_and_batches_fit(spark, mixed_rows):
     from itertools import combinations
 
