@@ -37,3 +37,16 @@ def components(links: DataFrame) -> DataFrame:
         least = edges.groupBy("node").agg(F.min("root").alias("least"))
         edges = kept(edges.join(least, "node").select(F.explode(F.array("node", "root")).alias("node"), F.col("least").alias("root")).where("node <> root").distinct())
     return edges.union(edges.select(F.col("root").alias("node"), "root").distinct())
+
+
+def named_classes(sized: DataFrame, classes: DataFrame) -> DataFrame:
+    """``sized`` (doc_id, text_id, n_shingles) with ``component_id``, the least doc_id of its class of texts.
+
+    ``classes`` (node, root) places texts; one that it lacks is a class of its own. Rows without
+    shingles are alone. Ids are worked out per text, so copies meet them in one last join.
+    """
+    texts = sized.where("n_shingles > 0").groupBy("text_id").agg(F.min("doc_id").alias("least"))
+    placed = texts.join(classes.withColumnRenamed("node", "text_id"), "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))
+    names = placed.join(placed.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("text_id", "component_id")
+    named = sized.select("doc_id", "text_id", "n_shingles").join(names, "text_id", "left")
+    return named.select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))

@@ -17,11 +17,12 @@ WIDTH = 5
 BLOCK_BYTES = 1 << 21
 
 _random = np.random.default_rng(20240607)
-_CODES = _random.integers(1, 2**63, 256, dtype=np.uint64)
-_CODES[65:91] = _CODES[97:123]
-_CODES[list(BLANKS)] = 0
+#: A random number for each byte, 0 for those that separate words.
+CODES = _random.integers(1, 2**63, 256, dtype=np.uint64)
+CODES[65:91] = CODES[97:123]
+CODES[list(BLANKS)] = 0
 #: Codes with every ASCII character but the letters as a separator, for words without punctuation.
-LETTERS = _CODES.copy()
+LETTERS = CODES.copy()
 LETTERS[[i for i in range(128) if not chr(i).isalpha()]] = 0
 _BASE = 0x9E3779B97F4A7C15
 _PLACES = _random.integers(1, 2**62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -61,10 +62,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds - bounds[0]
 
 
-def _hash_block(data: np.ndarray, bounds: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of one block of texts, and the index of each text's first word (plus the total)."""
+def words_at(data: np.ndarray, bounds: np.ndarray, codes: np.ndarray = CODES) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of one block of texts start in its bytes, and their hashes."""
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     coded = codes[data]
     begins = coded != 0
     begins[1:] &= coded[:-1] == 0
@@ -72,25 +73,31 @@ def _hash_block(data: np.ndarray, bounds: np.ndarray, codes: np.ndarray) -> tupl
     begins[edges] = coded[edges] != 0
     starts = np.flatnonzero(begins)
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
+        return starts, np.zeros(0, np.uint64)
     up, down = (_UP, _DOWN) if len(data) <= BLOCK_BYTES else (_powers(_BASE, len(data)), _powers(pow(_BASE, -1, 2**64), len(data)))
-    hashes = np.add.reduceat(coded * up[: len(data)], starts) * down[starts]
-    return mix(hashes), np.searchsorted(starts, bounds)
+    return starts, mix(np.add.reduceat(coded * up[: len(data)], starts) * down[starts])
 
 
-def word_hashes(texts: pa.Array, codes: np.ndarray = _CODES) -> Iterator[np.ndarray]:
-    """The word hashes of each text, in order; bytes whose code is 0 separate words."""
+def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Runs of texts of about ``BLOCK_BYTES``: the first one's index, their bytes, and their bounds in them."""
     data, bounds = text_bytes(texts)
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + BLOCK_BYTES, side="right")) - 1)
         at = bounds[first]
-        hashes, words = _hash_block(data[at : bounds[last]], bounds[first : last + 1] - at, codes)
-        for i in range(last - first):
-            yield hashes[words[i] : words[i + 1]]
+        yield first, data[at : bounds[last]], bounds[first : last + 1] - at
         first = last
 
 
+def word_hashes(texts: pa.Array, codes: np.ndarray = CODES) -> Iterator[np.ndarray]:
+    """The word hashes of each text, in order; bytes whose code is 0 separate words."""
+    for _, data, bounds in text_blocks(texts):
+        starts, hashes = words_at(data, bounds, codes)
+        words = np.searchsorted(starts, bounds)
+        for i in range(len(bounds) - 1):
+            yield hashes[words[i] : words[i + 1]]
+
+
 def shingle_set(words: np.ndarray, width: int = WIDTH) -> np.ndarray:
     """The distinct ``width``-word shingles of a text as ascending 64-bit integers.
 
