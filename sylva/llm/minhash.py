@@ -5,9 +5,9 @@ it. An empty bin borrows from a filled one, picked by a fixed random order of it
 optimal densification, 2017), so short texts get signatures as good as long ones. Texts that agree
 in all bins of a band share a bucket.
 
-Members of a bucket are first compared with one of them only. Where they stay in different classes,
-further members become centres of stars, four times as many each time, until no bucket holds two
-classes that were not compared. Every link is confirmed on the full shingle sets.
+Members of a bucket are candidates of one of them only, the centre of a star. Buckets whose members
+stay in different classes may hide links between the points of the star; their members are compared
+in blocks, class against class. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ PERCENT = 85
 #: Texts of that similarity share none of the buckets once in 700 million pairs.
 BANDS, ROWS = 64, 8
 BINS = BANDS * ROWS
+#: Shingles of the texts that are compared with others at a time.
+BLOCK = 1 << 18
 #: Bits of the bitmap of texts whose sets are compared.
 COMPARED = 1 << 26
 
@@ -90,6 +92,35 @@ def _sets(width: int, marked):
     return run
 
 
+def _compared(percent: int):
+    """Links that join all linked texts of two blocks whose classes differ."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                links = list(_new_links(*(column[i].values for column in batch.columns), percent))
+                yield pa.record_batch([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return run
+
+
+def _new_links(texts: pa.StructArray, others: pa.StructArray, percent: int) -> Iterator[tuple[int, int]]:
+    ids, roots = others.field("text_id").to_numpy(), others.field("root").to_numpy()
+    sizes, flat = others.field("shingles").value_lengths().to_numpy(), others.field("shingles").flatten().to_numpy()
+    order = np.argsort(flat)
+    known, owner = flat[order], np.repeat(np.arange(len(ids)), sizes)[order]
+    for text_id, root, own in zip(texts.field("text_id").to_pylist(), texts.field("root").to_pylist(), texts.field("shingles"), strict=True):
+        own = own.values.to_numpy()
+        first, last = np.searchsorted(known, own), np.searchsorted(known, own, side="right")
+        held = last - first
+        places = np.arange(held.sum()) + np.repeat(first - np.cumsum(held) + held, held)
+        shared = np.bincount(owner[places], minlength=len(ids))
+        for i in np.flatnonzero((100 * shared >= percent * (len(own) + sizes - shared)) & (roots != root)).tolist():
+            if roots[i] != root:
+                yield text_id, int(ids[i])
+                roots = np.where(roots == roots[i], root, roots)
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose ``sets`` (text_id, shingles) are similar enough."""
     sides = [sets.select(F.col("text_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab"]
@@ -108,20 +139,31 @@ def near_duplicate_texts(signed: DataFrame, texts: DataFrame, percent: int = PER
 
     # most texts are settled by one comparison, with the least text of all their buckets
     links = kept(confirmed(members.groupBy("text_id").agg(F.min("least").alias("b")).where("text_id <> b").select(F.col("text_id").alias("a"), "b"), sets, percent))
-    turn = F.row_number().over(Window.partitionBy("bucket").orderBy("text_id"))
-    before, centres = 0, 1
-    while True:
-        classes = components(links)
-        placed = members.select("bucket", "text_id").join(classes.withColumnRenamed("node", "text_id"), "text_id", "left").select("bucket", "text_id", F.coalesce("root", "text_id").alias("root"))
-        mixed = placed.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("n")).where(f"x <> y and n > {before + 1}").select("bucket")
-        members = kept(placed.join(mixed, "bucket", "left_semi"))
-        if members.isEmpty():
-            return classes
-        ranked = members.withColumn("turn", turn)
-        stars = ranked.where(F.col("turn").between(before + 1, centres)).select("bucket", F.col("text_id").alias("b"), F.col("root").alias("root_b"), F.col("turn").alias("turn_b"))
-        pairs = ranked.join(stars, "bucket").where("turn > turn_b and root <> root_b").select(F.col("text_id").alias("a"), "b").distinct()
-        links = kept(links.union(confirmed(pairs, sets, percent)))
-        before, centres = centres, 4 * centres
+    members, classes = _undecided(members, links)
+    stars = members.groupBy("bucket").agg(F.min(F.struct("text_id", "root")).alias("centre"))
+    stars = members.join(stars, "bucket").where("root <> centre.root").select(F.col("text_id").alias("a"), F.col("centre.text_id").alias("b")).distinct()
+    links = kept(links.union(confirmed(stars, sets, percent)))
+    members, classes = _undecided(members, links)
+    return components(links.union(_between_classes(members, sets, percent)))
+
+
+def _undecided(members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members (bucket, text_id, root) of buckets that hold several classes, and all classes."""
+    classes = components(links)
+    placed = members.select("bucket", "text_id").join(classes.withColumnRenamed("node", "text_id"), "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))
+    mixed = placed.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("bucket")
+    return kept(placed.join(mixed, "bucket", "left_semi")), classes
+
+
+def _between_classes(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between texts that share a bucket and not a class, found block against block."""
+    bucket, size = Window.partitionBy("bucket"), F.size("shingles")
+    so_far = F.sum(size).over(bucket.orderBy("root", "text_id").rowsBetween(Window.unboundedPreceding, -1))
+    placed = members.join(sets, "text_id").withColumn("block", F.floor(F.coalesce(so_far, F.lit(0)) / BLOCK)).withColumn("whole", F.sum(size).over(bucket) <= BLOCK)
+    blocks = kept(placed.groupBy("bucket", "block", "whole").agg(F.collect_list(F.struct("text_id", "root", "shingles")).alias("texts")))
+    large = blocks.where("not whole")
+    pairs = large.join(large.select("bucket", F.col("block").alias("other"), F.col("texts").alias("others")), "bucket").where("block <= other")
+    return blocks.where("whole").select("texts", F.col("texts").alias("others")).union(pairs.select("texts", "others")).mapInArrow(_compared(percent), "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH) -> DataFrame:
