@@ -28,7 +28,7 @@ SAMPLED, PROPOSED = 4, 2
 #: Bits of the bitmap of proposals, 16 MB.
 PROPOSALS = 1 << 27
 #: Counts that a task gathers before it passes them on.
-GATHERED = 1 << 22
+GATHERED = 1 << 21
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 _CODES = CODES.copy()
@@ -111,26 +111,27 @@ def _written(marked):
         seen = np.zeros(0, np.int64)
         for batch in batches:
             languages = batch.column("lang_id").to_numpy()
-            found = {int(_key(np.array([x]).view(np.uint64), 0)[0]): (b"", x) for x in set(languages.tolist())}
             for data, starts, text, follows, sums in _phrases(batch):
-                raw = data.tobytes()
-                ends = np.append(starts[1:], len(data))
+                every = np.unique(languages[text])
+                found = {key: ("", lang) for key, lang in zip(_key(every.view(np.uint64), 0).tolist(), every.tolist(), strict=True)}
+                raw, ends = data.tobytes(), np.append(starts[1:], len(data))
                 joined = np.ones(len(starts), bool)
                 for n, x in enumerate(sums, 1):
                     if n > 1:
                         joined = joined[:-1] & follows[n - 2 :]
-                    keys = _key(x, n)
-                    at = np.flatnonzero(joined & is_marked(marked.value, keys))
-                    new, first = np.unique(keys[at], return_index=True)
+                    at = np.flatnonzero(joined)
+                    keys = _key(x[at], n)
+                    wanted = is_marked(marked.value, keys)
+                    new, first = np.unique(keys[wanted], return_index=True)
                     fresh = ~np.isin(new, seen, assume_unique=True)
-                    for key, i in zip(new[fresh].tolist(), at[first[fresh]].tolist(), strict=True):
+                    for key, i in zip(new[fresh].tolist(), at[wanted][first[fresh]].tolist(), strict=True):
                         words = raw[starts[i] : ends[i + n - 1]].lower().translate(None, BREAKS).split()
-                        found[key] = b" ".join(words[:n]), int(languages[text[i]])
+                        found[key] = b" ".join(words).decode(), int(languages[text[i]])
                     seen = np.union1d(seen, new[fresh])
-            yield pa.record_batch(
-                [pa.array(found.keys(), pa.int64()), pa.array([x for _, x in found.values()], pa.int64()), pa.array([x.decode() for x, _ in found.values()], pa.string())],
-                ["key", "lang_id", "phrase"],
-            )
+                yield pa.record_batch(
+                    [pa.array(found.keys(), pa.int64()), pa.array([x for _, x in found.values()], pa.int64()), pa.array([x for x, _ in found.values()], pa.string())],
+                    ["key", "lang_id", "phrase"],
+                )
 
     return run
 
