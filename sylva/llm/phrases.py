@@ -34,6 +34,8 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 _CODES = CODES.copy()
 _CODES[list(BREAKS)] = 0
 _ENDS_PIECE = np.isin(np.arange(256), list(BREAKS))
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
 _PLACES = np.random.default_rng(5).integers(1, 2**62, 4, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: A key's last two bits are the number of its words.
 LONGEST = 3
@@ -104,17 +106,35 @@ def _counted(longest: int, marked, before):
     return run
 
 
+def _spelled(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of a block in lower case with single spaces between, and where each begins and ends there."""
+    in_word = _CODES[data] != 0
+    before = np.append(0, np.cumsum(in_word))
+    sizes = np.diff(before[np.append(starts, len(data))])
+    begins = np.cumsum(sizes + 1) - sizes - 1
+    spelled = np.full(sizes.sum() + len(sizes), ord(" "), np.uint8)
+    spelled[np.arange(sizes.sum()) + np.repeat(np.arange(len(sizes)), sizes)] = _LOWER[data[in_word]]
+    return spelled, begins, begins + sizes
+
+
+def _strings(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The slices of ``data`` from ``begins`` to ``ends`` as strings."""
+    bounds = np.append(0, np.cumsum(ends - begins))
+    places = np.arange(bounds[-1]) + np.repeat(begins - bounds[:-1], ends - begins)
+    return pa.StringArray.from_buffers(len(begins), pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data[places]))
+
+
 def _written(marked):
-    """The words of phrases whose keys are ``marked``, in lower case with single spaces."""
+    """The words of phrases whose keys are ``marked``, each where a task meets it first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.int64)
         for batch in batches:
             languages = batch.column("lang_id").to_numpy()
             for data, starts, text, follows, sums in _phrases(batch):
+                spelled, begins, ends = _spelled(data, starts)
                 every = np.unique(languages[text])
-                found = {key: ("", lang) for key, lang in zip(_key(every.view(np.uint64), 0).tolist(), every.tolist(), strict=True)}
-                raw, ends = data.tobytes(), np.append(starts[1:], len(data))
+                found = [(_key(every.view(np.uint64), 0), every, pa.array([""] * len(every), pa.string()))]
                 joined = np.ones(len(starts), bool)
                 for n, x in enumerate(sums, 1):
                     if n > 1:
@@ -124,18 +144,21 @@ def _written(marked):
                     wanted = is_marked(marked.value, keys)
                     new, first = np.unique(keys[wanted], return_index=True)
                     fresh = ~np.isin(new, seen, assume_unique=True)
-                    for key, i in zip(new[fresh].tolist(), at[wanted][first[fresh]].tolist(), strict=True):
-                        words = raw[starts[i] : ends[i + n - 1]].lower().translate(None, BREAKS).split()
-                        found[key] = b" ".join(words).decode(), int(languages[text[i]])
+                    at = at[wanted][first[fresh]]
+                    found.append((new[fresh], languages[text[at]], _strings(spelled, begins[at], ends[at + n - 1])))
                     seen = np.union1d(seen, new[fresh])
-                yield pa.record_batch(
-                    [pa.array(found.keys(), pa.int64()), pa.array([x for _, x in found.values()], pa.int64()), pa.array([x for x, _ in found.values()], pa.string())],
-                    ["key", "lang_id", "phrase"],
-                )
+                keys, langs = (np.concatenate([x[i] for x in found]) for i in (0, 1))
+                yield pa.record_batch([pa.array(keys), pa.array(langs), pa.concat_arrays([x[2] for x in found])], ["key", "lang_id", "phrase"])
 
     return run
 
 
+def _names(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Language and words of those ``keys`` that occur in ``texts``."""
+    marked = texts.sparkSession.sparkContext.broadcast(marks(keys, "key", PROPOSALS))
+    return texts.select("lang_id", "text").mapInArrow(_written(marked), "key bigint, lang_id bigint, phrase string").distinct()
+
+
 def frequent_phrases(docs: DataFrame, least: int = 10) -> DataFrame:
     """Phrases of one to three words of ``docs`` (doc_id, lang, text) that occur ``least`` times or more in a language.
 
@@ -156,9 +179,11 @@ def frequent_phrases(docs: DataFrame, least: int = 10) -> DataFrame:
         before, shared, marked = shared, context.broadcast(wider), wider
         frequent = kept(frequent.union(spread(texts, _counted(LONGEST, shared, before)).where(F.col("n") >= least)))
 
-    names = texts.select("lang_id", "text").mapInArrow(_written(context.broadcast(marks(frequent, "key", PROPOSALS))), "key bigint, lang_id bigint, phrase string")
+    # most phrases occur in the sample, which spells them out with far fewer repeats than all texts
+    names = kept(_names(sample, frequent))
+    names = names.union(_names(texts, frequent.join(names, "key", "left_anti")).join(names, "key", "left_anti"))
     languages = texts.select("lang_id", "lang").distinct()
-    return frequent.join(names.distinct(), "key").join(languages, "lang_id").select("lang", "phrase", "n")
+    return frequent.join(names, "key").join(languages, "lang_id").select("lang", "phrase", "n")
 
 
 def _parts(words: str, start: str, size: str) -> str:
