@@ -31,7 +31,10 @@ CHUNK, QUERY_CHUNK = 8192, 1024
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
-    return x / np.linalg.norm(x, axis=1, keepdims=True)
+    """Rows of length 1. Scaling by the largest component first keeps very small and large ones in range."""
+    x = x.astype(np.float64)
+    x = x / np.abs(x).max(axis=1, keepdims=True)
+    return (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)
 
 
 @dataclass
@@ -45,7 +48,7 @@ class Lists:
         """(row, list) pairs of the lists within ``ratio`` of the nearest, ``width`` at most per row."""
         beam = min(2 * width, len(self.centroids))
         for at in range(0, len(vectors), 256):
-            x = _unit(vectors[at : at + 256].astype(np.float32))
+            x = _unit(vectors[at : at + 256])
             rows = np.arange(len(x))[:, None]
             score = np.full((len(x), len(self.centroids)), -np.inf, np.float32)
             open_ = np.tile(np.linspace(0, len(self.centroids) - 1, beam).astype(int), (len(x), 1))
@@ -66,14 +69,14 @@ class Lists:
     def within(self, vectors: np.ndarray, ratio: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(row, list) pairs of all lists within ``ratio`` of the nearest."""
         for at in range(0, len(vectors), 64):
-            far = 1 - _unit(vectors[at : at + 64].astype(np.float32)) @ self.centroids.T
+            far = 1 - _unit(vectors[at : at + 64]) @ self.centroids.T
             row, found = np.nonzero(far <= ratio * far.min(axis=1, keepdims=True) + 1e-6)
             yield row + at, found
 
 
 def fit_lists(sample: np.ndarray, n_lists: int, rounds: int = 12, degree: int = 16) -> Lists:
     """Spherical k-means in which full lists repel, so that list sizes stay balanced."""
-    x = _unit(sample.astype(np.float32))
+    x = _unit(sample)
     n_lists = min(n_lists, len(x))
     centroids = x[np.random.default_rng(3).choice(len(x), n_lists, replace=False)]
     load = np.ones(n_lists)
@@ -114,6 +117,7 @@ def _compare(k: int):
         out: list[tuple[int, int, float]] = []
         if queries.num_rows and members.num_rows:
             q, m = (_matrix(t["vector"]).astype(np.float64) for t in (queries, members))
+            q, m = (x * np.exp2(-np.frexp(np.abs(x).max(axis=1, keepdims=True))[1].astype(np.float64)) for x in (q, m))  # exact, and leaves cosines as they are
             ids, lengths = members["id"].to_numpy(), np.sqrt((m * m).sum(axis=1))
             for query, x in zip(queries["id"].to_pylist(), q, strict=True):
                 rough = np.where(ids == query, -np.inf, m @ x / lengths)
