@@ -17,24 +17,27 @@ from sylva.llm.staging import kept
 from sylva.sources.tables import read_table
 
 REPEATS = 2.0
+#: Beyond it the largest source has practically everything.
+MOST_POWER = 64.0
 _SLICES = 4096
 #: An estimate of a text's tokens that needs no tokenizer: four bytes each, one at least.
 TOKENS = "greatest(ceil(coalesce(octet_length(text), 0) / 4), 1)"
 
 
-def mixing_power(sources: DataFrame, repeats: float | None = REPEATS, entropy: float | None = None, steps: int = 20) -> float:
-    """The power for ``sources`` (source, tokens), between 0 (equal shares) and 1 (natural shares).
+def mixing_power(sources: DataFrame, repeats: float | None = REPEATS, entropy: float | None = None, steps: int = 30) -> float:
+    """The power for ``sources`` (source, tokens), 0 for equal shares and 1 for natural ones.
 
     ``repeats`` bounds how often a source is passed for one pass of the least repeated one;
-    ``entropy`` is the target in nats, used where ``repeats`` is None.
+    ``entropy`` is the target in nats, used where ``repeats`` is None. A target below the entropy of
+    the natural shares takes a power above 1, ``MOST_POWER`` at most.
     """
-
-    low, high = 0.0, 1.0
+    low, high = 0.0, 1.0 if repeats is not None else MOST_POWER
+    most = sources.agg(F.max("tokens")).first()[0] or 1
     for _ in range(steps):
         power = (low + high) / 2
-        weight = F.pow("tokens", F.lit(power))
+        weight = F.pow(F.col("tokens") / F.lit(float(most)), F.lit(power))
         row = sources.agg(
-            (F.max(weight / F.col("tokens")) / F.min(weight / F.col("tokens"))).alias("ratio"), F.sum(weight).alias("all"), F.sum(weight * F.log(weight)).alias("logs")
+            (F.max(weight / F.col("tokens")) / F.min(weight / F.col("tokens"))).alias("ratio"), F.sum(weight).alias("all"), F.sum(F.when(weight > 0, weight * F.log(weight))).alias("logs")
         ).first()
         if row["all"] is None:
             break

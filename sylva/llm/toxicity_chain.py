@@ -93,8 +93,13 @@ def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def fit_chain(rows: DataFrame, categories: list[str], folds: int = FOLDS) -> Chain:
-    """Fit a chain on ``rows`` (text and one 0/1 column per category, none null); all rows are held on the driver."""
+    """Fit a chain on ``rows`` (text and one 0/1 column per category, none null); all rows are held on the driver.
+
+    Without rows there is nothing to learn: the chain then finds every category as good as impossible.
+    """
     y = rows.select("doc_id", *categories, "text").mapInArrow(_word_rows, rows.select("doc_id", *(F.col(x).cast("double").alias(x) for x in categories), F.expr("cast(array() as array<bigint>) as words"), F.lit(0.0).alias("length"), F.lit(0.0).alias("distinct")).schema).toArrow().combine_chunks().sort_by("doc_id")
+    if not y.num_rows:
+        return Chain(categories, [Linear(np.zeros(1, np.uint64), np.append(-30.0, np.zeros(_SHAPE + i + 1))) for i in range(len(categories))])
     words = y["words"].combine_chunks()
     found, bounds = words.flatten().to_numpy().view(np.uint64), np.concatenate(([0], np.cumsum(words.value_lengths().to_numpy())))
     others = np.column_stack((y["length"].to_numpy(), y["distinct"].to_numpy()))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sylva.llm import filter_interactions, minhash, phrases
+from sylva.llm import filter_interactions, minhash, phrases, source_mixing, toxicity_chain, vector_search
 
 BLANKS = "[^\x20\x09-\x0d]+"
 ODD = [None, "", "   ", "one", "One", "é ñ x 1.2.3.4", "word " * 3000, "\n\n\n", "aaaa" * 20000]
@@ -146,3 +146,27 @@ def test_empty_tables_give_empty_counts(spark):
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     audit = filter_interactions.filter_interactions(filter_interactions.judged_documents(none, labels), {"A": F.col("repeated")}, F.col("lang"), {})
     assert [x.count() for x in (minhash.near_duplicates(none), phrases.top_collocations(none), audit)] == [0, 0, 0]
+
+
+def test_small_and_large_vectors_find_their_neighbours(spark):
+    x = np.random.default_rng(2).normal(size=(300, 8))
+    scales = [1e-25, 1, 1e25]
+    rows = spark.createDataFrame([(i, (v * scales[i % 3]).tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in vector_search.nearest_vectors(rows, rows.where("vec_id % 50 = 0")).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    want = {(q, int(j)) for q in range(0, 300, 50) for j in [j for j in np.argsort(-(unit @ unit[q])) if j != q][:5]}
+    assert len(got & want) >= 0.9 * len(want)
+
+
+def test_nothing_is_toxic_without_labels(spark):
+    texts = docs(spark, ["a b", "c d", "", None])
+    chain = toxicity_chain.table_chain(texts, spark.createDataFrame([], "doc_id bigint, quality int, toxic int"))
+    assert [r.toxic for r in toxicity_chain.toxicity(texts, chain).collect()] == [False] * 4
+
+
+def test_mixes_reach_entropies_below_the_natural_one(spark):
+    sources = spark.createDataFrame([("a", 900), ("b", 90), ("c", 10)], "source string, tokens bigint")
+    power = source_mixing.mixing_power(sources, repeats=None, entropy=0.2)
+    share = np.array([900, 90, 10]) ** power
+    share /= share.sum()
+    assert power > 1 and abs(-(share * np.log(share)).sum() - 0.2) < 1e-3
