@@ -16,7 +16,7 @@ from sylva.session import work_dir
 from sylva.sources.tables import NODES, RUNS, SAMPLES, read_table, table_path
 
 
-def _fingerprint(spark: SparkSession, path: str) -> str:
+def fingerprint(spark: SparkSession, path: str) -> str:
     """Identity of a table's files (paths, sizes, modification times)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -38,7 +38,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def clean_samples_path(spark: SparkSession, tables_dir: str) -> str:
     """Folder of the written clean samples for the current sample table (written on first use)."""
     src = table_path(tables_dir, SAMPLES)
-    version = os.path.join(work_dir(spark), "clean_samples", _fingerprint(spark, src))
+    version = os.path.join(work_dir(spark), "clean_samples", fingerprint(spark, src))
     done = finished_table(spark, version)
     if done is None:
         done = os.path.join(version, uuid.uuid4().hex)
@@ -59,15 +59,18 @@ def clean_samples_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def finished_table(spark: SparkSession, folder: str) -> str | None:
     """A completely written table under ``folder`` (one holding ``_SUCCESS``), if any."""
+    return next(iter(finished_tables(spark, folder)), None)
+
+
+def finished_tables(spark: SparkSession, folder: str) -> list[str]:
+    """All completely written tables under ``folder``, in the order of their names."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(folder)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
-        return None
-    for st in sorted(fs.listStatus(hpath), key=lambda s: s.getPath().getName()):
-        if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            return st.getPath().toString()
-    return None
+        return []
+    folders = sorted((st.getPath() for st in fs.listStatus(hpath) if st.isDirectory()), key=lambda path: path.getName())
+    return [path.toString() for path in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))]
 
 
 def labelled(df: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from sylva.operators import registry
-from sylva.session import new_output_dir
-from sylva.sources.tables import RUNS, STAGE_CHANGES, TRIALS, read_table
+from sylva.plans.common import fingerprint
+from sylva.session import work_dir
+from sylva.sources.tables import RUNS, STAGE_CHANGES, TRIALS, read_table, table_path
 
 
 def read_log(spark: SparkSession, tables_dir: str, name: str, registry_dir: str | None = None) -> DataFrame:
@@ -56,12 +57,12 @@ def promote_model_version(
     """Promote versions to Production, archiving the others in Production.
 
     The stage log is append-only: the new change rows are appended to
-    ``log_dir`` (a stage-change table continuing the given log), archives
-    first, with ids after the greatest existing one. The current stages are
+    ``log_dir`` (a stage-change table continuing the given log; by default one
+    lasting folder per given log), archives first, with ids after the greatest existing one. The current stages are
     read from the given log plus anything already appended there, so
     repeating a request changes nothing more.
     """
-    log_dir = log_dir or new_output_dir(spark, "stage_changes")
+    log_dir = log_dir or os.path.join(work_dir(spark), STAGE_CHANGES, fingerprint(spark, table_path(tables_dir, STAGE_CHANGES)))
     changes = read_table(spark, tables_dir, STAGE_CHANGES)
     if _has_rows(spark, log_dir):
         changes = changes.unionByName(spark.read.parquet(log_dir))

@@ -28,6 +28,8 @@ FEED_SCHEMA = "feed_id bigint, received_at timestamp, observed_at timestamp, sit
     f"{c} int" for c in MEASUREMENTS + WILDERNESS_FLAGS + SOIL_FLAGS
 )
 
+PARCEL_LABEL_SCHEMA = "label_id bigint, feed_id bigint, labelled_at timestamp, Cover_Type int"
+
 # Collapsed category codes of the two flag families.
 WILDERNESS = "wilderness"
 SOIL = "soil"

@@ -11,6 +11,7 @@ messages are scored like any other.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 
 from sylva.functions.routing import predict
 from sylva.operators import trees
+from sylva.plans.common import fingerprint
 from sylva.plans.registry import production_model_lookup, read_log
 from sylva.schema import FEED_SCHEMA
-from sylva.session import new_output_dir
+from sylva.session import work_dir
 from sylva.sources.tables import FEED, NODES, RUNS, table_path
 
 
@@ -52,13 +54,7 @@ def start_feed_scoring(
     which suits scheduled runs; otherwise it runs on a ``processing_time``
     trigger until stopped.
     """
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder, pattern = _stream_source(spark, feed_path)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    feed = reader.parquet(folder)
+    feed = read_stream(spark, feed_path, FEED_SCHEMA, max_files_per_trigger)
     scored = predict(feed, tree).select("feed_id", "received_at", "observed_at", "prediction")
     writer = scored.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
     if available_now:
@@ -68,6 +64,25 @@ def start_feed_scoring(
     return writer.start(output_dir)
 
 
+def read_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet folder, or one file of it, as a stream with a declared schema."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    folder, pattern = _stream_source(spark, path)
+    return (reader.option("pathGlobFilter", pattern) if pattern else reader).parquet(folder)
+
+
+def stream_dir(spark: SparkSession, kind: str, sources: list[str], model_uri: str | None) -> str:
+    """The lasting folder of one model's stream over ``sources``, so that a later call resumes it.
+
+    A folder is the same source while files are added to it. A single file can't grow: one that was
+    replaced is another source.
+    """
+    parts = [path if _stream_source(spark, path)[1] is None else f"{path}:{fingerprint(spark, path)}" for path in sources]
+    return os.path.join(work_dir(spark), kind, hashlib.sha1("|".join([*parts, str(model_uri)]).encode()).hexdigest()[:20])
+
+
 def _stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """A file stream watches a folder; a single file is watched through its folder and name."""
     jvm = spark.sparkContext._jvm
@@ -81,10 +96,13 @@ def _stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
 def stream_score_feed(
     spark: SparkSession, tables_dir: str, model_name: str = "cover_tree_onehot", output_dir: str | None = None, registry_dir: str | None = None
 ) -> DataFrame:
-    """Score the feed as a stream with the current production tree; return what was written."""
-    base = output_dir or new_output_dir(spark, "feed_stream")
-    out, ckpt = os.path.join(base, "predictions"), os.path.join(base, "checkpoint")
+    """Score the feed as a stream with the current production tree; return all that was written.
+
+    A repeated call scores only what has arrived since, unless another version is in production.
+    """
     tree = production_tree(spark, tables_dir, model_name, registry_dir)
+    base = output_dir or stream_dir(spark, "feed_stream", [table_path(tables_dir, FEED)], tree.model_uri)
+    out, ckpt = os.path.join(base, "predictions"), os.path.join(base, "checkpoint")
     query = start_feed_scoring(spark, table_path(tables_dir, FEED), tree, out, ckpt)
     query.awaitTermination()
     return spark.read.parquet(out)
