@@ -19,6 +19,7 @@ from __future__ import annotations
 import itertools
 import math
 import random
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -44,6 +45,10 @@ SPACE_SPLITTERS = ("best", "random")
 SPACE_DECREASES = tuple(round(0.01 * i, 2) for i in range(11))
 SPACE_CRITERIA = ("gini", "entropy")
 
+# An adaptive search begins with this many settings, of trees no deeper than this.
+ROUND = 20
+SHALLOW = 5
+
 
 def grid_settings() -> list[dict]:
     return [
@@ -116,6 +121,34 @@ def score_derived(counts: list[tuple[int, float, int]], full: Tree, derived: Tre
     return pair_metrics(pairs)
 
 
+def all_metrics(counts: list[tuple[int, float, int]], full: Tree, derived: Tree, tpr_label: float) -> dict[str, float]:
+    """Every metric of ``derived`` from the rows counted per node of ``full``, log loss included."""
+    leaf_of: dict[int, int] = {}
+    parent = full.parent_of()
+    for i in sorted(full.nodes):
+        leaf_of[i] = leaf_of[parent[i]] if parent.get(i) in leaf_of else i
+        if i in derived.nodes and not derived.nodes[i].is_leaf:
+            del leaf_of[i]
+    pairs: dict[tuple[float, float], int] = {}
+    loss = 0.0
+    for node, label, n in counts:
+        if node not in leaf_of:  # a needed value was missing
+            continue
+        leaf = derived.nodes[leaf_of[node]]
+        pairs[label, leaf.prediction] = pairs.get((label, leaf.prediction), 0) + n
+        loss -= n * math.log(max(leaf.stats[int(label)] / leaf.raw_count, 1e-15))
+    m = pair_metrics(pairs)
+    n_label = sum(n for (label, _), n in pairs.items() if label == tpr_label)
+    return {
+        "f1_weighted": m["f1_weighted"],
+        "f1_macro": m["f1_macro"],
+        "accuracy": m["accuracy"],
+        "hamming_loss": 1 - m["accuracy"],
+        "log_loss": loss / m["n_rows"],
+        "tpr_by_label": pairs.get((tpr_label, tpr_label), 0) / n_label if n_label else 0.0,
+    }
+
+
 # ---------------------------------------------------------------- grid search
 
 
@@ -206,79 +239,83 @@ def setting_tree(full: Tree, setting: dict) -> Tree:
     return prune_weighted(truncate(full, setting["max_depth"]), setting["min_impurity_decrease"])
 
 
-def evaluate_settings(train: DataFrame, dev: DataFrame, features: list[str], settings: list[dict], *, seed: int = 42, parallelism: int = 4) -> list[dict]:
-    """Dev macro F1 of each setting, growing one deep tree per (splitter, criterion) used."""
-    families = sorted({(s["splitter"], s["criterion"]) for s in settings})
-    depth = max(s["max_depth"] for s in settings)
+class SettingScorer:
+    """Scores search settings by dev macro F1, growing a tree only where a setting needs it.
 
-    def run(family):
-        splitter, criterion = family
-        full = grow_full(train, features, splitter, criterion, seed, depth)
-        return family, full, node_label_counts(dev, full, "label")
+    All settings of a (splitter, criterion) family are cuts of one tree, which is grown again, to the
+    full depth of the space, when a setting first asks for more than the shallow one has.
+    """
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        fitted = {fam: (full, counts) for fam, full, counts in pool.map(run, families)}
-    out = []
-    for s in settings:
-        full, counts = fitted[(s["splitter"], s["criterion"])]
-        m = score_derived(counts, full, setting_tree(full, s))
-        out.append({**s, "n_dev": m["n_rows"], "f1_macro": m["f1_macro"]})
-    return out
+    def __init__(self, train: DataFrame, dev: DataFrame, features: list[str], *, seed: int = 42, parallelism: int = 4, whole_space: bool = False) -> None:
+        self.rows, self.features, self.seed, self.parallelism = (train, dev), features, seed, parallelism
+        self.shallow = max(SPACE_DEPTHS) if whole_space else SHALLOW
+        self.grown: dict[tuple[str, str], tuple[int, Tree, list]] = {}
+
+    def _grow(self, family: tuple[str, str], depth: int) -> None:
+        train, dev = self.rows
+        tree = grow_full(train, self.features, *family, self.seed, depth)
+        self.grown[family] = depth, tree, node_label_counts(dev, tree, "label")
+
+    def __call__(self, settings: list[dict]) -> list[dict]:
+        asked: dict[tuple[str, str], int] = {}
+        for s in settings:
+            family = s["splitter"], s["criterion"]
+            asked[family] = max(asked.get(family, 0), s["max_depth"])
+        steps = {family: self.shallow if depth <= self.shallow else max(SPACE_DEPTHS) for family, depth in asked.items()}
+        missing = [(family, depth) for family, depth in sorted(steps.items()) if self.grown.get(family, (0,))[0] < depth]
+        with ThreadPoolExecutor(max_workers=max(1, self.parallelism)) as pool:
+            list(pool.map(lambda x: self._grow(*x), missing))
+        out = []
+        for s in settings:
+            _, full, counts = self.grown[s["splitter"], s["criterion"]]
+            m = score_derived(counts, full, setting_tree(full, s))
+            out.append({**s, "n_dev": m["n_rows"], "f1_macro": m["f1_macro"]})
+        return out
 
 
-def _encode(s: dict) -> tuple:
+def encode(s: dict) -> tuple:
+    """A setting as a tuple in the order of the space's dimensions."""
     return (s["max_depth"], s["splitter"], s["min_impurity_decrease"], s["criterion"])
 
 
-def propose_order(scores: dict[tuple, float], budget: int, seed: int = 42, n_startup: int = 20, gamma: float = 0.25) -> list[tuple]:
-    """Order in which a tree-structured Parzen estimator search visits the space.
+def next_settings(tried: dict[tuple, float], seed: int = 42, gamma: float = 0.25) -> list[tuple]:
+    """The settings to try after ``tried`` (setting to score, in order of trial); none when all were tried.
 
-    The first ``n_startup`` trials are drawn at random (seeded). Each later
-    trial splits the history into the best ``gamma`` share and the rest, and
-    picks the untried setting with the highest ratio of smoothed frequencies
-    l(x)/g(x), multiplied over the four dimensions; numeric dimensions count
-    neighbours within one step as half a match (Bergstra et al., 2011). Each
-    proposal uses only the scores of earlier trials, and proposals are made
-    one at a time, so thread timing cannot change the order.
+    A search opens with random settings among shallow trees, which are cheap to grow. Later rounds
+    follow a tree-structured Parzen estimator (Bergstra et al., 2011): the trials so far are split
+    into the best ``gamma`` share and the rest, and the untried settings with the highest ratio of
+    smoothed frequencies in the two, multiplied over the four dimensions, are next. In numeric
+    dimensions a trial counts half as much with every step away from it. A round has as many settings as the
+    first one, or a quarter of those tried, so the estimator learns from new scores throughout.
     """
-    space = [_encode(s) for s in space_settings()]
-    budget = min(budget, len(space))
-    rng = random.Random(seed)
-    untried = list(space)
-    order: list[tuple] = []
-    startup = rng.sample(untried, min(n_startup, budget))
-    for x in startup:
-        order.append(x)
-        untried.remove(x)
+    space = [encode(s) for s in space_settings()]
+    if not tried:
+        return random.Random(seed).sample([x for x in space if x[0] <= SHALLOW], ROUND)
     dims = [SPACE_DEPTHS, SPACE_SPLITTERS, SPACE_DECREASES, SPACE_CRITERIA]
-    numeric = [True, False, True, False]
-    index = [{v: i for i, v in enumerate(values)} for values in dims]
-
-    def histograms(points: list[tuple]) -> list[list[float]]:
-        hist = [[0.0] * len(values) for values in dims]
-        for p in points:
-            for d in range(len(dims)):
-                hist[d][index[d][p[d]]] += 1.0
-        return hist
-
-    def density(hist: list[list[float]], n_points: int, x: tuple) -> float:
-        out = 1.0
+    ranked = sorted(tried, key=lambda x: -tried[x])
+    n_good = math.ceil(gamma * len(ranked))
+
+    def frequencies(points: list[tuple]) -> list[dict]:
+        out = []
         for d, values in enumerate(dims):
-            i = index[d][x[d]]
-            weight = 1.0 + hist[d][i]
-            if numeric[d]:
-                weight += 0.5 * ((hist[d][i - 1] if i > 0 else 0.0) + (hist[d][i + 1] if i + 1 < len(values) else 0.0))
-            out *= weight / (n_points + len(values))
+            hits = [sum(p[d] == v for p in points) for v in values]
+            if d in (0, 2):
+                hits = [sum(x * 0.5 ** abs(i - j) for j, x in enumerate(hits)) for i in range(len(hits))]
+            out.append({v: (1 + x) / (sum(hits) + len(values)) for v, x in zip(values, hits, strict=True)})
         return out
 
-    position = {x: i for i, x in enumerate(space)}
-    while len(order) < budget:
-        ranked = sorted(range(len(order)), key=lambda i: (-scores[order[i]], i))
-        n_good = max(1, int(math.ceil(gamma * len(ranked))))
-        good = [order[i] for i in ranked[:n_good]]
-        bad = [order[i] for i in ranked[n_good:]]
-        hg, hb = histograms(good), histograms(bad)
-        best = max(untried, key=lambda x: (density(hg, len(good), x) / density(hb, len(bad), x), -position[x]))
-        order.append(best)
-        untried.remove(best)
-    return order
+    good, rest = frequencies(ranked[:n_good]), frequencies(ranked[n_good:])
+    promise = lambda x: math.prod(g[v] / r[v] for g, r, v in zip(good, rest, x, strict=True))
+    return sorted((x for x in space if x not in tried), key=lambda x: -promise(x))[: max(ROUND, len(tried) // 4)]
+
+
+def adaptive_search(score: Callable[[list[tuple]], dict[tuple, float]], budget: int, seed: int = 42) -> dict[tuple, float]:
+    """Up to ``budget`` settings and their scores, in order of trial; only settings that are tried are scored.
+
+    A smaller budget gives the first trials of a larger one.
+    """
+    tried: dict[tuple, float] = {}
+    while len(tried) < budget and (proposed := next_settings(tried, seed)[: budget - len(tried)]):
+        found = score(proposed)
+        tried |= {x: found[x] for x in proposed}
+    return tried

@@ -11,8 +11,9 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
-from itertools import accumulate
+from itertools import accumulate, product
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassifier
@@ -24,7 +25,7 @@ from sylva.functions.routing import predict
 from sylva.operators import baseline, features as feats, metrics, registry, splitting, trees, tuning
 from sylva.operators.random_splits import grow_random_tree
 from sylva.operators.training import categorical_codes, fit_tree, known_categories, training_frame
-from sylva.plans.common import clean_samples_table, finished_table, site_split_table, stratified_split_table, three_way_split_table
+from sylva.plans.common import clean_samples_table, finished_table, finished_tables, site_split_table, stratified_split_table, three_way_split_table
 from sylva.plans.registry import current_model_stages, find_run, production_model_lookup, promote_model_version, read_log
 from sylva.plans.stored_trees import save_tree
 from sylva.schema import COLLAPSED_FEATURES, KEY, ONEHOT_FEATURES, SOIL, WILDERNESS
@@ -363,43 +364,79 @@ def evaluate_trial(
     )
 
 
-TRIAL_TABLE_SCHEMA = (
-    "trial_id int, max_depth int, splitter string, min_impurity_decrease double, criterion string, n_dev bigint, f1_macro double"
-)
+def metric_choice_search(
+    spark: SparkSession,
+    tables_dir: str,
+    max_depths: tuple[int, ...] = (1, 20),
+    criteria: tuple[str, ...] = ("gini", "entropy"),
+    min_samples_splits: tuple[int, ...] = (2, 100),
+    tpr_label: float = 1.0,
+    seed: int = 42,
+    parallelism: int = 4,
+) -> DataFrame:
+    """Every tree setting scored on dev by every metric, and the setting that each metric would choose.
+
+    One tree per criterion is fitted and scored; the settings are cuts of it. A node with fewer than
+    ``min_samples_split`` train rows is never split. Losses are best when low, ties go to the earlier setting.
+    """
+    split = three_way_split_table(spark, tables_dir, seed)
+    train, dev = _part(split, "train"), _part(split, "dev")
+
+    def fit(criterion: str) -> tuple[trees.Tree, list]:
+        tree = tuning.grow_full(train, ONEHOT_FEATURES, "best", criterion, seed, max(max_depths))
+        return tree, tuning.node_label_counts(dev, tree)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        fitted = dict(zip(criteria, pool.map(fit, criteria), strict=True))
+    rows = []
+    for depth, criterion, least in product(max_depths, criteria, min_samples_splits):
+        full, counts = fitted[criterion]
+        cut = trees.prune_weighted(trees.truncate(full, depth), min_samples_split=least)
+        rows += [(depth, criterion, least, name, x) for name, x in tuning.all_metrics(counts, full, cut, tpr_label).items()]
+    best: dict[str, tuple] = {}
+    for row in rows:
+        sign = -1 if row[3] in ("hamming_loss", "log_loss") else 1
+        if row[3] not in best or sign * row[4] > sign * best[row[3]][4]:
+            best[row[3]] = row
+    schema = "max_depth int, criterion string, min_samples_split int, metric string, score double, is_best boolean"
+    return spark.createDataFrame([(*row, row is best[row[3]]) for row in rows], schema)
 
 
-def _adaptive_trials(spark, split: DataFrame, budget: int, seed: int, parallelism: int) -> list[dict]:
-    """The adaptive search's trials on ``split``, written once per split version, budget and seed.
+TRIAL_TABLE_SCHEMA = "max_depth int, splitter string, min_impurity_decrease double, criterion string, n_dev bigint, f1_macro double"
 
-    The trial table is the search's result; the refit job and later reports
-    read it instead of growing the deep trees again.
+
+def _logged(spark: SparkSession, log: str) -> list:
+    rounds = finished_tables(spark, log)
+    return spark.read.parquet(*rounds).collect() if rounds else []
+
+
+def _adaptive_trials(spark: SparkSession, split: DataFrame, budget: int, seed: int, parallelism: int) -> list[dict]:
+    """The first ``budget`` trials of the adaptive search on ``split``.
+
+    Every round's scores are appended to a table for this split version and seed. A search that was
+    stopped, or is given a larger budget, takes them from there and fits only what is new.
     """
     source = ",".join(sorted(split.inputFiles()))
-    key = hashlib.sha1(f"{source}|{budget}|{seed}".encode()).hexdigest()[:20]
-    version = os.path.join(work_dir(spark), "adaptive_trials", key)
-    done = finished_table(spark, version)
-    if done is None:
-        trials = _search_trials(spark, split, budget, seed, parallelism)
-        rows = [
-            (t["trial_id"], t["max_depth"], t["splitter"], float(t["min_impurity_decrease"]), t["criterion"], t["n_dev"], float(t["f1_macro"]))
-            for t in trials
-        ]
-        done = os.path.join(version, uuid.uuid4().hex)
-        spark.createDataFrame(rows, TRIAL_TABLE_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(done)
-    return [r.asDict() for r in spark.read.parquet(done).orderBy("trial_id").collect()]
-
+    log = os.path.join(work_dir(spark), "adaptive_trials", hashlib.sha1(f"{source}|{seed}".encode()).hexdigest()[:20])
+    known = {tuning.encode(t): t for t in (r.asDict() for r in _logged(spark, log))}
+    whole_space = budget >= len(tuning.space_settings())
+    dev = _part(split, "dev").persist(StorageLevel.MEMORY_AND_DISK)
+    scorer = tuning.SettingScorer(_part(split, "train"), dev, ONEHOT_FEATURES, seed=seed, parallelism=parallelism, whole_space=whole_space)
+    names = ("max_depth", "splitter", "min_impurity_decrease", "criterion")
+
+    def score(proposed: list[tuple]) -> dict[tuple, float]:
+        new = scorer([dict(zip(names, x, strict=True)) for x in proposed if x not in known])
+        if new:
+            rows = [(*tuning.encode(t), t["n_dev"], float(t["f1_macro"])) for t in new]
+            spark.createDataFrame(rows, TRIAL_TABLE_SCHEMA).coalesce(1).write.parquet(os.path.join(log, uuid.uuid4().hex))
+            known.update((tuning.encode(t), t) for t in new)
+        return {x: known[x]["f1_macro"] for x in proposed}
 
-def _search_trials(spark, split: DataFrame, budget: int, seed: int, parallelism: int) -> list[dict]:
-    settings = tuning.space_settings()
-    train, dev = _part(split, "train"), _part(split, "dev")
-    dev = dev.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        evaluated = tuning.evaluate_settings(train, dev, ONEHOT_FEATURES, settings, seed=seed, parallelism=parallelism)
+        tried = tuning.adaptive_search(score, budget, seed)
     finally:
         dev.unpersist()
-    by_key = {tuning._encode(e): e for e in evaluated}
-    order = tuning.propose_order({k: v["f1_macro"] for k, v in by_key.items()}, budget, seed)
-    return [{**by_key[x], "trial_id": i} for i, x in enumerate(order)]
+    return [{**known[x], "trial_id": i} for i, x in enumerate(tried)]
 
 
 def adaptive_search(spark: SparkSession, tables_dir: str, budget: int = 1000, seed: int = 42, parallelism: int = 4) -> DataFrame:

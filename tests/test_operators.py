@@ -210,9 +210,17 @@ def test_clean_samples_rules(spark, small):
     assert cleaning.clean_samples(spark.createDataFrame([one, later, conflict], raw.schema)).count() == 0
 
 
-def test_tpe_order_covers_space_once():
-    space = [tuning._encode(s) for s in tuning.space_settings()]
-    scores = {x: (x[0] % 7) / 10 for x in space}
-    order = tuning.propose_order(scores, 1000)
-    assert len(order) == 880 and set(order) == set(space)
-    assert tuning.propose_order(scores, 30) == tuning.propose_order(scores, 30)
+def test_adaptive_search_scores_only_what_it_tries():
+    space = {tuning.encode(s) for s in tuning.space_settings()}
+    truth = lambda x: x[0] / 20 - 3 * x[2] - (x[1] == "random") / 5 + (x[3] == "gini") / 50
+    scored = []
+
+    def score(settings):
+        scored.extend(settings)
+        return {x: truth(x) for x in settings}
+
+    tried = tuning.adaptive_search(score, 1000)
+    assert set(tried) == space and len(scored) == 880
+    scored.clear()
+    assert list(tuning.adaptive_search(score, 70)) == scored == list(tried)[:70]
+    assert max(truth(x) for x in scored) >= sorted(map(truth, space))[-5]  # finds one of the five best of 880

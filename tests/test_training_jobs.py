@@ -1,5 +1,6 @@
 """Every training, tuning and model-selection job on the small tables: sizes, laws and written outputs."""
 
+import math
 import os
 
 import pytest
@@ -126,6 +127,57 @@ def test_adaptive_search_tries_every_setting_once(spark, small):
     assert curve[-1].gain_left == 0
 
 
+def test_a_small_search_fits_little_and_a_larger_one_continues(spark, small, monkeypatch):
+    fits = []
+    grow = training.tuning.grow_full
+    monkeypatch.setattr(training.tuning, "grow_full", lambda *x: fits.append(x[-1]) or grow(*x))
+    first = training.adaptive_search(spark, small, budget=20, seed=7).orderBy("trial_id").collect()
+    assert len(first) == 20 and len(fits) <= 4 and set(fits) == {5}
+    fits.clear()
+    more = training.adaptive_search(spark, small, budget=30, seed=7).orderBy("trial_id").collect()
+    assert [t[:6] for t in more[:20]] == [t[:6] for t in first] and len(more) == 30
+    fits.clear()
+    assert training.adaptive_search(spark, small, budget=30, seed=7).count() == 30 and not fits
+    # a score that was derived from a deeper tree is that of the setting fitted by itself
+    t = next(t for t in more if t.splitter == "best")
+    alone = training.evaluate_trial(spark, small, t.max_depth, t.splitter, t.min_impurity_decrease, t.criterion, seed=7).first()
+    assert alone.f1_macro == pytest.approx(t.f1_macro)
+
+
+def test_metrics_choose_among_settings(spark, small):
+    rows = training.metric_choice_search(spark, small, max_depths=(1, 6)).collect()
+    assert len(rows) == 48
+    by = {(r.max_depth, r.criterion, r.min_samples_split, r.metric): r.score for r in rows}
+    split = three_way_split_table(spark, small)
+    for depth, criterion in ((1, "gini"), (6, "entropy")):
+        tree = training.tuning.grow_full(split.where("split = 'train'"), ONEHOT_FEATURES, "best", criterion, 42, depth)
+        scored = predict(split.where("split = 'dev'"), trees.prune_weighted(tree, min_samples_split=100)).select("label", "prediction", "probability").collect()
+        n = len(scored)
+        right = sum(r.label == r.prediction for r in scored)
+        ones = [r for r in scored if r.label == 1]
+        f1 = {c: 2 * sum(r.label == r.prediction == c for r in scored) / max(1, sum((r.label == c) + (r.prediction == c) for r in scored)) for c in range(1, 8)}
+        want = {
+            "accuracy": right / n,
+            "hamming_loss": 1 - right / n,
+            "tpr_by_label": sum(r.prediction == 1 for r in ones) / len(ones),
+            "f1_macro": sum(f1.values()) / 7,
+            "f1_weighted": sum(f1[int(r.label)] for r in scored) / n,
+            "log_loss": -sum(math.log(max(r.probability[int(r.label)], 1e-15)) for r in scored) / n,
+        }
+        assert {m: by[depth, criterion, 100, m] for m in want} == pytest.approx(want)
+    for metric in {r.metric for r in rows}:
+        best = [r for r in rows if r.metric == metric and r.is_best]
+        pick = min if "loss" in metric else max
+        assert len(best) == 1 and best[0] == next(r for r in rows if r.metric == metric and r.score == pick(x.score for x in rows if x.metric == metric))
+
+
+def test_a_repeated_promotion_changes_nothing(spark, small):
+    first = plans_registry.promote_model_version(spark, small).collect()
+    again = plans_registry.promote_model_version(spark, small).collect()
+    assert {(r.model_name, r.version): r.new_stage for r in first} == {(r.model_name, r.version): r.new_stage for r in again}
+    assert not any(r.changed for r in again)
+
+
 def test_a_trained_model_is_found_promoted_and_served(spark, small, tmp_path, monkeypatch):
     # the search has a test of its own; here two settings stand in for its trials
     setting = {"splitter": "best", "min_impurity_decrease": 0.0, "criterion": "gini", "n_dev": 1}
