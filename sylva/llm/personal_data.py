@@ -8,7 +8,9 @@ and the values of highly trusted contexts are personal data as well.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sylva.llm.staging import kept
@@ -34,10 +36,27 @@ _BEFORE = 200
 TRUST, SUPPORT, ROUNDS = 0.9, 3, 3
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _chunks(items: Column) -> Column:
+    """A non-empty array as runs of about the root of its length, so that work along each run stays short."""
+    size = F.ceil(F.sqrt(F.size(items))).cast("int")
+    return F.transform(F.sequence(F.lit(1), F.size(items), size), lambda first: F.slice(items, first, size))
+
+
+def _before(amounts: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """What all earlier ``amounts`` come to at each one."""
+    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<int>)").alias("out"))
+    return F.aggregate(amounts, start, lambda acc, x: F.struct(add(acc["at"], x).alias("at"), F.concat(acc["out"], F.array(acc["at"])).alias("out")), lambda acc: acc["out"])
+
+
 def _placed(text: Column, pattern: str) -> Column:
     """Matches with their places: the gaps between matches give every start."""
     matches, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start: int, stop: int, value: string>>)").alias("out"))
+    none = F.expr("cast(array() as array<struct<start: int, stop: int, value: string>>)")
 
     def step(acc: Column, pair: Column) -> Column:
         begin = acc["at"] + F.length(pair["gap"])
@@ -45,7 +64,10 @@ def _placed(text: Column, pattern: str) -> Column:
         return F.struct(end.alias("at"), F.concat(acc["out"], F.array(F.struct(begin.alias("start"), end.alias("stop"), pair["match"].alias("value")))).alias("out"))
 
     pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(matches)), matches, lambda g, m: F.struct(g.alias("gap"), m.alias("match")))
-    return F.aggregate(pairs, start, step, lambda acc: acc["out"])
+    length = lambda run: F.aggregate(run, F.lit(0), lambda n, x: n + F.length(x["gap"]) + F.length(x["match"]))
+    placed = lambda run, at: F.aggregate(run, F.struct(at.alias("at"), none.alias("out")), step, lambda acc: acc["out"])
+    whole = lambda runs: F.flatten(F.zip_with(runs, _before(F.transform(runs, length), lambda at, n: at + n), placed))
+    return _once(pairs, lambda found: F.when(F.size(found) > 0, _once(_chunks(found), whole)).otherwise(none))
 
 
 def _luhn(digits: Column) -> Column:
@@ -116,9 +138,12 @@ def _searched(docs: DataFrame) -> DataFrame:
 def text_spans(docs: DataFrame) -> DataFrame:
     """All personal data of each distinct text that has any: text_id (xxhash64 of it), base, spans."""
     searched = kept(_searched(docs))
-    seen = searched.select("text_id", "base", F.inline("values"))
-    inside = F.exists("base", lambda b: (b["start"] < F.col("stop")) & (F.col("start") < b["stop"]))
-    seen = seen.select("text_id", "context", "value", "start", "stop", inside.alias("known"))
+    known = searched.select("text_id", F.inline("base")).select("text_id", "start", F.col("stop").alias("base_stop"), F.col("start").alias("base_start"))
+    both = searched.select("text_id", F.inline("values")).unionByName(known, allowMissingColumns=True)
+    # a value is inside known data if an earlier span reaches it or the next one begins in it
+    so_far = lambda order: Window.partitionBy("text_id").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = (F.max("base_stop").over(so_far(F.asc("start"))) > F.col("start")) | (F.min("base_start").over(so_far(F.desc("start"))) < F.col("stop"))
+    seen = both.withColumn("known", F.coalesce(inside, F.lit(False))).where("value is not null").select("text_id", "context", "value", "start", "stop", "known")
     new = seen.where(~F.col("known")).join(trusted_contexts(seen), "context", "left_semi")
     more = new.groupBy("text_id").agg(F.collect_set(F.struct("start", F.lit(len(PATTERNS)).alias("rank"), F.lit(FOUND).alias("kind"), "stop")).alias("more"))
     none = F.expr("cast(array() as array<struct<start: int, rank: int, kind: string, stop: int>>)")
@@ -141,7 +166,10 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
 
 def masked(docs: DataFrame) -> DataFrame:
-    """``docs`` with every piece of personal data in ``text`` replaced by its kind in brackets."""
+    """``docs`` with every piece of personal data in ``text`` replaced by its kind in brackets.
+
+    Null and empty texts, and all other columns, stay as they are.
+    """
     spans = text_spans(docs).select(F.col("text_id").alias("t"), F.col("spans").alias("s"))
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("t")).join(spans, "t", "left")
     text = F.col("row.text")
@@ -151,9 +179,11 @@ def masked(docs: DataFrame) -> DataFrame:
         free = x["start"] >= acc["at"]
         return F.struct(F.greatest(acc["at"], x["stop"]).alias("at"), F.when(free, new).otherwise(acc["out"]).alias("out"))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    new = F.aggregate("s", start, step, lambda acc: F.concat(acc["out"], F.substr(text, acc["at"] + 1, F.length(text))))
-    return rows.select(F.col("row").withField("text", F.coalesce(new, text)).alias("row")).select("row.*")
+    written = lambda run, at: F.aggregate(run, F.struct(at.alias("at"), F.lit("").alias("out")), step, lambda acc: acc["out"])
+    furthest = lambda run: F.array_max(F.transform(run, lambda x: x["stop"]))
+    parts = _once(_chunks(F.col("s")), lambda runs: F.zip_with(runs, _before(F.transform(runs, furthest), F.greatest), written))
+    new = F.concat(F.array_join(parts, ""), F.substr(text, furthest(F.col("s")) + 1, F.length(text)))
+    return rows.select(F.col("row").withField("text", F.when(F.size("s") > 0, new).otherwise(text)).alias("row")).select("row.*")
 
 
 def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:

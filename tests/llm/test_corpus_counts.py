@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sylva.llm import filter_interactions, minhash, phrases, source_mixing, toxicity_chain, vector_search
+from sylva.llm import filter_interactions, minhash, personal_data, phrases, source_mixing, toxicity_chain, vector_search
 
 BLANKS = "[^\x20\x09-\x0d]+"
 ODD = [None, "", "   ", "one", "One", "é ñ x 1.2.3.4", "word " * 3000, "\n\n\n", "aaaa" * 20000]
@@ -170,3 +170,14 @@ def test_mixes_reach_entropies_below_the_natural_one(spark):
     share = np.array([900, 90, 10]) ** power
     share /= share.sum()
     assert power > 1 and abs(-(share * np.log(share)).sum() - 0.2) < 1e-3
+
+
+def test_texts_full_of_personal_data_are_masked(spark):
+    """Made-up addresses, 2,000 in one text."""
+    text = " ".join(f"a{i}@b.example 10.0.{i % 256}.{i % 100}" for i in range(1000))
+    rows = docs(spark, [text, None, "", "nothing"])
+    found = personal_data.personal_data(rows).where("doc_id = 0").first()
+    assert (found.n_email, found.n_ip) == (1000, 1000)
+    places = [tuple(map(int, x.split(":")[1:])) for x in found.spans.split(",") if x[:2] in ("em", "ip")]
+    assert [text[a:b] for a, b in places] == text.split(" ")
+    assert [r.text for r in personal_data.masked(rows).orderBy("doc_id").collect()] == [" ".join(["[EMAIL] [IP]"] * 1000), None, "", "nothing"]
