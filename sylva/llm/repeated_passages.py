@@ -3,6 +3,9 @@
 A text is cut where the hash of its last 32 bytes is the least among its neighbours, so equal passages are
 cut alike wherever they stand and whatever was inserted before them. Chunks are compared by digest;
 from each shared chunk, both texts are then compared character by character as far as they agree.
+
+Chunks are shuffled once. A chunk that many documents of a batch hold meets other batches as one row,
+that of the batch's least document; the others are paired with that document on the spot.
 """
 
 from __future__ import annotations
@@ -13,9 +16,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sylva.llm.marks import is_marked, marks
 from sylva.llm.staging import kept
 from sylva.llm.words import text_bytes
 from sylva.sources.tables import read_table
@@ -26,6 +31,8 @@ LEAST, MOST = 24, 1024
 _EDGE = np.full(LEAST, 2**32 - 1, np.uint32)
 #: Repeated text shorter than this many characters is a phrase, not a passage.
 PASSAGE = 120
+#: Bits of the bitmap of documents whose texts are compared.
+COMPARED = 1 << 26
 
 
 def cuts(data: np.ndarray) -> list[int]:
@@ -63,7 +70,21 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts.append(places[:-1])
             stops.append(places[1:])
         none = [np.zeros(0, np.int64)]
-        yield pa.record_batch([pa.array(digests, pa.int64()), pa.array(ids, pa.int64()), pa.array(np.concatenate(starts or none), pa.int32()), pa.array(np.concatenate(stops or none), pa.int32())], ["digest", "doc_id", "start", "stop"])
+        yield _paired(np.array(digests, np.int64), np.array(ids, np.int64), np.concatenate(starts or none), np.concatenate(stops or none))
+
+
+def _paired(digests: np.ndarray, ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.RecordBatch:
+    """The chunks of one batch, each with the least document of the batch that holds it, if that is another one."""
+    order = np.lexsort((starts, ids, digests))
+    digests, ids, starts, stops = digests[order], ids[order], starts[order], stops[order]
+    begins = np.ones(len(digests), bool)
+    begins[1:] = digests[1:] != digests[:-1]
+    least = np.flatnonzero(begins)[np.cumsum(begins) - 1]
+    alone = ids[least] == ids
+    return pa.record_batch(
+        [pa.array(digests), pa.array(ids), pa.array(starts, pa.int32()), pa.array(stops, pa.int32()), pa.array(ids[least], mask=alone), pa.array(starts[least], pa.int32(), mask=alone)],
+        ["digest", "doc_id", "start", "stop", "first_doc_id", "at"],
+    )
 
 
 def _reach(most: int, same: Callable[[int], bool]) -> int:
@@ -100,21 +121,41 @@ def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array([r[i] for r in out], t) for i, t in enumerate(kinds.values())], list(kinds))
 
 
+def _marked_texts(marked: Broadcast):
+    """Texts of marked documents, and perhaps a few more."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(is_marked(marked.value, batch.column("doc_id").to_numpy())))
+
+    return run
+
+
+def _sharing_documents(texts: DataFrame) -> DataFrame:
+    """Pairs of documents (doc_id, first_doc_id) with the chunks that both hold; the second id is the lesser one."""
+    chunks = texts.mapInArrow(_chunks, "digest bigint, doc_id bigint, start int, stop int, first_doc_id bigint, at int")
+    met = F.first(F.struct("doc_id", "start")).over(Window.partitionBy("digest", "first_doc_id").orderBy("doc_id", "start"))
+    again = chunks.withColumn("met", met).select(
+        "doc_id", "start", "stop", F.coalesce("first_doc_id", "met.doc_id").alias("first_doc_id"), F.coalesce("at", "met.start").alias("at")
+    )
+    pairs = again.where("doc_id <> first_doc_id").groupBy("doc_id", "first_doc_id")
+    return kept(pairs.agg(F.collect_set(F.struct("start", "stop", "at")).alias("chunks")))
+
+
 def repeated_passages(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that another document holds already, as character ranges.
 
-    One row per passage: doc_id, start, stop (exclusive), and ``first_doc_id``, the least doc_id
-    with text of the passage, which keeps it.
+    One row per passage: doc_id, start, stop (exclusive), and ``first_doc_id``, a document with a
+    lesser id that holds text of the passage. The least of all its documents has no row and keeps it.
     Rows without a doc_id take no part; repeated rows count as one document.
     """
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    chunks = texts.mapInArrow(_chunks, "digest bigint, doc_id bigint, start int, stop int")
-    first = chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id <> last").drop("last")
-    again = chunks.join(first, "digest").where("doc_id <> first.doc_id")
-    pairs = kept(again.groupBy("doc_id", F.col("first.doc_id").alias("first_doc_id")).agg(F.collect_set(F.struct("start", "stop", F.col("first.start").alias("at"))).alias("chunks")))
+    pairs = _sharing_documents(texts)
+    compared = marks(pairs.select(F.explode(F.array("doc_id", "first_doc_id")).alias("doc_id")), "doc_id", COMPARED)
+    texts = texts.mapInArrow(_marked_texts(docs.sparkSession.sparkContext.broadcast(compared)), "doc_id bigint, text string")
     # both joins read one shuffle of the texts, as neither side renames its columns
     both = pairs.alias("p").join(texts.alias("a"), F.expr("p.doc_id = a.doc_id")).join(texts.alias("b"), F.expr("first_doc_id = b.doc_id"))
-    ranges = both.select("p.doc_id", "first_doc_id", "chunks", "a.text", F.col("b.text").alias("other")).mapInArrow(_extended, "doc_id bigint, first_doc_id bigint, start int, stop int")
+    ranges = kept(both.select("p.doc_id", "first_doc_id", "chunks", "a.text", F.col("b.text").alias("other")).mapInArrow(_extended, "doc_id bigint, first_doc_id bigint, start int, stop int"))
     in_text = Window.partitionBy("doc_id").orderBy("start", "stop")
     reached = F.max("stop").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     runs = ranges.withColumn("new", F.coalesce((F.col("start") > reached).cast("int"), F.lit(1))).withColumn("run", F.sum("new").over(in_text))

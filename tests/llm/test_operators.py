@@ -215,6 +215,25 @@ def test_short_repeated_passages_are_found_whole(spark):
     assert got == want
 
 
+def test_a_passage_of_many_documents_stays_in_the_least_one(spark):
+    """Over several partitions and batches, every holder but the least has a row, and cutting leaves one copy."""
+    passage = prose(77, 60)
+    texts = [f"{prose(6000 + i, 20)}<{passage}>{prose(7000 + i, 20)}" if i % 3 else prose(8000 + i, 50) for i in range(240)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
+    try:
+        rows = docs(spark, texts).union(docs(spark, texts[:5])).repartition(7, "doc_id")
+        found = repeated_passages.repeated_passages(rows).collect()
+        left = {r.doc_id: r.text for r in repeated_passages.without_repeats(rows).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    holders = [i for i in range(240) if i % 3]
+    assert sorted(r.doc_id for r in found) == holders[1:]
+    # letters beside the passage can agree by chance
+    assert all(f"<{passage}>" in (part := texts[r.doc_id][r.start : r.stop]) and len(part) < len(passage) + 12 for r in found)
+    assert all(r.first_doc_id < r.doc_id and r.first_doc_id in holders for r in found)
+    assert [i for i, text in left.items() if passage.rstrip() in text] == holders[:1]
+
+
 def test_chain_finds_held_out_toxic_texts(spark):
     bad = ["zounds", "fiend", "knave"]
     text = lambda i: prose(i, 60) + (" ".join(["", bad[i % 3], "and", bad[(i + 1) % 3] + "!"]) if i % 4 == 0 else "")
