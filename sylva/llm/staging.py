@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,10 @@ def kept(df: DataFrame) -> DataFrame:
 
     A lost executor takes nothing with it: the rows are read again from that folder. Collecting
     garbage first lets Spark delete the shuffle files that only earlier, finished steps used; by
-    itself it does so every half hour.
+    itself it does so every half hour. Python goes first, as its DataFrames hold on to Spark's.
     """
     work_dir(df.sparkSession)
+    gc.collect()
     df.sparkSession.sparkContext._jvm.System.gc()
     return df.checkpoint()
 
