@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -112,21 +113,25 @@ def shared_ranges(text: str, other: str, chunks: list[tuple[int, int, int]]) ->
 
 
 def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         out = []
         for row in map(batch.slice, range(batch.num_rows), [1] * batch.num_rows):
             doc_id, first, chunks, text, other = (c[0].as_py() for c in row.columns)
-            out += [(doc_id, first, *x) for x in shared_ranges(text, other, [(c["start"], c["stop"], c["at"]) for c in chunks])]
+            out += [(doc_id, first, *x) for x in shared_ranges(unpack(text).decode(), unpack(other).decode(), [(c["start"], c["stop"], c["at"]) for c in chunks])]
         kinds = {"doc_id": pa.int64(), "first_doc_id": pa.int64(), "start": pa.int32(), "stop": pa.int32()}
         yield pa.record_batch([pa.array([r[i] for r in out], t) for i, t in enumerate(kinds.values())], list(kinds))
 
 
 def _marked_texts(marked: Broadcast):
-    """Texts of marked documents, and perhaps a few more."""
+    """Texts of marked documents, and perhaps a few more, compressed: each is shuffled once for every partner."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor().compress
         for batch in batches:
-            yield batch.filter(pa.array(is_marked(marked.value, batch.column("doc_id").to_numpy())))
+            found = batch.filter(pa.array(is_marked(marked.value, batch.column("doc_id").to_numpy())))
+            texts = [pack(text.encode()) for text in found.column("text").to_pylist()]
+            yield pa.record_batch([found.column("doc_id"), pa.array(texts, pa.binary())], ["doc_id", "text"])
 
     return run
 
@@ -152,7 +157,7 @@ def repeated_passages(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     pairs = _sharing_documents(texts)
     compared = marks(pairs.select(F.explode(F.array("doc_id", "first_doc_id")).alias("doc_id")), "doc_id", COMPARED)
-    texts = texts.mapInArrow(_marked_texts(docs.sparkSession.sparkContext.broadcast(compared)), "doc_id bigint, text string")
+    texts = texts.mapInArrow(_marked_texts(docs.sparkSession.sparkContext.broadcast(compared)), "doc_id bigint, text binary")
     # both joins read one shuffle of the texts, as neither side renames its columns
     both = pairs.alias("p").join(texts.alias("a"), F.expr("p.doc_id = a.doc_id")).join(texts.alias("b"), F.expr("first_doc_id = b.doc_id"))
     ranges = kept(both.select("p.doc_id", "first_doc_id", "chunks", "a.text", F.col("b.text").alias("other")).mapInArrow(_extended, "doc_id bigint, first_doc_id bigint, start int, stop int"))
