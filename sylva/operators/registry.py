@@ -7,9 +7,11 @@ the log with grouped aggregations, never by rewriting earlier rows.
 
 from __future__ import annotations
 
+import os
 import uuid
 from datetime import datetime, timezone
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -239,6 +241,35 @@ def run_record(
     return spark.createDataFrame([row], RUN_SCHEMA)
 
 
+def append_changes(rows: DataFrame, log_dir: str) -> bool:
+    """Append stage changes to a log as one commit; False if another commit took their ids first.
+
+    The rows are written aside and then renamed to a folder named after their least change id. Two
+    writers that read the same log aim at the same name, and only one of them gets it (where the file
+    system renames atomically, as HDFS and local disks do). The other has to read the log again.
+    """
+    spark = rows.sparkSession
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path
+    aside = os.path.join(log_dir, "_pending", uuid.uuid4().hex)
+    rows.coalesce(1).write.mode("errorifexists").parquet(aside)
+    first = spark.read.parquet(aside).agg(F.min("change_id")).first()[0]
+    if first is None:
+        return True
+    target = path(os.path.join(log_dir, f"changes-{first:012d}"))
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    how = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        files.rename(fs.makeQualified(path(aside)), fs.makeQualified(target), how)
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "FileAlreadyExistsException":
+            raise
+        return False
+    # on local disks, the later of two renames at the same moment lands inside the earlier one's folder
+    return not fs.exists(path(target, os.path.basename(aside)))
+
+
 def append(df: DataFrame, path: str) -> None:
     """Append rows to a log table; existing files are never rewritten."""
     df.write.mode("append").parquet(path)

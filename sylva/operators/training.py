@@ -55,6 +55,15 @@ def to_feature_values(tree: Tree, categorical: dict[str, dict[float, int]] | Non
     return tree
 
 
+def to_category_codes(tree: Tree, categorical: dict[str, dict[float, int]]) -> Tree:
+    """Rewrite categorical splits from the feature's own values to category codes."""
+    for node in tree.nodes.values():
+        if node.is_categorical:
+            codes = categorical[tree.feature_of(node)]
+            node.values = sorted(float(codes[value]) for value in node.values)
+    return tree
+
+
 def feature_columns(
     df: DataFrame,
     features: list[str],

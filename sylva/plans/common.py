@@ -57,12 +57,12 @@ def clean_samples_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(clean_samples_path(spark, tables_dir))
 
 
-def finished_table(spark: SparkSession, folder: str) -> str | None:
-    """A completely written table under ``folder`` (one holding ``_SUCCESS``), if any."""
-    return next(iter(finished_tables(spark, folder)), None)
+def finished_table(spark: SparkSession, folder: str, mark: str = "_SUCCESS") -> str | None:
+    """A completely written table under ``folder`` (one holding ``mark``, which is written last), if any."""
+    return next(iter(finished_tables(spark, folder, mark)), None)
 
 
-def finished_tables(spark: SparkSession, folder: str) -> list[str]:
+def finished_tables(spark: SparkSession, folder: str, mark: str = "_SUCCESS") -> list[str]:
     """All completely written tables under ``folder``, in the order of their names."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(folder)
@@ -70,7 +70,7 @@ def finished_tables(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     folders = sorted((st.getPath() for st in fs.listStatus(hpath) if st.isDirectory()), key=lambda path: path.getName())
-    return [path.toString() for path in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))]
+    return [path.toString() for path in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(path, mark))]
 
 
 def labelled(df: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from sylva.sources.tables import SURVEY_LINES, read_table
 def survey_csv_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type and name the delivered lines, quarantine bad ones, write the results.
 
-    Re-running into the same ``output_dir`` after a stop skips the files
-    already finished and never adds duplicate rows.
+    Re-running into the same ``output_dir`` takes only lines beyond those
+    already finished, so a stop adds no duplicate rows and a grown file loses none.
     """
     out = output_dir or new_output_dir(spark, "survey_ingest")
     paths = survey_csv.ingest(spark, read_table(spark, tables_dir, SURVEY_LINES), out)

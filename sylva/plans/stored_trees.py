@@ -9,16 +9,17 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sylva.functions.routing import predict, route
 from sylva.operators import baseline, metrics, node_tables, registry, trees
-from sylva.plans.common import clean_samples_table, labelled, stored_model, stored_tree, stratified_split_table
+from sylva.plans.common import clean_samples_table, fingerprint, finished_table, labelled, stored_model, stored_tree, stratified_split_table
 from sylva.schema import KEY
 from sylva.session import work_dir
-from sylva.sources.tables import NODES, RUNS, STAGE_CHANGES, read_table
+from sylva.sources.tables import NODES, RUNS, STAGE_CHANGES, read_table, table_path
 
 
 def scored_clean_samples(spark: SparkSession, tables_dir: str, model_uri: str | None = None) -> DataFrame:
@@ -108,27 +109,23 @@ def load_tree(spark: SparkSession, folder: str) -> trees.Tree:
     return trees.tree_from_nodes(spark.read.parquet(os.path.join(folder, "nodes")), meta["feature_names"], meta["model_uri"])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def model_folder(spark: SparkSession, model_uri: str) -> str:
-    """The model folder of a run: ``<working folder>/runs/<run_id>/model``."""
+def model_folder(spark: SparkSession, tables_dir: str, model_uri: str) -> str:
+    """Where the saves of a run's tree lie: ``<working folder>/runs/<run_id>/model/<version of the node table>``."""
     run_id = model_uri.split("/")[1] if model_uri.startswith("runs:/") else model_uri
-    return os.path.join(work_dir(spark), "runs", run_id, "model")
+    return os.path.join(work_dir(spark), "runs", run_id, "model", fingerprint(spark, table_path(tables_dir, NODES)))
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str, model_uri: str | None = None) -> DataFrame:
-    """Save the stored tree under its run and load it back in a new session."""
+    """Save the stored tree under its run and load it back in a new session.
+
+    Each save has a folder of its own and writes ``meta`` last, so one that was cut short is
+    passed over and the tree is saved again. A finished save of the same node table is used as it is.
+    """
     tree = stored_tree(spark, tables_dir, model_uri)
-    folder = model_folder(spark, tree.model_uri)
-    if not _exists(spark, os.path.join(folder, "meta", "_SUCCESS")):
-        save_tree(spark, tree, folder)
+    saves = model_folder(spark, tables_dir, tree.model_uri)
+    folder = finished_table(spark, saves, "meta/_SUCCESS") or save_tree(spark, tree, os.path.join(saves, uuid.uuid4().hex))
     fresh = spark.newSession()
-    back = load_tree(fresh, folder)
-    return trees.tree_to_dataframe(fresh, back)
+    return trees.tree_to_dataframe(fresh, load_tree(fresh, folder))
 
 
 # ------------------------------------------------------------------ metrics of the stored tree

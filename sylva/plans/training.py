@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from sylva.functions.routing import predict
 from sylva.operators import baseline, features as feats, metrics, registry, splitting, trees, tuning
 from sylva.operators.random_splits import grow_random_tree
-from sylva.operators.training import categorical_codes, fit_tree, known_categories, training_frame
+from sylva.operators.training import categorical_codes, fit_tree, known_categories, to_category_codes, training_frame
 from sylva.plans.common import clean_samples_table, finished_table, finished_tables, site_split_table, stratified_split_table, three_way_split_table
 from sylva.plans.registry import current_model_stages, find_run, production_model_lookup, promote_model_version, read_log
 from sylva.plans.stored_trees import save_tree
@@ -69,12 +69,12 @@ def tree_fit(spark: SparkSession, tables_dir: str, max_depth: int = 2, seed: int
 
 
 def categorical_tree_fit(spark: SparkSession, tables_dir: str, max_depth: int = 5, seed: int = 42) -> DataFrame:
-    """A tree on the twelve collapsed features, wilderness and soil split by category subsets."""
+    """A tree on the twelve collapsed features, wilderness and soil split by subsets of their category codes."""
     clean = clean_samples_table(spark, tables_dir)
     train = _part(stratified_split_table(spark, tables_dir, seed), "train")
     codes = _category_maps(clean)
     tree = fit_tree(train, COLLAPSED_FEATURES, categorical=codes, max_depth=max_depth, max_bins=40, impurity="gini", seed=seed)
-    return trees.tree_with_names(spark, tree)
+    return trees.tree_with_names(spark, to_category_codes(tree, codes))
 
 
 def random_split_tree(spark: SparkSession, tables_dir: str, max_depth: int = 8, criterion: str = "gini", seed: int = 42) -> DataFrame:
@@ -520,9 +520,11 @@ def adaptive_tuned_tree(
 def _register_version(spark: SparkSession, tables_dir: str, reg: str, model_name: str, run_id: str, at: datetime) -> None:
     """Append the next version of ``model_name``, in stage None, to the registry's stage log."""
     of_model = F.when(F.col("model_name") == model_name, F.col("version"))
-    top = read_log(spark, tables_dir, STAGE_CHANGES, reg).agg(F.max("change_id").alias("change"), F.max(of_model).alias("version")).first()
-    row = ((top["change"] or 0) + 1, model_name, (top["version"] or 0) + 1, run_id, "None", at, "svc_trainer")
-    registry.append(spark.createDataFrame([row], registry.STAGE_CHANGE_SCHEMA), os.path.join(reg, STAGE_CHANGES))
+    done = False
+    while not done:
+        top = read_log(spark, tables_dir, STAGE_CHANGES, reg).agg(F.max("change_id").alias("change"), F.max(of_model).alias("version")).first()
+        row = ((top["change"] or 0) + 1, model_name, (top["version"] or 0) + 1, run_id, "None", at, "svc_trainer")
+        done = registry.append_changes(spark.createDataFrame([row], registry.STAGE_CHANGE_SCHEMA), os.path.join(reg, STAGE_CHANGES))
 
 
 def tune_promote_serve(

@@ -34,7 +34,7 @@ _SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 #: The commit log; declared, so that a first commit cut short reads as empty.
-FINISHED_SCHEMA = "source_file string, batch string"
+FINISHED_SCHEMA = "source_file string, batch string, last_line int"
 LINE_SCHEMA = "line_id bigint, source_file string, line_no int, line string"
 TYPED_SCHEMA = T.StructType(
     [T.StructField("line_id", T.LongType()), T.StructField("source_file", T.StringType()), T.StructField("line_no", T.IntegerType())]
@@ -173,24 +173,28 @@ def ingest(spark: SparkSession, lines: DataFrame, output_dir: str) -> dict[str,
     """Run the ingest into ``output_dir``, safely re-runnable after a stop.
 
     Each run writes one batch: the typed rows, the quarantine and the file
-    summary of the files not yet finished, each in its own new folder
+    summary of the lines not yet finished, each in its own new folder
     (``typed/batch=<id>`` and so on). Only then are the batch's files appended
-    to ``finished_files``, which is the commit: readers take committed batches
-    only, so a batch cut short by a stop is ignored (never deleted) and its
-    files are ingested again by the next run, without duplicate rows. Returns
-    the committed folders of each output.
+    to ``finished_files`` with their last line number, which is the commit: readers
+    take committed batches only, so a batch cut short by a stop is ignored (never
+    deleted) and its lines are ingested again by the next run, without duplicate
+    rows. Lines added to a file later are those beyond its last finished one; a
+    finished line number, or a line without a number in a finished file, isn't
+    read again. Returns the committed folders of each output.
     """
     finished_path = os.path.join(output_dir, "finished_files")
     batch = uuid.uuid4().hex
     todo = lines
     if _exists(spark, finished_path):
-        done = spark.read.schema(FINISHED_SCHEMA).parquet(finished_path).select("source_file").distinct()
-        todo = lines.join(done, "source_file", "left_anti")
+        log = spark.read.schema(FINISHED_SCHEMA).parquet(finished_path)
+        done = log.groupBy(F.col("source_file").alias("finished")).agg(F.max("last_line").alias("last_line"))
+        known = F.col("source_file").eqNullSafe(F.col("finished")) & F.coalesce(F.col("line_no") <= F.col("last_line"), F.lit(True))
+        todo = lines.join(done, known, "left_anti")
     folders = {kind: os.path.join(output_dir, kind, f"batch={batch}") for kind in ("typed", "rejects", "file_summary")}
     good_lines(todo).write.mode("errorifexists").parquet(folders["typed"])
     rejected_lines(todo).write.mode("errorifexists").parquet(folders["rejects"])
     summary = spark.read.parquet(_write(file_summary(todo), folders["file_summary"]))
-    summary.select("source_file", F.lit(batch).alias("batch")).write.mode("append").parquet(finished_path)
+    summary.select("source_file", F.lit(batch).alias("batch"), F.col("max_line_no").alias("last_line")).write.mode("append").parquet(finished_path)
     return committed(spark, output_dir)
 
 

@@ -62,6 +62,11 @@ def test_ingest_rerun_adds_nothing(spark):
     assert rows[2]["Elevation"] == 12 and rows[2]["Cover_Type"] == -4.0
     again = survey_csv.ingest(spark, lines_df(spark), out)
     assert spark.read.parquet(*again["typed"]).count() == 3
+    # the file grows by a line, and an old line is sent once more
+    grown = lines_df(spark).union(spark.createDataFrame([(13, "a.data", 7, good(5)), (14, "a.data", 3, good(2))], survey_csv.LINE_SCHEMA))
+    for _ in range(2):
+        paths = survey_csv.ingest(spark, grown, out)
+        assert sorted(r.line_id for r in spark.read.parquet(*paths["typed"]).select("line_id").collect()) == [2, 4, 9, 13]
 
 
 def test_stream_equals_batch_and_restart_adds_nothing(spark, small):

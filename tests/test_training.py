@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sylva.functions.routing import predict, route
 from sylva.operators import trees, tuning
 from sylva.operators.random_splits import grow_random_tree
-from sylva.operators.training import fit_tree, training_frame
+from sylva.operators.training import fit_tree, to_category_codes, training_frame
 from sylva.plans import stored_trees
 from sylva.plans.common import stratified_split_table
 from sylva.schema import ONEHOT_FEATURES
@@ -97,8 +97,19 @@ def test_random_split_tree_laws(spark, train):
 
 
 def test_model_roundtrip_keeps_nodes(spark, small):
-    back = stored_trees.model_roundtrip(spark, small)
     tree = stored_trees.stored_tree(spark, small)
+    folder = stored_trees.model_folder(spark, small, tree.model_uri)
+    # a save that stopped before it was finished
+    spark.range(1).write.parquet(os.path.join(folder, "0", "nodes"))
+    for _ in range(2):
+        back = stored_trees.model_roundtrip(spark, small)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, trees.tree_to_dataframe(spark, tree).collect()))
-    folder = stored_trees.model_folder(spark, tree.model_uri)
-    assert os.path.basename(os.path.dirname(folder)) == tree.model_uri.split("/")[1]
+    assert len(os.listdir(folder.removeprefix("file:"))) == 2 and tree.model_uri.split("/")[1] in folder.split("/")
+
+
+def test_categories_are_given_as_codes(spark):
+    # soil types 1 and 2 are missing, so that codes and types differ
+    rows = spark.createDataFrame([(float(3 + i % 4), float(i % 4 in (1, 3))) for i in range(80)], "soil double, label double")
+    codes = {"soil": {float(3 + code): code for code in range(4)}}
+    tree = to_category_codes(fit_tree(rows, ["soil"], categorical=codes, max_depth=1), codes)
+    assert tree.nodes[0].values in ([0, 2], [1, 3])

@@ -2,17 +2,19 @@
 
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from sylva.functions.routing import predict
-from sylva.operators import trees
+from sylva.operators import registry, trees
 from sylva.operators.training import fit_tree
 from sylva.plans import registry as plans_registry
 from sylva.plans import samples, serving, stored_trees, training
-from sylva.plans.common import clean_samples_table, stratified_split_table, three_way_split_table
+from sylva.plans.common import clean_samples_table, finished_tables, stratified_split_table, three_way_split_table
 from sylva.schema import MEASUREMENTS, ONEHOT_FEATURES
+from sylva.sources.tables import read_table
 from sylva.streaming import feed_scoring
 
 
@@ -178,6 +180,21 @@ def test_a_repeated_promotion_changes_nothing(spark, small):
     assert not any(r.changed for r in again)
 
 
+def test_promotions_at_once_take_turns(spark, small, tmp_path):
+    log = str(tmp_path / "log")
+    name = "cover_tree_onehot"
+    versions = [r.version for r in plans_registry.current_model_stages(spark, small).where(F.col("model_name") == name).collect()][:4]
+    with ThreadPoolExecutor(len(versions)) as pool:
+        list(pool.map(lambda v: plans_registry.promote_model_version(spark, small, [(name, v)], log), versions))
+    added = spark.read.parquet(*finished_tables(spark, log))
+    ids = [r.change_id for r in added.collect()]
+    assert len(versions) > 1 and len(set(ids)) == len(ids)
+    stages = registry.current_stages(read_table(spark, small, "stage_changes").unionByName(added))
+    assert stages.where((F.col("model_name") == name) & (F.col("stage") == "Production")).count() == 1
+    # rows planned before others were committed are refused
+    assert not registry.append_changes(added.where(F.col("change_id") == min(ids)), log)
+
+
 def test_a_trained_model_is_found_promoted_and_served(spark, small, tmp_path, monkeypatch):
     # the search has a test of its own; here two settings stand in for its trials
     setting = {"splitter": "best", "min_impurity_decrease": 0.0, "criterion": "gini", "n_dev": 1}
@@ -188,7 +205,7 @@ def test_a_trained_model_is_found_promoted_and_served(spark, small, tmp_path, mo
     assert runs[0].run_id != runs[1].run_id and runs[0].f1_score == 0.2 + 1 / 10
     assert spark.read.parquet(os.path.join(registry, "tuning_trials")).count() == 2 * len(trials)
     given = max(r.version for r in plans_registry.current_model_stages(spark, small).where("model_name = 'cover_tree_onehot'").collect())
-    versions = spark.read.parquet(os.path.join(registry, "stage_changes")).collect()
+    versions = spark.read.parquet(*finished_tables(spark, os.path.join(registry, "stage_changes"))).collect()
     assert {r.run_id: r.version for r in versions} == {runs[0].run_id: given + 1, runs[1].run_id: given + 2}
 
     served = training.tune_promote_serve(spark, small, registry_dir=registry).collect()
