@@ -73,6 +73,30 @@ def test_chains_of_similar_documents_are_one_class(spark):
     assert got == 1
 
 
+def test_large_classes_of_near_copies_take_few_comparisons(spark, monkeypatch):
+    rng = random.Random(3)
+    texts = []
+    for base, edits in ((1, 3), (2, 6), (3, 9)):
+        words = prose(base, 150).split()
+        for i in range(250):
+            changed = {rng.randrange(150) for _ in range(rng.randint(1, edits))}
+            texts.append(" ".join(f"{w}{i}" if j in changed else w for j, w in enumerate(words)))
+    opened = []
+    linked_groups = similar_sets._linked_groups
+    monkeypatch.setattr(similar_sets, "_linked_groups", lambda pairs, *rest: opened.append(pairs.count()) or linked_groups(pairs, *rest))
+    got = {r.doc_id: r.component_id for r in similar_sets.similar_documents(docs(spark, texts)).collect()}
+    assert sum(opened) < 2 * len(texts)
+    sets = [shingles(x) for x in texts]
+    root = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                old, new = max(root[a], root[b]), min(root[a], root[b])
+                root = [new if x == old else x for x in root]
+    first = min(got)
+    assert got == {first + i: first + x for i, x in enumerate(root)}
+
+
 def test_line_measures_match_plain_counts(spark):
     texts = [*ODD, prose(3, 60), "a b c a b c d\nLine 1\nLine 1\nline 2", "# $x <b>"]
     got = {r.doc_id: r for r in line_rules.line_verdicts(docs(spark, texts), F.col("source")).collect()}
