@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sylva.functions.routing import predict, route
 from sylva.operators import baseline, cleaning, features, metrics, registry, splitting, trees, tuning
 from sylva.operators.trees import Node, Tree
-from sylva.schema import WILDERNESS_FLAGS
+from sylva.schema import MEASUREMENT_RANGES, SURVEY_COLUMNS, WILDERNESS_FLAGS
 
 
 def pairs_df(spark, pairs):
@@ -210,6 +210,22 @@ def test_clean_samples_rules(spark, small):
     assert cleaning.clean_samples(spark.createDataFrame([one, later, conflict], raw.schema)).count() == 0
 
 
+def test_clean_samples_shuffle_short_rows_and_keep_all_values(spark):
+    fields = ["sample_id bigint", "site_code string", "surveyed_at timestamp", *(f"{c} int" for c in SURVEY_COLUMNS)]
+    at = dt.datetime(2024, 1, 1)
+    rows, want = [], []
+    for i in range(41):
+        ends = [r[i % 2] if i < 40 else r[1] + 1 for r in MEASUREMENT_RANGES.values()]  # the last row is out of range
+        flags = [int(j == i % 4) for j in range(4)] + [int(j == i % 40) for j in range(40)]
+        rows.append((i, None if i == 3 else f"s{i}", at, *ends, *flags, i % 7 + 1))
+        want.append((i, rows[-1][1], at, *ends, i % 4, i % 40, i % 7 + 1.0))
+    clean = cleaning.clean_samples(spark.createDataFrame(rows, ", ".join(fields)))
+    assert sorted(map(tuple, clean.collect())) == want[:40]
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(clean._jdf.queryExecution(), "simple")
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("Soil_Type" in line for line in shuffles)
+
+
 def test_adaptive_search_scores_only_what_it_tries():
     space = {tuning.encode(s) for s in tuning.space_settings()}
     truth = lambda x: x[0] / 20 - 3 * x[2] - (x[1] == "random") / 5 + (x[3] == "gini") / 50
