@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from sylva.functions.routing import predict, route
-from sylva.operators import trees, tuning
+from sylva.operators import random_splits, trees, tuning
 from sylva.operators.random_splits import grow_random_tree
 from sylva.operators.training import fit_tree, to_category_codes, training_frame
 from sylva.plans import stored_trees
@@ -96,6 +96,23 @@ def test_random_split_tree_laws(spark, train):
     assert pa == pb
 
 
+@pytest.mark.parametrize("criterion", ["gini", "entropy"])
+def test_subtrees_grown_in_one_task_equal_those_split_by_all(spark, train, monkeypatch, criterion):
+    frame = training_frame(train, ONEHOT_FEATURES, "label").select("label", vector_to_array("features").alias("_x"))
+    grow = lambda: [n[:2] + n[3:5] + n[6:] for n in trees.node_rows(grow_random_tree(frame, ONEHOT_FEATURES, max_depth=5, criterion=criterion))]
+    whole = grow()
+    monkeypatch.setattr(random_splits, "SUBTREE_ROWS", 200)
+    monkeypatch.setattr(random_splits, "CHUNK", 300)
+    assert len(whole) > 20 and grow() == whole
+
+
+def test_scores_of_settings_equal_those_of_their_trees(spark, train):
+    deep = fit_tree(train, ONEHOT_FEATURES, max_depth=8)
+    counts = tuning.node_label_counts(train, deep) + [(0, 1.0, 3)]  # three rows that lack the first value
+    settings = [s for s in tuning.space_settings() if s["splitter"] == "best"]
+    assert tuning.score_settings(counts, deep, settings) == [tuning.score_derived(counts, deep, tuning.setting_tree(deep, s)) for s in settings]
+
+
 def test_model_roundtrip_keeps_nodes(spark, small):
     tree = stored_trees.stored_tree(spark, small)
     folder = stored_trees.model_folder(spark, small, tree.model_uri)
