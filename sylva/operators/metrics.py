@@ -97,6 +97,17 @@ def summary(scored: DataFrame, label: str = "label", prediction: str = "predicti
     )
 
 
+def f1_macro_of_counts(counts: DataFrame, by: str, classes: list[float] = CLASSES) -> DataFrame:
+    """``n_rows`` and ``f1_macro`` for each value of ``by``, from rows (by, label, prediction, n)."""
+    total = lambda rows: F.sum(F.when(rows, F.col("n")).otherwise(0))
+    y, p = F.col("label"), F.col("prediction")
+    f1 = []
+    for c in classes:
+        either = total(y == c) + total(p == c)
+        f1.append(F.when(either == 0, 0.0).otherwise((2 * total((y == c) & (p == c))).cast("double") / F.greatest(either, F.lit(1))))
+    return counts.groupBy(by).agg(F.sum("n").alias("n_rows"), (sum(f1, F.lit(0.0)) / float(len(classes))).alias("f1_macro"))
+
+
 def true_positive_rate(scored: DataFrame, label_value: float, label: str = "label", prediction: str = "prediction", classes: list[float] = CLASSES) -> DataFrame:
     """Recall of one chosen class; the class must be one of the declared classes."""
     if label_value is None or float(label_value) not in classes:

@@ -214,6 +214,15 @@ def load_stored_tree(runs: DataFrame, nodes: DataFrame, model_uri: str | None =
     return tree_from_nodes(_one_tree(nodes, uri), names, uri)
 
 
+def load_stored_trees(nodes: DataFrame, features: dict[str, tuple[str, list[str]]]) -> dict[str, Tree]:
+    """Several stored trees on the driver, read together; ``features`` has the model_uri and feature order of each name."""
+    wanted = nodes.sparkSession.createDataFrame([(uri,) for uri in {uri for uri, _ in features.values()}], "model_uri string")
+    found: dict[str, dict[int, Node]] = {}
+    for r in nodes.join(F.broadcast(wanted), "model_uri").dropDuplicates(["model_uri", "id"]).collect():
+        found.setdefault(r["model_uri"], {})[int(r["id"])] = _node_from_row(r)
+    return {name: Tree(found[uri], list(names), uri) for name, (uri, names) in features.items()}
+
+
 def _one_tree(nodes: DataFrame, uri: str) -> DataFrame:
     return nodes.where(F.col("model_uri") == uri).dropDuplicates(["model_uri", "id"]).select(*[f.name for f in NODE_SCHEMA.fields])
 

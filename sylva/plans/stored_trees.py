@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sylva.functions.many_trees import prediction_counts
 from sylva.functions.routing import predict, route
 from sylva.operators import baseline, metrics, node_tables, registry, trees
 from sylva.plans.common import clean_samples_table, fingerprint, finished_table, labelled, stored_model, stored_tree, stratified_split_table
@@ -201,11 +202,24 @@ def registry_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     versions = registry.current_stages(read_table(spark, tables_dir, STAGE_CHANGES)).select("model_name", "version", "run_id", "stage")
     stored = runs.where("feature_names is not null").join(nodes.select("model_uri").distinct(), "model_uri", "left_semi").join(versions, "run_id", "left_semi")
     clean = labelled(clean_samples_table(spark, tables_dir))
+    sizes = nodes.select("model_uri", "id").distinct().groupBy("model_uri").agg(F.count("*").alias("n_nodes"))
     scores = spark.createDataFrame([], "run_id string, n_scored bigint, f1_macro double")
-    for run in stored.select("run_id", "model_uri").distinct().collect():  # one pass over the samples per model
-        tree = trees.load_stored_model(runs.where(F.col("run_id") == run["run_id"]), nodes, run["model_uri"])
-        m = metrics.summary(predict(clean, tree).where(F.col("prediction").isNotNull()))
-        scores = scores.unionByName(m.select(F.lit(run["run_id"]).alias("run_id"), F.col("n_rows").alias("n_scored"), F.when(F.col("n_rows") > 0, F.col("f1_macro")).alias("f1_macro")))
+    together: list[dict[str, tuple[str, list[str]]]] = [{}]  # trees that score the samples in one pass
+    held = 0
+    for run in stored.join(sizes, "model_uri").select("run_id", "model_uri", "feature_names", "n_nodes").distinct().collect():
+        if run["n_nodes"] > trees.MAX_NODES:
+            tree = trees.load_stored_model(runs.where(F.col("run_id") == run["run_id"]), nodes, run["model_uri"])
+            m = metrics.summary(predict(clean, tree).where(F.col("prediction").isNotNull()))
+            scores = scores.unionByName(m.select(F.lit(run["run_id"]).alias("run_id"), F.col("n_rows").alias("n_scored"), F.when(F.col("n_rows") > 0, F.col("f1_macro")).alias("f1_macro")))
+            continue
+        held += run["n_nodes"]
+        if held > 4 * trees.MAX_NODES:
+            together.append({})
+            held = run["n_nodes"]
+        together[-1][run["run_id"]] = run["model_uri"], run["feature_names"]
+    for some in filter(None, together):
+        counts = prediction_counts(clean, trees.load_stored_trees(nodes, some))
+        scores = scores.unionByName(metrics.f1_macro_of_counts(counts, "tree").toDF("run_id", "n_scored", "f1_macro"))
     place = F.row_number().over(Window.partitionBy("model_name").orderBy(F.round("f1_macro", 9).desc_nulls_last(), F.desc("version")))
     ranked = versions.join(scores, "run_id", "left").withColumn("standing", F.when(F.col("f1_macro").isNotNull(), place))
     return ranked.select("model_name", "version", "run_id", "stage", F.coalesce("n_scored", F.lit(0)).alias("n_scored"), "f1_macro", "standing")

@@ -6,7 +6,9 @@ from collections import Counter
 
 import pytest
 
-from sylva.operators import cleaning, drift, splitting
+from sylva.functions import many_trees
+from sylva.functions.routing import predict
+from sylva.operators import cleaning, drift, splitting, trees
 from sylva.plans import samples, stored_trees
 from sylva.plans.common import clean_samples_table
 from sylva.schema import MEASUREMENTS, ONEHOT_FEATURES
@@ -85,8 +87,12 @@ def test_retraining_set(spark, tables):
     assert all(x is not None for r in rows for x in r)
 
 
-def test_leaderboard_ranks_each_models_versions(spark, tables):
+def test_leaderboard_ranks_each_models_versions(spark, tables, monkeypatch):
+    passes = []
+    count = stored_trees.prediction_counts
+    monkeypatch.setattr(stored_trees, "prediction_counts", lambda *x: passes.append(x) or count(*x))
     rows = stored_trees.registry_leaderboard(spark, tables).collect()
+    assert len(passes) == 1  # however many versions there are
     assert len(rows) == read_table(spark, tables, "stage_changes").select("model_name", "version").distinct().count()
     uri_of = {r.run_id: r.model_uri for r in read_table(spark, tables, "tuning_runs").collect()}
     for r in rows:
@@ -98,3 +104,15 @@ def test_leaderboard_ranks_each_models_versions(spark, tables):
         ranked = sorted((r for r in rows if r.model_name == name and r.standing), key=lambda r: r.standing)
         assert [r.standing for r in ranked] == list(range(1, len(ranked) + 1))
         assert ranked == sorted(ranked, key=lambda r: (-round(r.f1_macro, 9), -r.version))
+
+
+def test_many_trees_count_what_each_predicts(spark):
+    leaf = lambda i, c: trees.Node(i, c, 0.0, [], 1, -1.0, -1, -1, -1, [], -1)
+    split = lambda i, left, right, f, values, n: trees.Node(i, 1.0, 0.0, [], 1, 0.1, left, right, f, values, n)
+    named = {
+        "number": trees.Tree({0: split(0, 1, 2, 0, [5.0], -1), 1: leaf(1, 1.0), 2: split(2, 3, 4, 1, [0.0, 2.0], 3), 3: leaf(3, 2.0), 4: leaf(4, 3.0)}, ["a", "b"]),
+        "leaf": trees.Tree({0: leaf(0, 4.0)}, ["a"]),
+    }
+    rows = spark.createDataFrame([(1.0, 5, 1), (2.0, 6, 2), (2.0, 6, 1), (3.0, None, 1), (3.0, 7, None), (1.0, 1, None)], "label double, a int, b int")
+    want = {(name, r.label, r.prediction, r["count"]) for name, tree in named.items() for r in predict(rows, tree).where("prediction is not null").groupBy("label", "prediction").count().collect()}
+    assert {tuple(r) for r in many_trees.prediction_counts(rows, named).collect()} == want and len(want) == 6
