@@ -10,6 +10,7 @@ gives every later step (scoring, rules, importances, pruning) one form of tree.
 
 from __future__ import annotations
 
+import math
 import os
 import uuid
 
@@ -25,6 +26,9 @@ from sylva.operators.trees import Tree, tree_from_nodes
 from sylva.schema import NUM_CLASS_SLOTS
 from sylva.session import work_dir
 
+# Training rows that one task holds as feature vectors.
+TASK_ROWS = 250_000
+
 LABEL_META = {"ml_attr": {"type": "nominal", "num_vals": NUM_CLASS_SLOTS, "name": "label"}}
 
 
@@ -64,6 +68,16 @@ def to_category_codes(tree: Tree, categorical: dict[str, dict[float, int]]) -> T
     return tree
 
 
+def spread(rows: DataFrame, seed: int = 42) -> DataFrame:
+    """``rows`` in partitions of about ``TASK_ROWS`` rows, if they are too many for one such partition per core.
+
+    Short rows lie close together in files, so a task that reads one split of a file can get millions
+    of them, which take many times that space as feature vectors.
+    """
+    n = math.ceil(rows.count() / TASK_ROWS)
+    return rows.repartition(n, F.rand(seed)) if n > rows.sparkSession.sparkContext.defaultParallelism else rows
+
+
 def feature_columns(
     df: DataFrame,
     features: list[str],
@@ -174,7 +188,7 @@ def fit_tree(
     """
     spark = rows.sparkSession
     work_dir(spark)  # deep fits checkpoint their node ids there
-    frame = feature_columns(rows, features, label, categorical).persist(StorageLevel.MEMORY_AND_DISK)
+    frame = feature_columns(spread(rows, seed), features, label, categorical).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = fit_pipeline(
             frame, features, max_depth=max_depth, max_bins=max_bins, impurity=impurity, min_info_gain=min_info_gain, seed=seed

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from sylva.functions.routing import predict
 from sylva.operators import baseline, features as feats, metrics, registry, splitting, trees, tuning
 from sylva.operators.random_splits import grow_random_tree
-from sylva.operators.training import categorical_codes, fit_tree, known_categories, to_category_codes, training_frame
+from sylva.operators.training import categorical_codes, fit_tree, known_categories, spread, to_category_codes, training_frame
 from sylva.plans.common import clean_samples_table, finished_table, finished_tables, site_split_table, stratified_split_table, three_way_split_table
 from sylva.plans.registry import current_model_stages, find_run, production_model_lookup, promote_model_version, read_log
 from sylva.plans.stored_trees import save_tree
@@ -145,7 +145,7 @@ def forest_evaluation(
     out = output_dir or new_output_dir(spark, "forest")
     split = stratified_split_table(spark, tables_dir, seed)
     train, test = _part(split, "train"), _part(split, "test")
-    forest = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, maxBins=40, seed=seed).fit(training_frame(train, ONEHOT_FEATURES))
+    forest = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, maxBins=40, seed=seed).fit(training_frame(spread(train, seed), ONEHOT_FEATURES))
     forest.write().save(os.path.join(out, "forest"))
     shares = [(name, float(x)) for name, x in zip(ONEHOT_FEATURES, forest.featureImportances.toArray(), strict=True)]
     spark.createDataFrame(shares, "feature string, importance double").coalesce(1).write.mode("errorifexists").parquet(os.path.join(out, "feature_importances"))

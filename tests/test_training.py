@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from sylva.functions.routing import predict, route
-from sylva.operators import random_splits, trees, tuning
+from sylva.operators import random_splits, training, trees, tuning
 from sylva.operators.random_splits import grow_random_tree
 from sylva.operators.training import fit_tree, to_category_codes, training_frame
 from sylva.plans import stored_trees
@@ -130,3 +130,10 @@ def test_categories_are_given_as_codes(spark):
     codes = {"soil": {float(3 + code): code for code in range(4)}}
     tree = to_category_codes(fit_tree(rows, ["soil"], categorical=codes, max_depth=1), codes)
     assert tree.nodes[0].values in ([0, 2], [1, 3])
+
+
+def test_many_training_rows_are_spread_over_tasks(spark, train, monkeypatch):
+    monkeypatch.setattr(training, "TASK_ROWS", 100)
+    few = training.spread(train.coalesce(1))
+    sizes = [r["count"] for r in few.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == train.count() and max(sizes) < 200
