@@ -7,12 +7,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from sylva.functions.routing import predict, route
-from sylva.operators import random_splits, training, trees, tuning
+from sylva.operators import best_splits, random_splits, training, trees, tuning
 from sylva.operators.random_splits import grow_random_tree
 from sylva.operators.training import fit_tree, to_category_codes, training_frame
 from sylva.plans import stored_trees
 from sylva.plans.common import stratified_split_table
-from sylva.schema import ONEHOT_FEATURES
+from sylva.schema import COLLAPSED_FEATURES, ONEHOT_FEATURES
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +70,19 @@ def test_cut_deep_tree_equals_direct_fit(spark, train, impurity):
         assert shape(direct) == shape(cut)
 
 
+@pytest.mark.parametrize("features", [ONEHOT_FEATURES, COLLAPSED_FEATURES])
+def test_deep_trees_have_the_splits_that_spark_ml_chooses(spark, train, monkeypatch, features):
+    codes = {"wilderness": {float(c): c for c in range(4)}, "soil": {float(c): c for c in range(40)}} if features == COLLAPSED_FEATURES else None
+    fit = lambda: fit_tree(train, features, categorical=codes, max_depth=6, max_bins=40)
+    whole = fit()
+    check_laws(whole, train.count())
+    monkeypatch.setattr(best_splits, "SUBTREE_ROWS", 400)  # large nodes are split by all tasks
+    monkeypatch.setattr(best_splits, "BLOCK", 500)
+    assert trees.node_rows(fit()) == trees.node_rows(whole)
+    monkeypatch.setattr(training, "SHALLOW", 6)
+    assert shape(fit()) == shape(whole)
+
+
 def test_scores_from_node_counts_equal_direct_scoring(spark, train):
     deep = fit_tree(train, ONEHOT_FEATURES, max_depth=8)
     counts = tuning.node_label_counts(train, deep)
