@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sylva.functions.routing import predict, route
 from sylva.operators import baseline, cleaning, features, metrics, registry, splitting, trees, tuning
 from sylva.operators.trees import Node, Tree
-from sylva.schema import MEASUREMENT_RANGES, SURVEY_COLUMNS, WILDERNESS_FLAGS
+from sylva.schema import MEASUREMENT_RANGES, SOIL_FLAGS, SURVEY_COLUMNS, WILDERNESS_FLAGS
 
 
 def pairs_df(spark, pairs):
@@ -240,3 +240,24 @@ def test_adaptive_search_scores_only_what_it_tries():
     scored.clear()
     assert list(tuning.adaptive_search(score, 70)) == scored == list(tried)[:70]
     assert max(truth(x) for x in scored) >= sorted(map(truth, space))[-5]  # finds one of the five best of 880
+
+
+def test_clean_samples_take_one_shuffle(spark):
+    row = {name: lo for name, (lo, _) in MEASUREMENT_RANGES.items()} | dict.fromkeys(WILDERNESS_FLAGS + SOIL_FLAGS, 0)
+    row |= {"Wilderness_Area_2": 1, "Soil_Type_40": 1, "Cover_Type": 7, "site_code": "ST-1"}
+    old, new = dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1)
+    rows = [
+        {"sample_id": 1, "surveyed_at": old, "Slope": 5}, {"sample_id": 1, "surveyed_at": new}, {"sample_id": 1, "surveyed_at": new},
+        {"sample_id": 2, "surveyed_at": new}, {"sample_id": 2, "surveyed_at": new, "site_code": "ST-2"},
+        {"sample_id": 3, "surveyed_at": old}, {"sample_id": 3, "surveyed_at": new, "Slope": None},
+        {"sample_id": 4, "surveyed_at": new}, {"sample_id": 4, "surveyed_at": new, "Soil_Type_1": 1},
+        {"sample_id": 5, "surveyed_at": old, "Slope": None}, {"sample_id": 5, "surveyed_at": new, "Slope": 90},
+    ]
+    ints = ", ".join(f"{name} int" for name in SURVEY_COLUMNS)
+    clean = cleaning.clean_samples(spark.createDataFrame([row | r for r in rows], f"sample_id bigint, site_code string, surveyed_at timestamp, {ints}"))
+    found = clean.orderBy("sample_id").collect()
+    assert [(r.sample_id, r.surveyed_at, r.site_code, r.Slope, r.wilderness, r.soil, r.Cover_Type) for r in found] == [
+        (1, new, "ST-1", 0, 1, 39, 7.0), (5, new, "ST-1", 90, 1, 39, 7.0)
+    ]
+    assert clean._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+    assert clean._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange ") == 1
