@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -83,6 +84,14 @@ def test_deep_trees_have_the_splits_that_spark_ml_chooses(spark, train, monkeypa
     assert shape(fit()) == shape(whole)
 
 
+def test_rows_of_leaves_leave_the_passes_over_large_nodes():
+    rows = np.array([[1, 1, 2, 2, 2], [0, 1, 2, 0, 2]], np.int16)  # classes, and bins of one column
+    blocks = [best_splits._piece(node, rows) for node in (4, 5, 6)]
+    moved = best_splits._moved({4: (0, np.array([True, False, False]))}, {5, 9}, 1)(iter(blocks))
+    left = [(node, part.tolist()) for node, part in best_splits._pieces(moved, 1)]
+    assert left == [(8, [[1, 2], [0, 0]]), (6, rows.tolist())]
+
+
 def test_scores_from_node_counts_equal_direct_scoring(spark, train):
     deep = fit_tree(train, ONEHOT_FEATURES, max_depth=8)
     counts = tuning.node_label_counts(train, deep)
